@@ -119,7 +119,7 @@ def word_count(text: Column | str) -> Column:
 
 def plain_words(text: Column | str) -> Column:
     """The non-empty pieces between full stops and white space, exactly as written."""
-    return F.regexp_extract_all(text, F.lit(r"[^.\s]++"), 0)
+    return F.regexp_extract_all(text, F.lit(f"[^.{WHITE_SPACE}]+"), 0)
 
 
 def split_at_delimiter(line: Column | str, delimiter: str = FRAGMENT_DELIMITER) -> Column:
@@ -128,9 +128,7 @@ def split_at_delimiter(line: Column | str, delimiter: str = FRAGMENT_DELIMITER)
     An empty line gives one empty piece, and a line of nothing but delimiters gives none.
     """
     line = as_column(line)
-    kept = F.regexp_replace(line, rf"(?:{delimiter})++\z", "")
-    return (
-        F.when(~line.rlike(delimiter), F.array(line))
-        .when(kept == "", F.array())
-        .otherwise(F.split(kept, delimiter))
-    )
+    pieces = F.split(line, delimiter)
+    last_filled = F.try_element_at(F.array_remove(pieces, ""), F.lit(-1))
+    kept = F.zeroifnull(F.size(pieces) + 1 - F.array_position(F.reverse(pieces), last_filled))
+    return F.when(~line.rlike(delimiter), F.array(line)).otherwise(F.slice(pieces, 1, kept))

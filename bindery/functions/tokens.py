@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from bindery.functions.text import as_column
 
-# Possessive quantifiers keep both patterns linear and off the stack, however long a match is.
-SENTENCE_PATTERN = r"\S(?:[^.!?]++|[.!?](?!\s))*+[.!?]?"
-WORD_PATTERN = r"[\p{L}\p{N}]++(?:['-][\p{L}\p{N}]++)*+"
+# Groups repeat possessively, or Java would use stack for each repeat and overflow on long matches.
+SENTENCE_PATTERN = r"\S[^.!?]*(?:[.!?](?!\s)[^.!?]*)*+[.!?]?"
+WORD_PATTERN = r"[\p{L}\p{N}]+(?:['-][\p{L}\p{N}]+)*+"
 TOKEN_PATTERN = rf"{WORD_PATTERN}|\S"
 
 

@@ -1,35 +1,36 @@
 """Spelling correction that weighs a word's neighbours, and so also finds slips into real words.
 
 This is the noisy-channel model of Mays, Damerau and Mercer, "Context Based Spelling Correction"
-(1991). Each doubtful token has several readings: itself, and every more common dictionary word one
-edit away. A reading is scored by how often it would be written this way, times how likely it is
-beside the two neighbouring tokens. All counts come from the corpus being corrected, less the token
-under scrutiny.
+(1991). A doubtful token has several readings: itself, and the dictionary words one edit away. A
+reading is scored by how often it would be written this way, times how likely it is beside the two
+neighbouring tokens. All counts come from the corpus being corrected, less the token under scrutiny.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bindery.nlp.edits import filed_keys, sought_keys
 from bindery.nlp.spelling import is_correctable, spelling_dictionary
 from bindery.nlp.tokenization import tokenize_in_context
-from bindery.operators.joins import Lookup
+from bindery.operators.joins import Lookup, broadcast_if_small
 from bindery.sources.workspace import checkpoint
 
 # The share of words that are mistyped, and the effective number of ways to mistype one letter.
 SLIP_RATE = 0.01
 SLIPS_PER_LETTER = 10
-# How many genuine uses to credit a word with beyond those seen, in and outside the dictionary.
-LISTED_WORD_PRIOR = 0.5
-UNLISTED_WORD_PRIOR = 1e-4
+# How many genuine uses to credit a word with beyond those seen. Outside the dictionary, every
+# letter makes it less likely that a new word comes so close to a listed one by chance.
+LISTED_WORD_PRIOR = 2
+UNLISTED_PRIOR_PER_LETTER = 0.1
 # A spelling is genuine as far as it outnumbers this many times the slips expected to produce it.
 SLIP_TOLERANCE = 3
 # An unlisted spelling may come this often by coincidence; beyond that it looks like a name.
 COINCIDENT_SLIPS = 2
-# The weight, in observations, of a neighbour's overall frequency in the estimate for one word.
-SMOOTHING = 10
+# A word is as open to new neighbours as it has had different ones (Witten and Bell), plus this many.
+MIN_VARIETY = 10
+
+_SIDES = ("previous", "following")
+_CONTEXT = ("previous", "word", "following")
 
 
 def context_spell_correct(
@@ -41,32 +42,20 @@ def context_spell_correct(
     stands. A token capitalised in mid-sentence is taken for a name, and so is an unlisted word that
     is too common to be a slip. Corrections keep the token's capitals.
     """
-    tokens = tokenize_in_context(sentences)
-    shown = [name for name in tokens.columns if name not in ("previous", "following")]
-    tokens = tokens.where("token_idx IS NOT NULL").selectExpr(
-        *(f"`{name}`" for name in shown),
-        "lower(token) AS word",
-        "lower(coalesce(previous, '')) AS previous",
-        "lower(coalesce(following, '')) AS following",
-    )
-    pair_counts = checkpoint(_pair_counts(tokens))
-    # Every token is the second half of one pair; the empty word stands for the edge of a sentence.
-    word_counts = pair_counts.groupBy(F.substring_index("pair", " ", -1).alias("word"))
-    word_counts = checkpoint(word_counts.agg(F.sum("count").alias("count")))
-
-    readings = Lookup(_readings(word_counts, spelling_words), "word", frequency="count")
+    tokens = tokenize_in_context(sentences).where("token_idx IS NOT NULL")
+    shown = tokens.drop(*_SIDES).columns
+    # The empty word stands for the edge of a sentence.
+    lowered = {side: F.expr(f"lower(nvl({side}, ''))") for side in _SIDES}
+    tokens = tokens.withColumns({"word": F.lower("token"), **lowered})
+    pairs = Lookup(_pair_counts(tokens), "pair")
+    words = checkpoint(_word_counts(pairs.table, spelling_words))
+
+    verdicts = _verdicts(_score_readings(tokens, words, pairs))
+    verdicts = verdicts.where(F.col("confidence") >= min_confidence)
     is_name = (F.col("token_idx") > 0) & F.col("token").rlike(r"\A\p{Lu}\p{Ll}")
-    doubtful = readings.attach(tokens.where(~is_name)).where("readings IS NOT NULL")
-    context = ["previous", "word", "following"]
-    contexts = doubtful.select(*context, "is_listed", "readings").distinct()
-    verdicts = _verdicts(_score_readings(contexts, word_counts, pair_counts), context)
-    verdicts = verdicts.where((F.col("reading") != F.col("word")) & (F.col("confidence") >= min_confidence))
-
-    context_key = F.concat_ws(" ", *context)
-    verdicts = verdicts.select(context_key.alias("context"), "reading", "error_kind", "confidence")
+    judged = Lookup(verdicts, "context").attach(tokens, F.when(~is_name, F.concat_ws(" ", *_CONTEXT)))
     corrected = """CASE WHEN reading IS NULL THEN token WHEN token = upper(token) THEN upper(reading)
         WHEN token = initcap(token) THEN initcap(reading) ELSE reading END"""
-    judged = Lookup(verdicts, "context").attach(tokens, on=context_key)
     return judged.select(*shown, F.expr(corrected).alias("corrected"), "error_kind", "confidence")
 
 
@@ -76,52 +65,79 @@ def _pair_counts(tokens: DataFrame) -> DataFrame:
     return tokens.selectExpr(pairs).where("pair IS NOT NULL").groupBy("pair").count()
 
 
-def _readings(word_counts: DataFrame, spelling_words: DataFrame) -> DataFrame:
-    """Every word with its ``readings``, or null if it has no other than itself.
+def _word_counts(pair_counts: DataFrame, spelling_words: DataFrame) -> DataFrame:
+    """Each word of the corpus or the dictionary: its ``uses``, and its variety on either side."""
+    halves = pair_counts.selectExpr("count", "posexplode(split(pair, ' ')) AS (place, word)")
+    listed = spelling_dictionary(spelling_words).select("word")
+    return (
+        halves.unionByName(listed, allowMissingColumns=True)
+        .groupBy("word")
+        .agg(
+            F.expr("sum(if(place = 0, count, 0)) AS uses"),
+            F.expr("count_if(place = 1) AS previous_variety"),
+            F.expr("count_if(place = 0) AS following_variety"),
+            F.expr("bool_or(place IS NULL) AS is_listed"),
+        )
+    )
+
+
+def _readings(words: DataFrame) -> DataFrame:
+    """The ``readings`` of each word that has any besides itself: at most about 54 per letter.
 
-    A reading has its ``uses`` in the corpus and a ``prior``: how often it would be written this way.
-    The alphabet bounds their number at about 54 per letter.
+    A reading's ``prior`` is how often it would be written this way. A listed word can only be a slip
+    for a more common one.
     """
-    listed = spelling_dictionary(spelling_words).selectExpr("word", "true AS is_listed")
-    words = word_counts.join(listed, "word", "left").fillna({"is_listed": False})
-    known = words.where("is_listed").selectExpr("word", "count AS freq")
-    pairs = sought_keys(words.where(is_correctable("word"))).join(filed_keys(known), "key")
-    slips = f"freq * {SLIP_RATE}D / ({SLIPS_PER_LETTER} * length(neighbour))"
-    others = pairs.where("freq > count").groupBy("word")
-    others = others.agg(
-        F.expr(f"sort_array(collect_set(struct(neighbour AS reading, freq AS uses, {slips} AS prior)))").alias("others")
-    )
-    explained = f"{SLIP_TOLERANCE} * aggregate(others, 0D, (total, other) -> total + other.prior)"
+    written = words.where(is_correctable("word") & (F.col("uses") > 0))
+    filed = broadcast_if_small(filed_keys(words.where("is_listed").selectExpr("word", "uses AS freq")))
+    near = sought_keys(written.select("word", "uses", "is_listed")).join(filed, "key")
+    near = near.where("freq > uses OR NOT is_listed").selectExpr("word AS slip", "neighbour AS word")
+
+    def reading(prior: str) -> str:
+        return f"struct(word AS reading, uses, previous_variety, following_variety, {prior} AS prior)"
+
+    slips = f"(uses + {LISTED_WORD_PRIOR}) * {SLIP_RATE}D / ({SLIPS_PER_LETTER} * length(word))"
+    others = near.join(words, "word").groupBy(F.col("slip").alias("word"))
+    others = others.agg(F.expr(f"sort_array(collect_set({reading(slips)})) AS others"))
+    explained = f"{SLIP_TOLERANCE} * aggregate(others.prior, 0D, (a, b) -> a + b) AS explained"
     genuine = f"""if(is_listed,
-        greatest(count - 1 - {explained}, 0) + {LISTED_WORD_PRIOR}D,
-        greatest(count - {COINCIDENT_SLIPS} - {explained} - 3 * sqrt({explained}), 0) + {UNLISTED_WORD_PRIOR}D)"""
-    itself = f"struct(word AS reading, count - 1 AS uses, {genuine} AS prior)"
-    return words.join(others, "word", "left").selectExpr(
-        "word", "count", "is_listed", f"array_append(others, {itself}) AS readings"
+        greatest(uses - 1 - explained, 0) + {LISTED_WORD_PRIOR},
+        greatest(uses - {COINCIDENT_SLIPS} - explained - {SLIP_TOLERANCE} * sqrt(explained), 0)
+            + pow({UNLISTED_PRIOR_PER_LETTER}, length(word)))"""
+    doubtful = written.join(others.selectExpr("*", explained), "word")
+    return doubtful.selectExpr("word", "is_listed", f"array_append(others, {reading(genuine)}) AS readings")
+
+
+def _score_readings(tokens: DataFrame, words: DataFrame, pairs: Lookup) -> DataFrame:
+    """One row per distinct doubtful context and reading, with an unnormalised ``likelihood``."""
+    readings = Lookup(_readings(words), "word")
+    contexts = readings.attach(tokens).where("readings IS NOT NULL").select(*_CONTEXT).distinct()
+    total = words.agg(F.sum("uses")).first()[0] or 1
+    shares = Lookup(words.select("word", (F.col("uses") / total).alias("share"), "uses"), "word", "uses")
+    contexts = shares.attach_each(checkpoint(contexts), {f"{side}_": F.col(side) for side in _SIDES})
+
+    scored = readings.attach(contexts).selectExpr("*", "inline(readings)").drop("readings")
+    pair_keys = {
+        "previous_": F.concat_ws(" ", "previous", "reading"),
+        "following_": F.concat_ws(" ", "reading", "following"),
+    }
+    scored = pairs.attach_each(scored, pair_keys).withColumn("itself", F.expr("int(reading = word)"))
+    likelihood = F.col("prior")
+    for side in _SIDES:
+        variety = f"({side}_variety + {MIN_VARIETY})"
+        beside = f"zeroifnull({side}_count) - itself + {variety} * {side}_share"
+        likelihood *= F.expr(f"({beside}) / (uses - itself + {variety})")
+    return scored.withColumn("likelihood", likelihood)
+
+
+def _verdicts(scored: DataFrame) -> DataFrame:
+    """Each ``context`` whose likeliest ``reading`` is another word, with that reading's share."""
+    best = scored.groupBy(*_CONTEXT, "is_listed").agg(
+        F.expr("max(struct(likelihood, reading)).reading AS reading"),
+        F.expr("round(max(likelihood) / sum(likelihood), 6) AS confidence"),
     )
-
-
-def _score_readings(contexts: DataFrame, word_counts: DataFrame, pair_counts: DataFrame) -> DataFrame:
-    """One row per context and reading, with an unnormalised ``likelihood``."""
-    total = word_counts.agg(F.sum("count")).first()[0] or 1
-    words, pairs = Lookup(word_counts, "word"), Lookup(pair_counts, "pair")
-    sides = {"previous": ["previous", "reading"], "following": ["reading", "following"]}
-    for side in sides:
-        contexts = checkpoint(words.attach(contexts, on=F.col(side), prefix=f"{side}_"))
-    scored = contexts.selectExpr("*", "inline(readings)").drop("readings")
-    factors = ["prior"]
-    for side, pair in sides.items():
-        scored = pairs.attach(scored, on=F.concat_ws(" ", *pair), prefix=f"{side}_pair_")
-        seen_elsewhere = f"zeroifnull({side}_pair_count) - int(reading = word)"
-        expected = f"{SMOOTHING} * {side}_count / {total}"
-        factors.append(f"({seen_elsewhere} + {expected}) / (uses + {SMOOTHING})")
-    return scored.withColumn("likelihood", F.expr(" * ".join(factors)))
-
-
-def _verdicts(scored: DataFrame, context: Sequence[str]) -> DataFrame:
-    """The likeliest ``reading`` of each context, and its share of the likelihood as ``confidence``."""
-    return scored.groupBy(*context, "is_listed").agg(
-        F.expr("max(struct(likelihood, reading)).reading").alias("reading"),
-        F.expr("if(is_listed, 'real_word', 'non_word')").alias("error_kind"),
-        F.expr("round(max(likelihood) / sum(likelihood), 6)").alias("confidence"),
+    return best.where("reading != word").select(
+        F.concat_ws(" ", *_CONTEXT).alias("context"),
+        "reading",
+        F.expr("if(is_listed, 'real_word', 'non_word') AS error_kind"),
+        "confidence",
     )

@@ -7,7 +7,7 @@ Techniques" (2002). Weights are log ratios in millionths, so that sums are exact
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bindery.nlp.sentiment import NEGATIVE, POSITIVE, SentimentScorer, follows_negator, polarity_label
+from bindery.nlp.sentiment import NEGATIVE, NEGATORS, POSITIVE, SentimentScorer, follows_negator, polarity_label
 from bindery.nlp.tokenization import detect_sentences, tokenize_in_context
 from bindery.operators.ordering import top_per_group
 from bindery.sources.workspace import checkpoint
@@ -57,6 +57,8 @@ def learn_polarity_words(passages: DataFrame) -> DataFrame:
         (F.sum(F.when(is_negated, for_negative).otherwise(for_positive)) + 1).alias("pro"),
         (F.sum(F.when(is_negated, for_positive).otherwise(for_negative)) + 1).alias("con"),
     )
+    # A negator has its effect on the next word, and must not count a second time by itself.
+    words = words.where(~F.col("word").isin(*NEGATORS))
     words = words.selectExpr("word", "ln(pro / con) AS odds", "1 / pro + 1 / con AS variance")
     shrunk = "odds * pow(odds, 2) / (pow(odds, 2) + variance)"
     return words.selectExpr("word", f"bigint(round({WEIGHT_SCALE} * {shrunk})) AS weight")

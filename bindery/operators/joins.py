@@ -1,5 +1,7 @@
 """Joins for text data, where a few keys such as "the" account for a large share of all rows."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
@@ -10,11 +12,11 @@ from bindery.sources.workspace import checkpoint
 
 _BYTES_PER_ROW = 32
 _BYTES_PER_VALUE = 8
-_BYTES_PER_ELEMENT = 24
+_BYTES_PER_ELEMENT = 48
 
 
 def _row_bytes(table: DataFrame) -> Column:
-    """About how much memory a row of strings, numbers and numeric arrays takes in a hash table."""
+    """About how much memory a row takes in a hash table, if its arrays hold short items."""
     sizes = [f"{_BYTES_PER_ROW + _BYTES_PER_VALUE * len(table.columns)}L"]
     for field in table.schema:
         if isinstance(field.dataType, StringType):
@@ -37,11 +39,12 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 class Lookup:
-    """A table with one row per key, computed and measured once, to be attached to skewed rows.
+    """A table with one row per string key, computed and measured once, to attach to skewed rows.
 
     A small table is broadcast. Of a large one, only the entries for the most frequent keys are, as
     many as the broadcast limit allows. Just the remaining rows are shuffled, and each of their keys
-    is rarer than all the broadcast ones, so none can swamp a task.
+    is rarer than all the broadcast ones, so none can swamp a task. The rows are then computed twice,
+    which costs far less than shuffling them all.
 
     ``frequency`` names a column that says how many rows have each key. It saves counting them, and
     is not attached.
@@ -51,6 +54,7 @@ class Lookup:
         self.table = checkpoint(table)
         self.key = key
         self.frequency = frequency
+        self.values = [name for name in table.columns if name not in (key, frequency)]
         self.is_small = fits_broadcast(self.table)
 
     def attach(self, rows: DataFrame, on: Column | None = None, prefix: str = "") -> DataFrame:
@@ -58,29 +62,48 @@ class Lookup:
 
         The entry's other columns are added under their names, each preceded by ``prefix``.
         """
-        values = [name for name in self.table.columns if name not in (self.key, self.frequency)]
-        entries = self.table.select(
-            F.col(self.key).alias("_key"), *(F.col(name).alias(prefix + name) for name in values)
-        )
-        keyed = rows.withColumn("_key", F.col(self.key) if on is None else on)
+        return self.attach_each(rows, {prefix: F.col(self.key) if on is None else on})
+
+    def attach_each(self, rows: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
+        """``attach`` for several keys of each row, given by prefix, at the cost of one."""
+        entries = self.table.select(self.key, *self.values)
+        result = [*rows.columns, *(prefix + name for prefix in keys for name in self.values)]
+        broadcast = entries if self.is_small else self._frequent_entries(rows, keys)
+        for prefix, key in keys.items():
+            rows = self._join(rows, key, F.broadcast(broadcast), prefix)
         if self.is_small:
-            return keyed.join(F.broadcast(entries), "_key", "left").drop("_key")
-
-        frequent = self._frequent_entries(keyed, entries)
-        matches = F.col("_key").eqNullSafe(F.col("_frequent_key"))
-        common = keyed.join(F.broadcast(frequent), matches).drop("_frequent_key")
-        rare = keyed.join(F.broadcast(frequent), matches, "left_anti").join(entries, "_key", "left")
-        return common.unionByName(rare).drop("_key")
-
-    def _frequent_entries(self, keyed: DataFrame, entries: DataFrame) -> DataFrame:
+            return rows.select(result)
+
+        is_rare = {
+            prefix: key.isNotNull() & F.col(f"{prefix}_key").isNull() for prefix, key in keys.items()
+        }
+        has_rare_key = F.array_contains(F.array(*is_rare.values()), True)
+        rare = rows.where(has_rare_key)
+        # A row may be here for one key while another is frequent. That one gets a scattered dummy.
+        dummy = F.hex(F.xxhash64(*keys.values()))
+        for prefix, key in keys.items():
+            rare = self._join(rare, F.when(is_rare[prefix], key).otherwise(dummy), entries, "_rare_")
+            found = {
+                prefix + name: F.when(is_rare[prefix], F.col(f"_rare_{name}")).otherwise(F.col(prefix + name))
+                for name in self.values
+            }
+            rare = rare.withColumns(found).select(rows.columns)
+        return rows.where(~has_rare_key).union(rare).select(result)
+
+    def _join(self, rows: DataFrame, key: Column, entries: DataFrame, prefix: str) -> DataFrame:
+        renamed = entries.toDF(f"{prefix}_key", *(prefix + name for name in self.values))
+        return rows.join(renamed, key == F.col(f"{prefix}_key"), "left")
+
+    def _frequent_entries(self, rows: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
         """Entries, or nulls, for the rows' most frequent keys, up to the broadcast limit in size."""
         if self.frequency:
-            counts = self.table.select(self.key, self.frequency)
+            counted = self.table.withColumnRenamed(self.frequency, "_rows")
         else:
-            counts = keyed.groupBy("_key").count()
-        counted = counts.toDF("_key", "_rows").where("_rows > 1").join(entries, "_key", "left")
-        size = _row_bytes(entries)
-        ranked = with_totals_before(counted, [F.desc("_rows"), "_key"], {"_bytes_before": size})
-        fits = F.col("_bytes_before") + size <= settings.broadcast_bytes(keyed.sparkSession)
-        frequent = ranked.where(fits).select(entries.columns)
-        return checkpoint(frequent.withColumnRenamed("_key", "_frequent_key"))
+            sought = rows.select(F.explode(F.array(*keys.values())).alias(self.key))
+            counts = sought.groupBy(self.key).agg(F.count(self.key).alias("_rows"))
+            counted = counts.join(self.table, self.key, "left")
+        size = _row_bytes(self.table)
+        order = [F.desc("_rows"), self.key]
+        ranked = with_totals_before(counted.where("_rows > 1"), order, {"_bytes_before": size})
+        fits = F.col("_bytes_before") + size <= settings.broadcast_bytes(rows.sparkSession)
+        return checkpoint(ranked.where(fits).select(self.key, *self.values))

@@ -28,10 +28,10 @@ def with_totals_before(
     # Range bounds come from a sample. The checkpoint makes every reader see the same ones.
     ranged = df.repartitionByRange(*within, *order_by).withColumn(_RANGE, F.spark_partition_id())
     ranged = checkpoint(ranged)
-    num_ranges = max(ranged.rdd.getNumPartitions(), 1)
+    num_ranges = ranged.rdd.getNumPartitions()
 
     earlier_rows = _rows_before(Window.partitionBy(_RANGE, *within).orderBy(*order_by))
-    totals = ranged.repartitionById(num_ranges, _RANGE).withColumns(
+    totals = ranged.repartitionById(max(num_ranges, 2), _RANGE).withColumns(
         {name: F.zeroifnull(F.sum(amount).over(earlier_rows)) for name, amount in amounts.items()}
     )
     if num_ranges > 1:

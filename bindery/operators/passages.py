@@ -14,8 +14,9 @@ A table of passages has ``book_id``, the file's key, ``passage_no`` (which rises
 
 import re
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bindery.functions.aggregates import collect_in_order
@@ -74,6 +75,17 @@ def _continuation_pattern(phrases: Sequence[str]) -> str:
     return rf"\A\s*+(?:{'|'.join(endings)})"
 
 
+def _first_free_break(entries: Column, phrases: Sequence[str]) -> Column:
+    """Among successive non-blank lines, the first ``line_no`` that no phrase can run into."""
+    pairs = (pair for phrase in phrases for pair in pairwise(map(re.escape, phrase.split())))
+    spanning = "|".join(rf"{before}\s*\n\s*{after}" for before, after in pairs)
+
+    def is_free(entry: Column, index: Column) -> Column:
+        return ~F.concat(F.get(entries, index - 1).line, F.lit("\n"), entry.line).rlike(spanning)
+
+    return F.get(F.filter(entries, is_free), 0).line_no
+
+
 def _summarise_blocks(lines: DataFrame, marker: str, phrases: Sequence[str]) -> DataFrame:
     """Per block: its markers, whether it has a line to cut before, and the lines ahead of that cut."""
     key = block_key(lines)
@@ -93,6 +105,9 @@ def _summarise_blocks(lines: DataFrame, marker: str, phrases: Sequence[str]) ->
         F.min("first_marker").alias("first_marker"),
         F.sort_array(F.collect_list("tied")).alias("tied"),
     )
+    # A block of nothing but tied lines can usually still be cut, between two that do not fit.
+    blocks = blocks.withColumn("worded", F.filter("tied", lambda entry: ~is_blank(entry.line)))
+    blocks = blocks.withColumn("cut", F.coalesce("cut", _first_free_break(blocks.worded, phrases)))
     return blocks.selectExpr(
         *key,
         "markers",
