@@ -40,7 +40,7 @@ def is_book_start(line: Column | str, marker: str = BOOK_MARKER) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """Whether the text is empty or only white space."""
-    return F.ltrim(text, F.lit(WHITE_SPACE)) == ""
+    return ~as_column(text).rlike(r"\S")
 
 
 def trim_text(text: Column | str, mode: TrimMode = "space") -> Column:
@@ -112,9 +112,13 @@ def word_count(text: Column | str) -> Column:
 
     Leading white space still counts as an empty word, and so does the empty text.
     """
-    text = as_column(text)
-    counted = piece_count(F.rtrim(text, F.lit(WHITE_SPACE)))
-    return F.when((text != "") & is_blank(text), 0).otherwise(counted)
+    return word_count_from_pieces(text, piece_count(text))
+
+
+def word_count_from_pieces(text: Column | str, pieces: Column) -> Column:
+    """The ``word_count`` of a text whose ``piece_count`` is known, without splitting it again."""
+    ends_in_space = F.substring(text, -1, 1).rlike(r"\s")
+    return pieces - F.when(~ends_in_space, 0).when(is_blank(text), 2).otherwise(1)
 
 
 def plain_words(text: Column | str) -> Column:

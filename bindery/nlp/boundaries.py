@@ -26,7 +26,10 @@ IMPRINT_TRUST = 0.5
 # In lines: how far apart two uses of a word may be to form a tie, and how long front matter gets.
 REACH = 30
 FRONT_MATTER_LINES = 8
+# Ties lighter than this, and dips in cohesion shallower than this, are noise.
 MIN_TIE_WEIGHT = 10
+MIN_DIP = 0.25
+
 _STRETCH_LINES = 4096
 
 
@@ -41,49 +44,57 @@ def detect_unmarked_books(
     """
     key = line_key(lines)
     numbered = checkpoint(number_lines(lines.select(*key, "line")))
-    line = F.col("line")
-    rows = _in_stretches(numbered.join(_cohesion(numbered), "line_index", "left"), 4 * REACH)
-    rows = rows.withColumn("cohesion", F.zeroifnull("cohesion"))
+    evidence = _evidence(numbered.join(_cohesion(numbered), "line_index", "left"), marker)
+
+    shift = _greatest("dip", 0, FRONT_MATTER_LINES)
+    doubt = (1 - shift) * (1 - F.col("closing"))
+    for cue in ("opening", "imprint"):
+        doubt *= 1 - _greatest(cue, 0, FRONT_MATTER_LINES)
+    scored = evidence.select(
+        *key,
+        "line",
+        F.col("is_cue").alias("has_front_matter"),
+        F.round(shift, 6).alias("vocabulary_shift"),
+        F.round(1 - doubt, 6).alias("confidence"),
+        (F.col("is_home") & _is_candidate()).alias("is_candidate"),
+    )
+    return scored.where(F.col("is_candidate") & (F.col("confidence") >= min_confidence)).drop("is_candidate")
+
 
-    def greatest(value: Column | str, first: int, last: int) -> Column:
-        return F.max(value).over(Window.partitionBy("stretch").orderBy("line_index").rowsBetween(first, last))
+def _greatest(value: Column | str, first: int, last: int) -> Column:
+    """The greatest value from ``first`` to ``last`` lines away, among the rows of the stretch."""
+    return F.max(value).over(Window.partitionBy("stretch").orderBy("line_index").rangeBetween(first, last))
+
+
+def _evidence(numbered: DataFrame, marker: str) -> DataFrame:
+    """The lines that bear on the question, in stretches: known starts, cues, and dips in cohesion."""
 
     def trust(pattern: str, weight: float) -> Column:
-        return F.when(line.rlike(pattern), weight).otherwise(0.0)
+        return F.when(F.col("line").rlike(pattern), weight).otherwise(0.0)
 
-    lower_peak = F.least(greatest("cohesion", -REACH, 0), greatest("cohesion", 0, REACH))
+    rows = _in_stretches(numbered.fillna({"cohesion": 0}), 4 * REACH)
+    lower_peak = F.least(_greatest("cohesion", -REACH, 0), _greatest("cohesion", 0, REACH))
     rows = rows.withColumns(
         {
             "dip": F.zeroifnull(1 - F.try_divide("cohesion", lower_peak)),
-            "closed": F.zeroifnull(greatest(trust(CLOSING_PATTERN, CLOSING_TRUST), -1, -1)),
+            "closing": F.zeroifnull(_greatest(trust(CLOSING_PATTERN, CLOSING_TRUST), -1, -1)),
             "opening": trust(OPENING_PATTERN, OPENING_TRUST),
             "imprint": trust(IMPRINT_PATTERN, IMPRINT_TRUST),
-            "is_marker": is_book_start(line, marker),
+            "is_known_start": is_book_start("line", marker) | (F.col("line_index") == 1),
         }
     )
-    rows = rows.withColumn("is_cue", F.expr("closed + opening + imprint > 0"))
-    # Only lines with some evidence matter from here on, so distances go by index, not by row.
-    rows = rows.where("is_cue OR is_marker OR dip > 0.25 OR line_index = 1")
+    rows = rows.withColumn("is_cue", F.expr("closing + opening + imprint > 0"))
+    return rows.where(f"is_known_start OR is_cue OR dip > {MIN_DIP}")
 
-    def nearby(value: Column | str, first: int, last: int) -> Column:
-        return F.max(value).over(Window.partitionBy("stretch").orderBy("line_index").rangeBetween(first, last))
 
-    span = FRONT_MATTER_LINES
-    is_known_start = F.expr("is_marker OR line_index = 1")
-    starts_front_matter = F.col("is_cue") & ~F.coalesce(nearby("is_cue", -span // 2, -1), F.lit(False))
+def _is_candidate() -> Column:
+    """Picks one line per unknown start: the first of its front matter, or else its deepest dip."""
+    follows_cue = F.coalesce(_greatest("is_cue", -FRONT_MATTER_LINES // 2, -1), F.lit(False))
     depth = F.struct("dip", "line_index")
-    is_deepest_dip = (depth == nearby(depth, -REACH, REACH)) & ~nearby(F.col("is_cue") | is_known_start, -REACH, REACH)
-    shift = nearby("dip", 0, span)
-    doubt = (1 - shift) * (1 - F.col("closed")) * (1 - nearby("opening", 0, span)) * (1 - nearby("imprint", 0, span))
-    rows = rows.select(
-        *key,
-        "line",
-        F.col("is_cue").alias("has_front_matter"),
-        F.round(shift, 6).alias("vocabulary_shift"),
-        F.round(1 - doubt, 6).alias("confidence"),
-        (F.col("is_home") & (starts_front_matter | is_deepest_dip) & ~nearby(is_known_start, -span, span)).alias("is_start"),
-    )
-    return rows.where(F.col("is_start") & (F.col("confidence") >= min_confidence)).drop("is_start")
+    is_deepest = depth == _greatest(depth, -REACH, REACH)
+    is_explained = _greatest(F.expr("is_cue OR is_known_start"), -REACH, REACH)
+    is_known = _greatest("is_known_start", -FRONT_MATTER_LINES, FRONT_MATTER_LINES)
+    return ((F.col("is_cue") & ~follows_cue) | (is_deepest & ~is_explained)) & ~is_known
 
 
 def _in_stretches(rows: DataFrame, overlap: int) -> DataFrame:
@@ -101,7 +112,8 @@ def _cohesion(numbered: DataFrame) -> DataFrame:
     words = F.array_distinct(F.regexp_extract_all(F.lower("line"), F.lit(r"\p{L}{3,}+"), 0))
     uses = numbered.select("line_index", F.explode(words).alias("word"))
     uses = Lookup(_tie_weights(uses, numbered.count()), "word", frequency="lines").attach(uses)
-    uses = _in_stretches(uses.where(F.col("weight") >= MIN_TIE_WEIGHT), REACH)
+    # With whole stretches in a task, each gap's ties are summed before they are shuffled.
+    uses = _in_stretches(uses.where(F.col("weight") >= MIN_TIE_WEIGHT), REACH).repartition("stretch")
     last_use = F.lag("line_index").over(Window.partitionBy("word", "stretch").orderBy("line_index"))
     ties = uses.withColumn("last_use", last_use).where(f"is_home AND line_index - last_use <= {REACH}")
     gaps = ties.selectExpr("weight", "explode(sequence(last_use + 1, line_index)) AS line_index")

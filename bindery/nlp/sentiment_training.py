@@ -7,9 +7,15 @@ Techniques" (2002). Weights are log ratios in millionths, so that sums are exact
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bindery.nlp.sentiment import NEGATIVE, NEGATORS, POSITIVE, SentimentScorer, follows_negator, polarity_label
+from bindery.nlp.sentiment import (
+    NEGATIVE,
+    NEGATORS,
+    POSITIVE,
+    SentimentScorer,
+    follows_negator,
+    polarity_label,
+)
 from bindery.nlp.tokenization import detect_sentences, tokenize_in_context
-from bindery.operators.ordering import top_per_group
 from bindery.sources.workspace import checkpoint
 
 NEGATION_PREFIX = "not_"
@@ -20,7 +26,7 @@ def labelled_passages(rated_passages: DataFrame, held_out: bool) -> DataFrame:
     """The passages with a text and a clear label, each once: the held-out ones, or all the others."""
     usable = rated_passages.where(F.col("text").isNotNull() & F.col("label").isin(POSITIVE, NEGATIVE))
     usable = usable.where(F.coalesce("held_out", F.lit(False)) == held_out)
-    return top_per_group(usable, ["passage_id"], ["label"], 1).select("passage_id", "text", "label")
+    return usable.select("passage_id", "text", "label").dropDuplicates(["passage_id"])
 
 
 def train_sentiment_model(passages: DataFrame, min_passages: int = 2) -> DataFrame:
@@ -28,8 +34,7 @@ def train_sentiment_model(passages: DataFrame, min_passages: int = 2) -> DataFra
 
     A feature is a lower-cased token, prefixed with ``not_`` directly after a negator.
     """
-    is_positive = F.col("label") == POSITIVE
-    label_counts = [F.count_if(is_positive).alias("num_positive"), F.count_if(~is_positive).alias("num_negative")]
+    label_counts = [F.count_if(F.col("label") == name).alias(f"num_{name}") for name in (POSITIVE, NEGATIVE)]
     positives, negatives = passages.agg(*label_counts).first()
 
     tokens = tokenize_in_context(detect_sentences(passages))
@@ -48,7 +53,8 @@ def learn_polarity_words(passages: DataFrame) -> DataFrame:
     nears its own standard error. Topical words then no longer drown out a single telling one.
     """
     features = checkpoint(train_sentiment_model(passages, min_passages=1))
-    positives, negatives = (total or 1 for total in features.groupBy().sum("num_positive", "num_negative").first())
+    totals = features.groupBy().sum("num_positive", "num_negative").first()
+    positives, negatives = (total or 1 for total in totals)
     # Both labels are scaled to the same number of observations, so neutral words weigh nothing.
     for_positive = F.col("num_positive") * ((positives + negatives) / (2 * positives))
     for_negative = F.col("num_negative") * ((positives + negatives) / (2 * negatives))
@@ -67,5 +73,5 @@ def learn_polarity_words(passages: DataFrame) -> DataFrame:
 def predict_passages(passages: DataFrame, scorer: SentimentScorer) -> DataFrame:
     """Replace each passage's ``text`` by the label ``predicted`` from all of its sentences."""
     scores = scorer.score(detect_sentences(passages), ["passage_id"])
-    predicted = polarity_label(F.zeroifnull("score"))
-    return passages.join(scores, "passage_id", "left").withColumn("predicted", predicted).drop("text", "score")
+    scored = passages.drop("text").join(scores, "passage_id", "left")
+    return scored.withColumn("predicted", polarity_label(F.zeroifnull("score"))).drop("score")

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bindery import settings
 from bindery.operators.joins import Lookup
 from bindery.sources.workspace import checkpoint
 
@@ -45,33 +46,51 @@ def keep_shared_terms(term_counts: DataFrame, min_books: int) -> DataFrame:
 def fit_topics(term_counts: DataFrame, num_topics: int = 10, passes: int = 6, seed: int = 0) -> TopicModel:
     """Learn topics from ``book_id, term, occurrences``, starting from a random topic per book."""
     topics = [f"topic_{number}" for number in range(num_topics)]
-    tasks = int(term_counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    topic_columns = ", ".join(f"{topic} double" for topic in topics)
+    credit_terms, share_books = _expectation_steps(topics)
+    counts = checkpoint(_by_book(term_counts.select("book_id", "term", "occurrences")))
+
+    model = _TermProbabilities(_random_credits(counts, topics, seed), topics)
+    for _ in range(passes):
+        credits = model.attach(counts).mapInArrow(credit_terms, f"term string, books long, {topic_columns}")
+        model = _TermProbabilities(credits, topics)
+    shares = model.attach(counts).mapInArrow(share_books, f"book_id long, {topic_columns}")
+
+    weights = F.posexplode(F.array(*topics)).alias("topic", "weight")
+    return TopicModel(model.table().select("term", weights), shares.select("book_id", weights))
+
+
+def _by_book(rows: DataFrame) -> DataFrame:
+    tasks = settings.shuffle_partitions(rows.sparkSession)
+    return rows.repartition(tasks, "book_id").sortWithinPartitions("book_id", "term")
 
-    def by_book(rows: DataFrame) -> DataFrame:
-        return rows.repartition(tasks, "book_id").sortWithinPartitions("book_id", "term")
 
-    def with_model(credits: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _random_credits(counts: DataFrame, topics: list[str], seed: int) -> DataFrame:
+    """Credit all of each book's occurrences to one topic, drawn by a hash of its id."""
+    drawn = f"pmod(xxhash64({seed}, book_id), {len(topics)})"
+    credits = (f"if({drawn} = {number}, occurrences, 0) AS {topic}" for number, topic in enumerate(topics))
+    return counts.selectExpr("term", "1L AS books", *credits)
+
+
+class _TermProbabilities:
+    """The maximisation step: each term's share of all that a topic was credited with."""
+
+    def __init__(self, credits: DataFrame, topics: list[str]):
         sums = (F.expr(f"sum({topic}) + {TERM_SMOOTHING}D AS {topic}") for topic in topics)
-        model = Lookup(credits.groupBy("term").agg(F.sum("books").alias("books"), *sums), "term", "books")
-        totals = model.table.groupBy().sum(*topics).first()
-        scaled = [f"{topic} / {total or 1}D AS {topic}" for topic, total in zip(topics, totals)]
-        entries = model.attach(counts).selectExpr(*counts.columns, *scaled)
+        by_term = credits.groupBy("term").agg(F.sum("books").alias("books"), *sums)
+        self._credits = Lookup(by_term, "term", frequency="books")
+        totals = self._credits.table.groupBy().sum(*topics).first()
+        self._shares = [f"{topic} / {total or 1}D AS {topic}" for topic, total in zip(topics, totals)]
+
+    def table(self) -> DataFrame:
+        """One row per term, with a column per topic."""
+        return self._credits.table.selectExpr("term", *self._shares)
+
+    def attach(self, counts: DataFrame) -> DataFrame:
+        """Add those columns to term counts that are sorted by book, and keep them so."""
+        entries = self._credits.attach(counts).selectExpr(*counts.columns, *self._shares)
         # A broadcast join leaves each book's rows together; a shuffled one does not.
-        return model.table.selectExpr("term", *scaled), entries if model.is_small else by_book(entries)
-
-    counts = checkpoint(by_book(term_counts.select("book_id", "term", "occurrences")))
-    drawn = f"pmod(xxhash64({seed}, book_id), {num_topics})"
-    credits = counts.selectExpr(
-        "term", "1L AS books", *(f"if({drawn} = {n}, occurrences, 0) AS {topic}" for n, topic in enumerate(topics))
-    )
-    columns = ", ".join(f"{topic} double" for topic in topics)
-    credit_terms, share_books = _expectation_steps(topics)
-    for _ in range(passes):
-        credits = with_model(credits)[1].mapInArrow(credit_terms, f"term string, books long, {columns}")
-    terms, entries = with_model(credits)
-    books = entries.mapInArrow(share_books, f"book_id long, {columns}")
-    weights = F.posexplode(F.array(*topics)).alias("topic", "weight")
-    return TopicModel(terms.select("term", weights), books.select("book_id", weights))
+        return entries if self._credits.is_small else _by_book(entries)
 
 
 def _expectation_steps(topics: list[str]) -> tuple[Callable[[Batches], Batches], ...]:

@@ -53,6 +53,12 @@ def with_block_offsets(
     return with_totals_before(summaries, block_key(summaries), amounts)
 
 
+def join_block_table(rows: DataFrame, block_table: DataFrame) -> DataFrame:
+    """Join a table of one row per block to rows that have been shuffled by block, without moving them."""
+    # Left to itself, Spark may take well-compressed text for the smaller side and broadcast that.
+    return rows.join(block_table.hint("shuffle_hash"), block_key(rows))
+
+
 def count_before_blocks(lines: DataFrame, condition: Column, per_file: bool = False) -> DataFrame:
     """For each block, ``count_before``: how many lines of earlier blocks meet the condition."""
     counts = with_block(lines).groupBy(block_key(lines)).agg(F.count_if(condition).alias("count"))
@@ -65,8 +71,7 @@ def with_running_count(
     """Add how many lines up to and including each one meet the condition."""
     offsets = count_before_blocks(lines, condition, per_file)
     counted = with_block(lines).withColumn(name, F.count_if(condition).over(block_so_far(lines)))
-    # The window has already shuffled the lines by block, so the join moves only the offsets.
-    joined = counted.join(offsets, block_key(lines))
+    joined = join_block_table(counted, offsets)
     return joined.select(*lines.columns, (F.col("count_before") + F.col(name)).alias(name))
 
 

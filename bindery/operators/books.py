@@ -20,6 +20,7 @@ from bindery.operators.blocks import (
     cut_at_markers,
     file_key,
     gather_blocks,
+    join_block_table,
     line_key,
     with_block,
     with_block_offsets,
@@ -45,7 +46,7 @@ def book_pieces(
     """One row per block and book: ``book_id``, and the ``text`` and ``num_lines`` they share."""
     key = block_key(lines)
     offsets = count_before_blocks(lines, is_book_start("line", marker), break_on_file)
-    return cut_at_markers(gather_blocks(lines).join(offsets, key), marker).select(
+    return cut_at_markers(join_block_table(gather_blocks(lines), offsets), marker).select(
         *key,
         F.expr("count_before + markers_passed").alias("book_id"),
         F.array_join("lines", "\n").alias("text"),
@@ -90,18 +91,19 @@ def book_index(lines: DataFrame, marker: str = BOOK_MARKER) -> DataFrame:
     key = line_key(lines)
     # A book starts with a marker line or with the corpus; no other text needs to be shuffled.
     titles = lines.withColumn("line", F.when(is_book_start("line", marker), F.col("line")))
-    opening = lines.orderBy(key).limit(1).selectExpr("0L AS book_id", "line AS opening_line")
+    opening = lines.orderBy(key).limit(1).select(F.struct(*key), "line").toDF("start", "opening")
     books = assign_book_ids(titles, marker).groupBy("book_id")
     books = books.agg(
-        F.min(F.struct(*key, "line")).alias("first"),
+        F.min(F.struct(*key)).alias("first"),
         F.max(F.struct(*key)).alias("last"),
+        F.max("line").alias("marker_line"),
         F.count("*").alias("num_lines"),
         F.count_distinct(*file_key(lines)).alias("num_files"),
     )
-    return books.join(F.broadcast(opening), "book_id", "left").select(
+    return books.join(F.broadcast(opening), F.col("first") == F.col("start"), "left").select(
         "book_id",
         *(F.col(end)[name].alias(f"{end}_{name}") for end in ("first", "last") for name in key),
-        F.coalesce("first.line", "opening_line").alias("first_line"),
+        F.coalesce("marker_line", "opening").alias("first_line"),
         "num_lines",
         "num_files",
     )
@@ -118,7 +120,7 @@ def book_sections(lines: DataFrame, max_lines: int = 200, marker: str = BOOK_MAR
         {"row": F.row_number().over(so_far), "markers_passed": F.count_if(is_marker).over(so_far)}
     )
     placed = placed.withColumn("marker_row", F.max(F.when(is_marker, F.col("row"))).over(so_far))
-    placed = placed.join(_open_books(lines, is_marker), block_key(lines))
+    placed = join_block_table(placed, _open_books(lines, is_marker))
     lines_before = "coalesce(row - marker_row, open_lines + row - 1)"
     return placed.groupBy(
         F.expr("open_book + markers_passed").alias("book_id"),

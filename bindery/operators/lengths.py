@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bindery.functions.aggregates import length_at_rank, length_counts
 from bindery.functions.text import BOOK_MARKER, is_blank, is_book_start, piece_count, word_count
 from bindery.operators.blocks import file_key, line_key, with_running_count
-from bindery.operators.passages import is_in_passages
+from bindery.operators.passages import is_in_passages, passage_length
 
 MIN_BOOK_WORDS = 5_000
 
@@ -32,10 +32,8 @@ def words_per_book(texts: DataFrame) -> DataFrame:
     """
     if not is_in_passages(texts):
         return texts.select("book_id", piece_count("text").alias("num_words"))
-    cuts = F.expr("int(NOT opens_book) + int(NOT closes_book)")
-    first_file = (F.expr(f"max({name}) FILTER (WHERE opens_book) AS {name}") for name in file_key(texts))
-    length = F.sum(piece_count("text") - cuts).alias("num_words")
-    return texts.groupBy("book_id").agg(*first_file, length)
+    first_file = (F.min(F.when(F.col("opens_book"), F.col(name))).alias(name) for name in file_key(texts))
+    return texts.groupBy("book_id").agg(*first_file, F.sum(passage_length()).alias("num_words"))
 
 
 def measure_lines(lines: DataFrame, marker: str = BOOK_MARKER) -> DataFrame:

@@ -20,12 +20,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bindery.functions.aggregates import collect_in_order
-from bindery.functions.text import BOILERPLATE, BOOK_MARKER, clean_text, is_blank, is_book_start
+from bindery.functions.text import (
+    BOILERPLATE,
+    BOOK_MARKER,
+    clean_text,
+    is_blank,
+    is_book_start,
+    piece_count,
+    word_count_from_pieces,
+)
 from bindery.operators.blocks import (
     block_key,
     cut_at_markers,
     file_key,
     gather_blocks,
+    join_block_table,
     with_block,
     with_block_offsets,
 )
@@ -35,7 +44,7 @@ def clean_passages(
     lines: DataFrame, marker: str = BOOK_MARKER, phrases: Sequence[str] = BOILERPLATE
 ) -> DataFrame:
     """Form the books of the lines and clean them, as passages."""
-    blocks = gather_blocks(lines).join(_plan_cuts(lines, marker, phrases), block_key(lines))
+    blocks = join_block_table(gather_blocks(lines), _plan_cuts(lines, marker, phrases))
     blocks = blocks.withColumn(
         "lines", F.expr("concat(slice(lines, handed_back + 1, size(lines)), taken_over)")
     )
@@ -57,11 +66,20 @@ def is_in_passages(texts: DataFrame) -> bool:
     return "passage_no" in texts.columns
 
 
+def passage_length() -> Column:
+    """What a passage adds to its book's ``piece_count``: its own, less the empty pieces at cuts."""
+    return piece_count("text") - F.expr("int(NOT opens_book) + int(NOT closes_book)")
+
+
 def join_passages(passages: DataFrame) -> DataFrame:
-    """Put cleaned passages together into ``book_id, text``, for results that hold whole books."""
-    unpadded = passages.withColumn("text", F.expr("if(opens_book, text, substr(text, 2))"))
-    text = F.array_join(collect_in_order("text", ["passage_no"]), "")
-    return unpadded.groupBy("book_id").agg(text.alias("text"))
+    """Put cleaned passages together: ``book_id``, ``text``, and its ``word_count`` as ``num_words``."""
+    unpadded = F.expr("if(opens_book, text, substr(text, 2))")
+    books = passages.groupBy("book_id").agg(
+        F.array_join(collect_in_order(unpadded, ["passage_no"]), "").alias("text"),
+        F.sum(passage_length()).alias("pieces"),
+    )
+    num_words = word_count_from_pieces("text", F.col("pieces")).cast("int")
+    return books.select("book_id", "text", num_words.alias("num_words"))
 
 
 def _continuation_pattern(phrases: Sequence[str]) -> str:

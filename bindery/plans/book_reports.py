@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bindery.concurrency import side_by_side
 from bindery.operators.books import sample_books
 from bindery.operators.lengths import (
     MIN_BOOK_WORDS,
@@ -17,7 +18,6 @@ from bindery.operators.lengths import (
     measure_lines,
     raw_book_lengths,
     top_books,
-    with_word_count,
     words_per_book,
 )
 from bindery.operators.lines import head_lines
@@ -52,14 +52,17 @@ def run_book_report(
     passages = clean_passages(read_corpus(spark, input_paths))
     passages = checkpoint(sample_books(passages, fraction, seed))
     folder = next_run_folder(spark, output_dir)
-    lengths = words_per_book(passages).select("book_id", "num_words")
-    lengths = store(lengths, f"{folder}/book_lengths")
-    return BookReport(
-        statistics=store(corpus_statistics(passages), f"{folder}/statistics"),
-        book_lengths=lengths,
-        histogram=store(length_histogram(lengths), f"{folder}/histogram"),
-        top_books=store(top_books(lengths), f"{folder}/top_books"),
-    )
+
+    def write_statistics() -> DataFrame:
+        return store(corpus_statistics(passages), f"{folder}/statistics")
+
+    def write_lengths() -> tuple[DataFrame, DataFrame, DataFrame]:
+        lengths = store(words_per_book(passages).select("book_id", "num_words"), f"{folder}/book_lengths")
+        histogram = store(length_histogram(lengths), f"{folder}/histogram")
+        return lengths, histogram, store(top_books(lengths), f"{folder}/top_books")
+
+    statistics, length_tables = side_by_side(spark, write_statistics, write_lengths)
+    return BookReport(statistics, *length_tables)
 
 
 def run_length_report(
@@ -84,4 +87,4 @@ def run_length_report(
 def run_prepare_books(spark: SparkSession, input_paths: Sequence[str], output_dir: str) -> DataFrame:
     """Write the table of cleaned books: ``book_id, text, num_words``."""
     books = join_passages(clean_passages(read_corpus(spark, input_paths)))
-    return store(with_word_count(books), f"{next_run_folder(spark, output_dir)}/books")
+    return store(books, f"{next_run_folder(spark, output_dir)}/books")

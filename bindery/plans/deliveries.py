@@ -80,7 +80,7 @@ class VocabularyStore:
         return self.table.write(name, merged)
 
     def read(self) -> DataFrame:
-        """Each word's ``occurrences``, and its ``added_occurrences`` and ``is_new`` in the latest delivery."""
+        """Each word's ``occurrences``; ``added_occurrences`` and ``is_new`` refer to the last delivery."""
         latest = len(self.table.batches()) - 1
         return self.table.read().selectExpr(
             "word",

@@ -40,8 +40,11 @@ def read_lexicon(spark: SparkSession, data_dir: str) -> morphology.Lexicon:
 
 def fit_annotator(spark: SparkSession, data_dir: str) -> annotation.Annotator:
     """An annotator made from the folder's word lists and all of its tagged sentences."""
-    tagger = PosTagger.fit(read_table(spark, data_dir, "tagged_sentences", spread=True))
-    return annotation.Annotator(read_lexicon(spark, data_dir), tagger)
+    return annotation.Annotator.fit(
+        read_table(spark, data_dir, "spelling_words"),
+        read_table(spark, data_dir, "lemma_forms"),
+        read_table(spark, data_dir, "tagged_sentences", spread=True),
+    )
 
 
 def detect_sentences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -9,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Capturing the Python call site of every expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream checks each new file in a task of its own, up to this many tasks.
+    LISTING_TASKS_SETTING: "64",
     # The feed jobs remember every message id, which soon outgrows the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

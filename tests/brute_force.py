@@ -90,8 +90,8 @@ class WordForms:
     def __init__(self, spelling_words, lemma_forms):
         listed = sorted((freq or 0, word.lower()) for word, freq in spelling_words if word is not None)
         self.frequencies = {word: freq for freq, word in listed}
-        pairs = sorted(((lemma, form) for form, lemma in lemma_forms if None not in (form, lemma)), reverse=True)
-        self.lemmas = {form.lower(): lemma for lemma, form in pairs}
+        pairs = sorted((lemma, form) for form, lemma in lemma_forms if None not in (form, lemma))
+        self.lemmas = {form.lower(): lemma for lemma, form in reversed(pairs)}
 
     def __call__(self, token):
         word = token.lower()

@@ -25,13 +25,15 @@ PHRASES = (
     "x.printed in the u.s.a.all rights reserved.",
 )
 GAPS = [" "] * 8 + ["  ", "\t", " \x0b", "\x0c", ""]
+HELD_OUT = [False, False, None, True]
 EDGES = [""] * 6 + [" ", "\t", "\x1a"]
 
 
 def odd_line(rng):
     """Up to eight words with all kinds of gaps; often empty or blank."""
     words = (rng.choice(LEGAL_WORDS if rng.random() < 0.07 else WORDS) for _ in range(rng.randrange(9)))
-    return rng.choice(EDGES) + "".join(word + rng.choice(GAPS) for word in words).strip(" ") + rng.choice(EDGES)
+    text = "".join(word + rng.choice(GAPS) for word in words).strip(" ")
+    return rng.choice(EDGES) + text + rng.choice(EDGES)
 
 
 def odd_lines(rng, count):
@@ -68,7 +70,7 @@ def _feed(rng):
     messages = []
     for delivery_id in range(2**32, 2**32 + 250):
         sent_at = start + timedelta(minutes=30 * rng.randrange(12))
-        delay = rng.choice([timedelta(hours=hours) for hours in (-1, 0, 1, 70)]) + rng.choice([0, 1]) * timedelta.resolution
+        delay = timedelta(hours=rng.choice([-1, 0, 1, 70]), microseconds=rng.choice([0, 1]))
         values = (rng.choice([1, 2, 2**35]), rng.randrange(40), odd_line(rng), sent_at)
         values = (None if rng.random() < 0.07 else value for value in values)
         messages.append((delivery_id, *values, sent_at + delay))
@@ -80,7 +82,7 @@ def _tagged_sentences(rng):
     tags = {"the": "DT", "cat": "NN", "cats": "NNS", "ran": "VBD", "good": "JJ", ".": ".", "''": "''"}
     entries = [*tags.items(), ("Cat", "NNP"), (None, "NN"), ("was", None), ("", "NN"), None]
     sentences = [rng.choices(entries, k=rng.randrange(8)) for _ in range(150)] + [None]
-    return [(number, tokens, rng.choice([False, False, None, True])) for number, tokens in enumerate(sentences)]
+    return [(number, tokens, rng.choice(HELD_OUT)) for number, tokens in enumerate(sentences)]
 
 
 def tables():
@@ -90,15 +92,16 @@ def tables():
     long_texts = ["a " * 4998 + "a\n", "a " * 4999 + "a", " a" * 4999]
     labels = ["positive"] * 4 + ["negative"] * 4 + ["mixed", "", "Positive", None]
     rated = [
-        (number, text, rng.choice(labels), rng.choice([False, False, None, True]))
+        (number, text, rng.choice(labels), rng.choice(HELD_OUT))
         for number, text in enumerate(_texts(rng, 50))
     ]
-    documents = [(number, text, rng.choice(["en", "EN", None])) for number, text in enumerate(_texts(rng, 10))]
+    documents = [(*row, rng.choice(["en", "EN", None])) for row in enumerate(_texts(rng, 10))]
+    books = _texts(rng, 30) + long_texts
     return {
         "corpus_lines": placed(rng, odd_lines(rng, 700)) + long_book,
         "added_lines": placed(rng, ["\ufeffgoes on", *odd_lines(rng, 150)]),
         "text_files": list(enumerate(_texts(rng, 12), -3)),
-        "book_texts": [(2**31 * number, text) for number, text in enumerate(_texts(rng, 30) + long_texts, -2)],
+        "book_texts": [(2**31 * number, text) for number, text in enumerate(books, -2)],
         "documents": [*documents, (99, None, "only null texts")],
         "line_feed": _feed(rng),
         "rated_passages": rated + rated[:9],

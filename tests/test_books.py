@@ -27,8 +27,10 @@ EDGE_CASES = {
 def assert_passages_equal_books(lines, texts):
     cleaned = {book_id: brute_force.clean(text) for book_id, text in brute_force.books(texts).items()}
     passages = checkpoint(clean_passages(lines))
-    assert rows(join_passages(passages)) == unordered(cleaned.items())
-    assert rows(statistics.corpus_statistics(passages)) == unordered([brute_force.statistics(cleaned.values())])
+    counted = [(book_id, text, brute_force.word_count(text)) for book_id, text in cleaned.items()]
+    assert rows(join_passages(passages)) == unordered(counted)
+    expected = brute_force.statistics(cleaned.values())
+    assert rows(statistics.corpus_statistics(passages)) == unordered([expected])
 
 
 @pytest.mark.parametrize("case", EDGE_CASES)
@@ -53,8 +55,8 @@ def test_passages_stay_small_in_one_huge_book(spark, line):
 
 
 def test_statistics_of_a_tiny_corpus(spark, strained):
-    texts = ["a preface .", "isbn 111", "the cat sat .", "the dog ran .", "isbn-13 222 copyright me", "the end"]
-    passages = clean_passages(lines_of(spark, texts))
+    corpus = "a preface .\nisbn 111\nthe cat sat .\nthe dog ran .\nisbn-13 222 copyright me\nthe end"
+    passages = clean_passages(lines_of(spark, corpus.splitlines()))
     assert rows(statistics.corpus_statistics(passages)) == [(3, 6, 21, 13, 3.5, 3.0)]
     assert rows(statistics.count_books(passages)) == [(3,)]
     assert rows(lengths.words_per_book(passages).drop("file_id")) == [(0, 3), (1, 10), (2, 5)]
@@ -80,7 +82,7 @@ def test_books_can_end_with_their_file_and_use_another_marker(spark, strained):
 def test_null_lines_are_no_markers_and_add_no_text(spark, strained):
     lines = lines_of(spark, ["a", None, None, None, None, None, "b", "isbn", None])
     assert rows(books.group_lines_to_books(lines)) == [(0, "a\nb", 2), (1, "isbn", 1)]
-    assert rows(join_passages(clean_passages(lines))) == [(0, "a b"), (1, "")]
+    assert rows(join_passages(clean_passages(lines))) == [(0, "a b", 2), (1, "", 1)]
 
 
 def test_sections_restore_the_corpus(spark, strained):

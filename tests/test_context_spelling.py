@@ -11,7 +11,8 @@ from tests.helpers import assert_matches_sql, frame, rows, stored_rows, table
 
 def changes(spark, sentences, dictionary):
     """The correction and its kind for each ``(sentence number, token_idx)`` that has one."""
-    corrected = context_spell_correct(frame(spark, "id int, sentence string", enumerate(sentences)), dictionary)
+    numbered = frame(spark, "id int, sentence string", enumerate(sentences))
+    corrected = context_spell_correct(numbered, dictionary)
     changed = corrected.where("corrected != token").select("id", "token_idx", "corrected", "error_kind")
     return {row[:2]: row[2:] for row in rows(changed)}
 
@@ -56,7 +57,8 @@ def test_most_slips_put_into_the_corpus_are_undone(spark, medium_dir):
 
 def test_every_token_keeps_its_row(spark, strained, odd_dir):
     tokens = language.context_spell_correct(spark, odd_dir).drop("corrected", "error_kind", "confidence")
-    assert_matches_sql(tokens, f"SELECT * EXCLUDE (corrected) FROM ({language_sql.CORRECTED_TOKENS})", odd_dir)
+    all_tokens = f"SELECT * EXCLUDE (corrected) FROM ({language_sql.CORRECTED_TOKENS})"
+    assert_matches_sql(tokens, all_tokens, odd_dir)
 
 
 def test_an_empty_corpus_has_no_tokens(spark, empty_dir):

@@ -20,7 +20,8 @@ def test_books_grow_over_any_number_of_deliveries(spark, tmp_path):
     books.merge("one-empty-line", lines_of(spark, [""]))
     assert books.merge("last", lines_of(spark, ["isbn 2"]))
     assert not books.merge("last", lines_of(spark, ["isbn 2"]))
-    assert rows(books.read()) == [(0, "\na", 2, "kept"), (1, "isbn 1\n", 2, "kept"), (2, "isbn 2", 1, "added")]
+    expected = [(0, "\na", 2, "kept"), (1, "isbn 1\n", 2, "kept"), (2, "isbn 2", 1, "added")]
+    assert rows(books.read()) == expected
 
 
 def test_an_interrupted_or_repeated_merge_counts_words_once(spark, tmp_path):

@@ -24,8 +24,8 @@ def words_by_file(data_dir):
 
 
 def test_vocabulary_estimates_per_file_and_overall(spark, data_dir):
-    estimates = {file_id: counts for file_id, *counts in rows(vocabulary.approx_vocabulary_by_file(spark, data_dir))}
-    assert estimates == {
+    estimates = rows(vocabulary.approx_vocabulary_by_file(spark, data_dir))
+    assert {file_id: counts for file_id, *counts in estimates} == {
         file_id: [words.total(), pytest.approx(len(words), rel=0.03)]
         for file_id, words in words_by_file(data_dir).items()
     }

@@ -46,12 +46,14 @@ def test_inputs_follow_each_other_in_the_order_given(spark, strained, tmp_path):
 
 def test_only_a_table_in_too_few_pieces_is_spread(spark, small_dir, tmp_path):
     assert read_table(spark, small_dir, "corpus_lines", spread=True).rdd.getNumPartitions() == 4
-    read_table(spark, small_dir, "corpus_lines").repartition(3).write.parquet(f"{tmp_path}/corpus_lines.parquet")
+    in_three_files = read_table(spark, small_dir, "corpus_lines").repartition(3)
+    in_three_files.write.parquet(f"{tmp_path}/corpus_lines.parquet")
     assert read_table(spark, str(tmp_path), "corpus_lines", spread=True).rdd.getNumPartitions() == 3
 
 
 def test_any_column_can_be_the_text(spark):
-    assert rows(to_text_table(frame(spark, "id int, code int, more int", [(1, 25, 3)]), "code", ["id"])) == [(1, "25")]
+    numbers = frame(spark, "id int, code int, more int", [(1, 25, 3)])
+    assert rows(to_text_table(numbers, "code", ["id"])) == [(1, "25")]
 
 
 SCHEMA = "key int, value string"
@@ -79,7 +81,14 @@ def test_a_half_written_batch_never_counts(spark, tmp_path):
 
 def test_upserts_replace_all_rows_of_a_key_before_and_after_snapshots(spark, tmp_path):
     stored = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=3)
-    batches = [[(1, "a"), (1, "b"), (2, "c")], [(1, "d")], [(1, "e"), (3, "f")], [(3, "g")], [], [(2, "h"), (2, "i")]]
+    batches = [
+        [(1, "a"), (1, "b"), (2, "c")],
+        [(1, "d")],
+        [(1, "e"), (3, "f")],
+        [(3, "g")],
+        [],
+        [(2, "h"), (2, "i")],
+    ]
     expected = []
     for number, batch in enumerate(batches):
         stored.write(str(number), frame(spark, SCHEMA, batch))

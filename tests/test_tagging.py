@@ -35,7 +35,8 @@ def tag_counts(data_dir, keep=lambda held_out: True):
 
 def test_neighbours_settle_an_ambiguous_word_and_endings_a_new_one(spark, strained):
     training = ["the/DT walk/NN", "to/TO walk/VB"] * 3
-    training += [f"the/DT dog/NN {root}ed/VBD {root}ly/RB" for root in ("calm", "slow", "cool", "warm", "dimm")]
+    roots = ("calm", "slow", "cool", "warm", "clean")
+    training += [f"the/DT dog/NN {root}ed/VBD {root}ly/RB" for root in roots]
     sentences = ["the walk", "to walk", "The dog jumped quickly"]
     assert tags(spark, fit(spark, training), sentences) == ["DT NN", "TO VB", "DT NN VBD RB"]
 
