@@ -29,13 +29,16 @@ class BookStore:
         delivery = len(self.table.batches())
         stored = self.table.read()
         last_id = stored.agg(F.max("book_id")).first()[0] or 0
+        # The open book is matched with the delivery's book 0, so the new books need no further shuffle.
         open_book = stored.where(F.col("book_id") == last_id).selectExpr(
-            "book_id", "text AS earlier_text", "num_lines AS earlier_lines", "first_delivery"
+            f"book_id - {last_id} AS book_id",
+            "text AS earlier_text",
+            "num_lines AS earlier_lines",
+            "first_delivery",
         )
         books = group_lines_to_books(lines, keep_empty=True)
-        books = books.withColumn("book_id", F.col("book_id") + last_id)
         merged = books.join(open_book, "book_id", "left").selectExpr(
-            "book_id",
+            f"book_id + {last_id} AS book_id",
             r"concat_ws('\n', earlier_text, text) AS text",
             "zeroifnull(earlier_lines) + num_lines AS num_lines",
             f"coalesce(first_delivery, {delivery}) AS first_delivery",

@@ -11,6 +11,10 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Capturing the Python call site of every expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative and streaming jobs plan many small queries: keep their compiled code, and spare them
+    # a formatted description that only the web page would show.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     # A stream checks each new file in a task of its own, up to this many tasks.
     LISTING_TASKS_SETTING: "64",
     # The feed jobs remember every message id, which soon outgrows the executors' heap.

@@ -1,5 +1,9 @@
 """The line feed: a log of messages, each carrying one line of a file, delivered at least once."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -23,7 +27,15 @@ def each_delivery_once(feed: DataFrame) -> DataFrame:
     No delay is too long for a message or its repeat, so there is no watermark: the state keeps one
     id per message, spread evenly over the executors. Use the RocksDB state store for a large feed.
     """
-    return feed.dropDuplicates(["delivery_id"])
+
+    def without_local_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch["delivery_id"].to_numpy(), return_index=True)
+            yield batch.take(first_rows)
+
+    # A stream has no way to drop repeats ahead of the shuffle, and a message that a stuck sender
+    # repeats without end would otherwise take all its copies to one task.
+    return feed.mapInArrow(without_local_repeats, feed.schema).dropDuplicates(["delivery_id"])
 
 
 def defect() -> Column:

@@ -43,7 +43,8 @@ class WordFrequencies(StreamingJob):
         self.table = UpsertTable(spark, f"{output_dir}/words", schema, ["word"])
 
     def stream(self, reader: DataStreamReader, source_dir: str) -> DataFrame:
-        messages = each_delivery_once(read_feed(reader, source_dir).where("line IS NOT NULL"))
+        messages = read_feed(reader, source_dir).select("delivery_id", "sent_at", "line")
+        messages = each_delivery_once(messages.where("line IS NOT NULL"))
         words = messages.select("sent_at", F.explode(plain_words("line")).alias("word"))
         return words.groupBy("word").agg(
             F.count("*").alias("occurrences"), F.min("sent_at").alias("first_sent_at")
