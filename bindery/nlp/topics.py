@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bindery import settings
 from bindery.operators.joins import Lookup
 from bindery.sources.workspace import checkpoint
 
@@ -61,8 +60,7 @@ def fit_topics(term_counts: DataFrame, num_topics: int = 10, passes: int = 6, se
 
 
 def _by_book(rows: DataFrame) -> DataFrame:
-    tasks = settings.shuffle_partitions(rows.sparkSession)
-    return rows.repartition(tasks, "book_id").sortWithinPartitions("book_id", "term")
+    return rows.repartition("book_id").sortWithinPartitions("book_id", "term")
 
 
 def _random_credits(counts: DataFrame, topics: list[str], seed: int) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, NumericType, StringType
 
 from bindery import settings
 from bindery.operators.ordering import with_totals_before
@@ -12,7 +12,7 @@ from bindery.sources.workspace import checkpoint
 
 _BYTES_PER_ROW = 32
 _BYTES_PER_VALUE = 8
-_BYTES_PER_ELEMENT = 48
+_BYTES_PER_NESTED_VALUE = 96
 
 
 def _row_bytes(table: DataFrame) -> Column:
@@ -22,7 +22,9 @@ def _row_bytes(table: DataFrame) -> Column:
         if isinstance(field.dataType, StringType):
             sizes.append(f"zeroifnull(octet_length(`{field.name}`))")
         elif isinstance(field.dataType, ArrayType):
-            sizes.append(f"{_BYTES_PER_ELEMENT}L * zeroifnull(array_size(`{field.name}`))")
+            is_numeric = isinstance(field.dataType.elementType, NumericType)
+            element_bytes = _BYTES_PER_VALUE if is_numeric else _BYTES_PER_NESTED_VALUE
+            sizes.append(f"{element_bytes}L * zeroifnull(array_size(`{field.name}`))")
     return F.expr(" + ".join(sizes))
 
 

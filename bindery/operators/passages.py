@@ -109,7 +109,7 @@ def _summarise_blocks(lines: DataFrame, marker: str, phrases: Sequence[str]) ->
     key = block_key(lines)
     is_marker = is_book_start("line", marker)
     is_tied = F.col("line").rlike(_continuation_pattern(phrases)) & ~is_marker
-    # Tied lines are rare and keep a row each; all other lines of a block fold into one row.
+    # No cut may fall just before a tied line. These keep a row each; a block's others fold into one.
     tied = F.when(is_tied, F.struct("line_no", "line")).alias("tied")
     folded = with_block(lines.where("line IS NOT NULL")).groupBy(*key, tied)
     folded = folded.agg(

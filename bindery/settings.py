@@ -14,8 +14,3 @@ def lines_per_block(spark: SparkSession) -> int:
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured table that is sent to every executor instead of being shuffled."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """Spark's own setting, for shuffles before work so heavy that small partitions must not be merged."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

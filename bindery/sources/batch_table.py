@@ -1,7 +1,7 @@
 """A Parquet table that grows by named batches, each of which counts once or not at all.
 
-Every attempt at a batch goes to a folder of its own, ``<number>-<attempt>-<name>``, and counts only
-when Spark has put ``_SUCCESS`` there. Nothing is renamed, overwritten or deleted, so this is safe on
+Every attempt at a batch goes to a folder of its own, ``<number>-<kind>-<attempt>-<name>``, and counts
+only when Spark has put ``_SUCCESS`` there. Nothing is renamed, overwritten or deleted, so this is safe on
 object stores and a job can die at any moment. One job at a time may write to a table.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bindery.sources.filesystem import find_paths
+from bindery.sources.filesystem import find_paths, literal_path
 
 _NAME = r"[A-Za-z0-9_.-]+"
 _COMMITTED = re.compile(rf"(.*/(\d+)-(rows|snapshot)-[0-9a-f]+-({_NAME}))/_SUCCESS")
@@ -79,9 +79,10 @@ class BatchTable:
         return self._scan(batches).drop("_batch")
 
     def _scan(self, batches: Sequence[Batch]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _batch int")
-        scan = reader.parquet(*(batch.folder for batch in batches))
-        return scan if batches else scan.limit(0)
+        schema = StructType.fromDDL(f"{self.schema}, _batch int")
+        if not batches:
+            return self.spark.range(0).select().to(schema)
+        return self.spark.read.schema(schema).parquet(*(literal_path(batch.folder) for batch in batches))
 
 
 class UpsertTable(BatchTable):

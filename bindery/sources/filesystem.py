@@ -5,10 +5,14 @@ import re
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """Escape a path for readers that would otherwise take brackets and stars in it for a glob."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below ``folder`` that match the glob; none if the folder is missing."""
-    literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
-    glob = spark._jvm.org.apache.hadoop.fs.Path(f"{literal_folder}/{pattern}")
+    glob = spark._jvm.org.apache.hadoop.fs.Path(f"{literal_path(folder)}/{pattern}")
     file_system = glob.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or [])
 

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bindery.sources.filesystem import literal_path
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -43,4 +45,4 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def store(df: DataFrame, path: str) -> DataFrame:
     """Write the rows as Parquet to a path that must not exist yet, and return what it holds."""
     df.write.parquet(path, mode="errorifexists")
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(literal_path(path))

@@ -60,7 +60,7 @@ SCHEMA = "key int, value string"
 
 
 def test_a_batch_counts_once(spark, tmp_path):
-    stored = BatchTable(spark, str(tmp_path / "table"), SCHEMA)
+    stored = BatchTable(spark, str(tmp_path / "table [2025]"), SCHEMA)
     assert rows(stored.read()) == []
     assert stored.write("first", frame(spark, SCHEMA, [(1, "a")]))
     assert not stored.write("first", frame(spark, SCHEMA, [(1, "again")]))
