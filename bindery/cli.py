@@ -1,7 +1,6 @@
 """The command line: one subcommand for each job."""
 
-import argparse
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -13,6 +12,7 @@ from bindery.operators.lengths import MIN_BOOK_WORDS
 from bindery.plans import book_reports, evaluation, fragment_reports
 from bindery.plans.deliveries import BookStore, VocabularyStore
 from bindery.plans.resumable_annotation import ResumableAnnotation
+from bindery.queries.catalog import QUERIES
 from bindery.session import session_builder
 from bindery.sources.text_files import read_corpus
 from bindery.streaming.line_tables import BookLengths, LineUpsert
@@ -111,9 +111,14 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     job.start(args.source, args.interval, args.max_files_per_batch).awaitTermination()
 
 
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Write the answer to a ready-made question about a folder of corpus tables."""
+    QUERIES[args.name](spark, args.data).write.parquet(args.output)
+
+
 def build_parser() -> ArgumentParser:
     """The parser, whose result has the chosen job in ``run``."""
-    parser = argparse.ArgumentParser(prog="bindery", description="Book-corpus analytics on Spark.")
+    parser = ArgumentParser(prog="bindery", description="Book-corpus analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable, *required: str, reads_text: bool = False) -> ArgumentParser:
@@ -149,6 +154,10 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--weights", help="Parquet table of word weights")
     options.add_argument("--interval", help="keep polling this often, such as '5 minutes'")
     options.add_argument("--max-files-per-batch", type=int)
+    options = command(query, "--data")
+    options.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
+    options.formatter_class = RawDescriptionHelpFormatter
+    options.epilog = "\n".join(f"{name:30}{run.__doc__.splitlines()[0]}" for name, run in QUERIES.items())
     return parser
 
 

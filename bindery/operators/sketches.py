@@ -7,12 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bindery.functions.text import plain_words
-from bindery.operators.statistics import sentence_parts, sentence_statistics
+from bindery.operators.statistics import sentence_statistics, words_and_ends
+from bindery.sources.workspace import checkpoint
 
 # 2**15 HyperLogLog buckets: at most 32 KiB per sketch, with a standard error of 0.6%.
 LOG2_BUCKETS = 15
 # A frequent-items sketch with m counters overestimates by at most this many times N / m.
 _FREQUENT_ITEMS_ERROR = 3.5
+# Leaving out this share of the sentences moves the median's rank by at most half as much.
+_MAX_CUT_SENTENCES = 0.01
 
 
 def _estimate(sketch: Column | str) -> Column:
@@ -36,18 +39,32 @@ def estimate_vocabulary(sketches: DataFrame, by: Sequence[str] = ()) -> DataFram
 
 
 def approx_corpus_statistics(texts: DataFrame) -> DataFrame:
-    """``corpus_statistics`` with the distinct words estimated. The texts are read twice.
+    """``corpus_statistics`` with the distinct words and the median estimated, so no word is shuffled.
 
-    The median stays exact, since counting sentences per length is cheaper than a quantile sketch.
+    The median is a length that occurs, and is off by at most 1% of the sentences.
     """
-    words = sentence_parts(texts).select(F.explode_outer("words").alias("word"))
-    # The sketch skips the empty word, which the statistics count.
-    has_empty_word = F.least(F.count_if(F.col("word") == ""), F.lit(1))
-    estimate = _estimate(F.hll_sketch_agg("word", LOG2_BUCKETS)) + has_empty_word
-    exact = sentence_statistics(texts)
-    both = exact.unionByName(words.agg(estimate.alias("num_unique_words")), allowMissingColumns=True)
-    *counts, mean, median = exact.columns
-    return both.agg(*(F.max(name).alias(name) for name in (*counts, "num_unique_words", mean, median)))
+    summary = words_and_ends(texts).agg(
+        F.expr("count_if(word IS NULL AND is_new_book) AS num_books"),
+        F.expr("count_if(word IS NULL AND part_no IS NULL) AS num_whole"),
+        F.expr("count_if(word IS NULL AND part_no & 1 = 1) AS num_cut"),
+        F.count("word").alias("num_words"),
+        _estimate(F.hll_sketch_agg("word", LOG2_BUCKETS)).alias("num_sketched"),
+        # The sketch skips the empty word, which the statistics count.
+        F.expr("least(count_if(word = ''), 1) AS num_skipped"),
+        F.expr("percentile_approx(at, 0.5) FILTER (WHERE word IS NULL AND part_no IS NULL) AS median"),
+    )
+    summary = checkpoint(summary)
+    whole, cut, median = summary.select("num_whole", "num_cut", "median").first()
+    # Sentences that span passages are missing from that median. Too many of them take a second pass.
+    if cut > _MAX_CUT_SENTENCES * whole:
+        median = sentence_statistics(texts).first().median_words_per_sentence
+    return summary.selectExpr(
+        "num_books",
+        "num_whole + num_cut AS num_sentences",
+        "num_words",
+        "num_sketched + num_skipped AS num_unique_words",
+        "try_divide(num_words, num_whole + num_cut) AS mean_words_per_sentence",
+    ).withColumn("median_words_per_sentence", F.lit(median).cast("double"))
 
 
 def approx_frequent_words(lines: DataFrame, min_share: float = 0.001) -> DataFrame:

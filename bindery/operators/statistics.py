@@ -67,6 +67,16 @@ def sentence_parts(texts: DataFrame, by: Sequence[str] = (), drop_empty: bool =
     )
 
 
+def words_and_ends(texts: DataFrame, by: Sequence[str] = (), drop_empty: bool = False) -> DataFrame:
+    """``sentence_parts`` with one row per ``word``, and after each part's last a row whose word is null.
+
+    That row's position ``at`` is the part's length, so one pass can count both words and sentences.
+    """
+    items = F.array_append("words", F.lit(None).cast("string"))
+    parts = sentence_parts(texts, by, drop_empty)
+    return parts.select(*by, "is_new_book", "part_no", F.posexplode_outer(items).alias("at", "word"))
+
+
 def _rejoin_parts(tally: DataFrame, by: Sequence[str]) -> DataFrame:
     """In a tally of sentence lengths, replace the parts of each cut sentence by their sum."""
     tally = checkpoint(tally)
@@ -141,10 +151,7 @@ def corpus_statistics(
     They are ``num_books``, ``num_sentences``, ``num_words``, ``num_unique_words``, and the mean and
     median words per sentence. The median is a length that occurs: the lower of two middle ones.
     """
-    parts = sentence_parts(texts, by, drop_empty)
-    # A null after its last word stands for the sentence itself, and its position is the length.
-    items = F.array_append("words", F.lit(None).cast("string"))
-    items = parts.select(*by, "is_new_book", "part_no", F.posexplode_outer(items).alias("at", "word"))
+    items = words_and_ends(texts, by, drop_empty)
     is_end = F.col("word").isNull()
     tally = items.groupBy(
         *by,

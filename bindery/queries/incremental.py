@@ -4,17 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bindery.plans.deliveries import BookStore, VocabularyStore
 from bindery.plans.resumable_annotation import ResumableAnnotation
-from bindery.queries.language import read_lexicon
+from bindery.queries.inputs import LINE_TABLES, read_lexicon
 from bindery.sources.tables import read_table
 from bindery.sources.workspace import scratch_folder
 
-DELIVERIES = ("corpus_lines", "added_lines")
-
 
 def append_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored books after the corpus and then the added lines have been merged in."""
     books = BookStore(spark, scratch_folder(spark, "books"))
-    for name in DELIVERIES:
+    for name in LINE_TABLES:
         books.merge(name, read_table(spark, data_dir, name))
     return books.read()
 
@@ -22,7 +20,7 @@ def append_books(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored word counts after the corpus and then the added lines have been merged in."""
     vocabulary = VocabularyStore(spark, scratch_folder(spark, "vocabulary"))
-    for name in DELIVERIES:
+    for name in LINE_TABLES:
         vocabulary.merge(name, read_table(spark, data_dir, name, spread=True))
     return vocabulary.read()
 

@@ -7,6 +7,7 @@ from bindery.nlp import annotation, boundaries, context_spelling, morphology, sp
 from bindery.nlp.tagging import PosTagger
 from bindery.operators.books import assign_book_ids
 from bindery.plans import evaluation
+from bindery.queries.inputs import fit_annotator, read_lexicon
 from bindery.sources.tables import read_table
 from bindery.sources.workspace import scratch_folder, store
 
@@ -31,22 +32,6 @@ def _word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenization.lowercase_word_counts(_lines(spark, data_dir), "line")
 
 
-def read_lexicon(spark: SparkSession, data_dir: str) -> morphology.Lexicon:
-    """The folder's spelling and lemma lists, ready for use."""
-    return morphology.Lexicon(
-        read_table(spark, data_dir, "spelling_words"), read_table(spark, data_dir, "lemma_forms")
-    )
-
-
-def fit_annotator(spark: SparkSession, data_dir: str) -> annotation.Annotator:
-    """An annotator made from the folder's word lists and all of its tagged sentences."""
-    return annotation.Annotator.fit(
-        read_table(spark, data_dir, "spelling_words"),
-        read_table(spark, data_dir, "lemma_forms"),
-        read_table(spark, data_dir, "tagged_sentences", spread=True),
-    )
-
-
 def detect_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's real sentences, with their closing punctuation."""
     return tokenization.detect_sentences(_books(spark, data_dir))

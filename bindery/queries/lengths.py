@@ -10,8 +10,7 @@ from bindery.operators import lengths
 from bindery.operators.lines import split_on_delimiter
 from bindery.operators.ordering import top_per_group
 from bindery.operators.statistics import sentence_length_counts
-from bindery.queries.lines import both_inputs
-from bindery.queries.statistics import corpus_passages
+from bindery.queries.inputs import both_inputs, corpus_passages
 from bindery.queries.texts import clean_books
 from bindery.sources.tables import read_table
 from bindery.sources.workspace import checkpoint

@@ -4,17 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bindery.functions.text import is_book_start
 from bindery.operators import books, lines
+from bindery.queries.inputs import both_inputs
 from bindery.sources.tables import read_table
 from bindery.streaming.feed import current_lines
 
 
-def both_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus followed by the added lines."""
-    return lines.union_corpus(
-        read_table(spark, data_dir, "corpus_lines"), read_table(spark, data_dir, "added_lines")
-    )
-
-
 def union_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both inputs as one sequence, with every line numbered in reading order."""
     numbered = lines.number_lines(both_inputs(spark, data_dir))

@@ -5,16 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from bindery.nlp import sentiment, sentiment_training
 from bindery.operators.lengths import with_word_count
 from bindery.plans import evaluation
+from bindery.queries.inputs import read_scorer
 from bindery.queries.lines import split_on_delimiter
 from bindery.sources.tables import read_table
 from bindery.sources.workspace import scratch_folder, store
 
 
-def read_scorer(spark: SparkSession, data_dir: str) -> sentiment.SentimentScorer:
-    """A scorer made from the folder's list of word weights."""
-    return sentiment.SentimentScorer(read_table(spark, data_dir, "polarity_words"))
-
-
 def _books(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "book_texts", spread=True)
 

@@ -4,15 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bindery.operators import cleaning, sketches, statistics
 from bindery.operators.passages import clean_passages
-from bindery.queries.lines import both_inputs
+from bindery.queries.inputs import both_inputs, corpus_passages
 from bindery.queries.texts import clean_books
 from bindery.sources.tables import read_table, to_text_table
-from bindery.sources.workspace import checkpoint
-
-
-def corpus_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus's cleaned books, as passages."""
-    return clean_passages(read_table(spark, data_dir, "corpus_lines"))
 
 
 def corpus_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +72,5 @@ def sentence_length_distribution(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_book_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six statistics of both inputs, with the distinct words estimated."""
-    passages = checkpoint(clean_passages(both_inputs(spark, data_dir)))
-    return sketches.approx_corpus_statistics(passages)
+    """The six statistics of both inputs, with the distinct words and the median estimated."""
+    return sketches.approx_corpus_statistics(clean_passages(both_inputs(spark, data_dir)))

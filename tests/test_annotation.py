@@ -4,7 +4,7 @@ from pyspark.ml import Pipeline
 
 from bindery.nlp.annotation import LAYERS, Annotator
 from bindery.nlp.stages import AnnotationStage, FlatteningStage, SentimentStage
-from bindery.queries import language, sentiment
+from bindery.queries import inputs, language
 from tests import brute_force
 from tests.helpers import frame, rows, stored_rows, unordered
 
@@ -36,13 +36,13 @@ def test_every_book_has_all_its_finished_layers(spark, odd_dir):
 
 
 def test_a_saved_annotator_works_in_a_pipeline_on_any_table(spark, odd_dir, tmp_path):
-    language.fit_annotator(spark, odd_dir).save(str(tmp_path))
+    inputs.fit_annotator(spark, odd_dir).save(str(tmp_path))
     # The misspellings are made up for the test.
     texts = frame(spark, "note int, text string", enumerate(["teh cats ran. bad mice", "", None]))
     stages = [
         AnnotationStage(Annotator.load(spark, str(tmp_path))),
         FlatteningStage(),
-        SentimentStage(sentiment.read_scorer(spark, odd_dir), ["note"]),
+        SentimentStage(inputs.read_scorer(spark, odd_dir), ["note"]),
     ]
     full, empty, missing = sorted(Pipeline(stages=stages).fit(texts).transform(texts).collect())
     assert full.finished_sentence == ["teh cats ran.", "bad mice"]

@@ -93,3 +93,20 @@ def test_stream_catches_up_and_ends(spark, run, tmp_path):
     assert rows(WordFrequencies(spark, str(tmp_path / "stream")).read()) == [("a", 2, None)]
     with pytest.raises(SystemExit, match="--weights"):
         run("stream", "sentiment", "--source", tmp_path / "feed")
+
+
+def test_queries_are_listed_and_can_be_run_by_name(run, empty_dir, capsys):
+    with pytest.raises(SystemExit):
+        run("query", "--help")
+    assert "The ten terms that best set each book apart." in capsys.readouterr().out
+    assert rows(run("query", "count_books", "--data", empty_dir)()) == [(0,)]
+
+
+@pytest.mark.parametrize(
+    ("command", "name"), [("evaluate-sentiment", "rated_passages"), ("evaluate-tagger", "tagged_sentences")]
+)
+def test_evaluations_report_their_accuracy(run, odd_dir, capsys, command, name):
+    output = run(command, f"--{name.replace('_', '-')}", table_path(odd_dir, name))
+    tested = sum(row.num_tested for row in output("run-0001/accuracy").collect())
+    assert tested == output("run-0001/predictions").count() > 0
+    assert "accuracy" in capsys.readouterr().out

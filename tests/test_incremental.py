@@ -4,7 +4,7 @@ import pytest
 
 from bindery.plans.deliveries import BookStore, VocabularyStore
 from bindery.plans.resumable_annotation import ResumableAnnotation
-from bindery.queries import incremental, language
+from bindery.queries import incremental, inputs
 from bindery.sources.tables import read_table
 from tests import brute_force
 from tests.helpers import lines_of, rows, stored_rows, unordered
@@ -55,7 +55,7 @@ def test_a_stopped_and_restarted_annotation_equals_an_unbroken_one(spark, small_
 
 
 def test_tokens_written_just_before_a_crash_never_count(spark, odd_dir, tmp_path, monkeypatch):
-    corpus, lexicon = read_table(spark, odd_dir, "corpus_lines"), language.read_lexicon(spark, odd_dir)
+    corpus, lexicon = read_table(spark, odd_dir, "corpus_lines"), inputs.read_lexicon(spark, odd_dir)
 
     def crash(*_):
         raise OSError("disk gone")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from bindery.nlp.sentiment import SentimentScorer
 from bindery.nlp.sentiment_training import labelled_passages, learn_polarity_words, train_sentiment_model
 from bindery.plans.evaluation import evaluate_sentiment_model
-from bindery.queries import lines, sentiment
+from bindery.queries import inputs, lines, sentiment
 from bindery.sources.tables import read_table
 from tests import brute_force
 from tests.helpers import frame, rows, table
@@ -70,6 +70,6 @@ def test_learned_labels_mostly_agree_with_the_word_list(spark, medium_dir):
     learned = {row[:3]: row[-1] for row in rows(sentiment.learned_corpus_sentiment(spark, medium_dir))}
     is_neutral = {row[:3]: not brute_force.sentences(row[3]) for row in rows(fragments)}
     assert {place: label == "neutral" for place, label in learned.items()} == is_neutral
-    listed = sentiment.read_scorer(spark, medium_dir).analyze(fragments, key)
+    listed = inputs.read_scorer(spark, medium_dir).analyze(fragments, key)
     clear = rows(listed.where("sent_idx = 0 AND score != 0"))
     assert sum(learned[row[:3]] == row[-1] for row in clear) > 0.75 * len(clear)

@@ -5,8 +5,11 @@ from collections import Counter
 
 import pytest
 
-from bindery.queries import shared_sql, statistics, vocabulary
-from tests.helpers import rows, run_sql, stored_rows
+from bindery import settings
+from bindery.queries import statistics, vocabulary
+from bindery.queries.inputs import LINE_TABLES
+from tests import brute_force
+from tests.helpers import configured, rows, stored_rows
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir", "empty_dir"])
@@ -42,9 +45,16 @@ def test_frequent_words_include_all_common_and_no_rare_ones(spark, data_dir):
         assert abs(occurrences - exact[word]) <= total / 4000
 
 
-def test_estimated_report_is_exact_but_for_the_vocabulary(spark, data_dir):
-    sql = shared_sql.statistics(shared_sql.cleaned(shared_sql.books(shared_sql.BOTH_INPUTS)))
-    [exact] = run_sql(sql, data_dir).to_pylist()
-    estimated = statistics.approx_book_report(spark, data_dir).first().asDict()
-    assert estimated.pop("num_unique_words") == pytest.approx(exact.pop("num_unique_words"), rel=0.03)
-    assert estimated == pytest.approx(exact)
+@pytest.mark.parametrize("lines_per_block", [1, 1024])
+def test_estimated_report_keeps_its_bounds(spark, data_dir, lines_per_block):
+    lines = [line for name in LINE_TABLES for *_, line in sorted(stored_rows(data_dir, name))]
+    books = [brute_force.clean(text) for text in brute_force.books(lines).values()]
+    *counts, unique, mean, _ = brute_force.statistics(books)
+    with configured(spark, {settings.LINES_PER_BLOCK: lines_per_block}):
+        *estimated, median = statistics.approx_book_report(spark, data_dir).first()
+    assert estimated == [*counts, pytest.approx(unique, rel=0.03), pytest.approx(mean)]
+
+    lengths = [len(re.split(brute_force.SPACES, sentence)) for text in books for sentence in text.split(".")]
+    assert median in (lengths or [None])
+    assert sum(length < median for length in lengths) <= 0.51 * len(lengths)
+    assert sum(length > median for length in lengths) <= 0.51 * len(lengths)
