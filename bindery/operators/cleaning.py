@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bindery.functions.text import BOILERPLATE, TrimMode, clean_text, normalize_text, phrase_pattern
@@ -29,7 +29,7 @@ def boilerplate_audit(books: DataFrame, phrases: Sequence[str] = BOILERPLATE) ->
         F.regexp_extract_all(normalize_text("text", "control", True), pattern, 0).alias("lowered"),
     )
 
-    def deletions(column: str, phrase: str):
+    def deletions(column: str, phrase: str) -> Column:
         return F.zeroifnull(F.sum(F.array_size(column) - F.array_size(F.array_remove(column, phrase))))
 
     rows = (

@@ -6,7 +6,7 @@ cut into sorted ranges, each range is summed by its own task, and only the range
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bindery.sources.workspace import checkpoint
@@ -31,6 +31,7 @@ def with_totals_before(
     num_ranges = ranged.rdd.getNumPartitions()
 
     earlier_rows = _rows_before(Window.partitionBy(_RANGE, *within).orderBy(*order_by))
+    # Placing the ranges by their number gives each its own task, where hashing would pile some up.
     totals = ranged.repartitionById(max(num_ranges, 2), _RANGE).withColumns(
         {name: F.zeroifnull(F.sum(amount).over(earlier_rows)) for name, amount in amounts.items()}
     )
@@ -56,7 +57,7 @@ def _carried_into_ranges(
     return sums.where("_carried IS NOT NULL")
 
 
-def _rows_before(window):
+def _rows_before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 

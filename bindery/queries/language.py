@@ -1,10 +1,9 @@
 """Questions about sentences, tokens, spellings, lemmas, stems and parts of speech."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bindery.nlp import annotation, boundaries, context_spelling, morphology, spelling, tokenization
-from bindery.nlp.tagging import PosTagger
+from bindery.nlp import annotation, boundaries, context_spelling, morphology, spelling, tagging, tokenization
 from bindery.operators.books import assign_book_ids
 from bindery.plans import evaluation
 from bindery.queries.inputs import fit_annotator, read_lexicon
@@ -92,25 +91,22 @@ def word_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return morphology.word_families(_word_counts(spark, data_dir), lemma_forms)
 
 
-def _tag_lines(lines: DataFrame, tagger: PosTagger) -> DataFrame:
-    tokens = tokenization.tokenize_in_context(tokenization.detect_sentences(lines, "line"))
-    return tagger.tag(tokens).drop("previous", "following")
+def _fit_tagger(spark: SparkSession, data_dir: str) -> tagging.PosTagger:
+    return tagging.PosTagger.fit(read_table(spark, data_dir, "tagged_sentences", spread=True))
 
 
 def pos_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token of the corpus, tagged by a model that was learned, saved and loaded again."""
     model_dir = scratch_folder(spark, "tagger")
-    PosTagger.fit(read_table(spark, data_dir, "tagged_sentences", spread=True)).save(model_dir)
-    return _tag_lines(_lines(spark, data_dir), PosTagger.load(spark, model_dir))
+    _fit_tagger(spark, data_dir).save(model_dir)
+    return tagging.pos_tag(_line_sentences(spark, data_dir), tagging.PosTagger.load(spark, model_dir))
 
 
 def book_pos_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's style, as the shares of its parts of speech."""
-    tagger = PosTagger.fit(read_table(spark, data_dir, "tagged_sentences", spread=True))
-    tagged = _tag_lines(assign_book_ids(read_table(spark, data_dir, "corpus_lines")), tagger)
-    counts = tagged.groupBy("book_id", "tag").agg(F.count("*").alias("num_tokens"))
-    counts = counts.withColumn("book_tokens", F.sum("num_tokens").over(Window.partitionBy("book_id")))
-    return counts.withColumn("share", F.col("num_tokens") / F.col("book_tokens"))
+    lines = assign_book_ids(read_table(spark, data_dir, "corpus_lines"))
+    sentences = tokenization.detect_sentences(lines, "line")
+    return tagging.book_pos_profile(sentences, _fit_tagger(spark, data_dir))
 
 
 def evaluate_pos_tagger(spark: SparkSession, data_dir: str) -> DataFrame:

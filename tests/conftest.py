@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from bindery import settings
 from bindery.session import session_builder
 from tests import odd_corpus
-from tests.helpers import configured
+from tests.helpers import STRAIN, configured
 
 
 @pytest.fixture(scope="session")
@@ -30,15 +29,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def strained(spark):
-    """Settings under which a few rows take the paths meant for huge inputs."""
-    strain = {
-        settings.LINES_PER_BLOCK: 3,
-        settings.BROADCAST_BYTES: 600,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.session.timeZone": "Asia/Kathmandu",
-    }
-    with configured(spark, strain):
+    with configured(spark, STRAIN):
         yield
 
 

@@ -7,11 +7,21 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from bindery import settings
 from bindery.sources.tables import LAYOUTS, table_path
 
+# Settings under which a few rows take the paths meant for huge inputs, in an awkward time zone.
+STRAIN = {
+    settings.LINES_PER_BLOCK: 3,
+    settings.BROADCAST_BYTES: 600,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+}
+
 
 @contextmanager
 def configured(spark, values):
@@ -83,11 +93,19 @@ def run_sql(sql, data_dir):
         return connection.sql(sql).to_arrow_table()
 
 
+def assert_same_table(actual, expected):
+    """Check that two Arrow tables have the same column names, types and rows, in any order."""
+    assert _columns(actual) == _columns(expected)
+    assert _arrow_rows(actual) == _arrow_rows(expected)
+
+
+def _columns(result):
+    return [(field.name, from_arrow_type(field.type)) for field in result.schema]
+
+
 def assert_matches_sql(df, sql, data_dir):
     """Check the DataFrame's columns and rows against the query's."""
-    expected = run_sql(sql, data_dir)
-    assert df.columns == expected.column_names
-    assert rows(df) == _arrow_rows(expected)
+    assert_same_table(df.toArrow(), run_sql(sql, data_dir))
 
 
 def write_files(folder, contents):

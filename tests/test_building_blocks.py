@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bindery import settings
+from bindery.concurrency import side_by_side
 from bindery.operators.graphs import connected_components, follow_parents
 from bindery.operators.joins import Lookup, fits_broadcast
 from bindery.operators.ordering import top_per_group, with_rank, with_totals_before
@@ -86,3 +87,25 @@ def test_components_of_a_chain_a_cycle_and_a_star(spark):
         members.setdefault(component, set()).add(node)
     expected = [set(range(61)), {100, 101, 102}, set(range(200, 230))]
     assert sorted(members.values(), key=min) == expected
+
+
+def test_ranks_are_unchanged_after_all_shuffle_output_is_lost(spark):
+    scrambled = spark.range(5000).select((F.col("id") * 7 % 5000).alias("value")).repartition(5)
+    ranked = with_rank(scrambled, ["value"], first=0)
+    expected = unordered((value, value) for value in range(5000))
+    assert unordered(ranked.collect()) == expected
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert unordered(ranked.collect()) == expected
+
+
+def test_steps_run_side_by_side_keep_the_job_group_and_report_failure(spark):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "nightly")
+    try:
+        steps = (lambda: context.getLocalProperty("spark.jobGroup.id"), spark.range(3).count)
+        assert side_by_side(spark, *steps) == ["nightly", 3]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1, lambda: 1 / 0)

@@ -1,5 +1,7 @@
 """Every query that SQL can state, compared with DuckDB's answer."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from bindery.queries import (
@@ -20,7 +22,7 @@ from bindery.queries import (
     vocabulary,
     vocabulary_sql,
 )
-from tests.helpers import assert_matches_sql
+from tests.helpers import STRAIN, assert_same_table, configured, run_sql
 
 SQL_OF = {
     lines.union_corpus: lines_sql.NUMBERED_UNION,
@@ -87,14 +89,26 @@ SQL_OF = {
     incremental.merge_vocabulary: incremental_sql.MERGED_VOCABULARY,
 }
 
-each_query = pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module", params=["small_dir", "odd_dir", "empty_dir"])
+def data_dir(request, spark):
+    """The sample corpus, the odd one under strain, and one of empty tables."""
+    with configured(spark, STRAIN if request.param == "odd_dir" else {}):
+        yield request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
+    """Each query's future result. On tables this small a query mostly waits, so several run at once."""
+
+    def run(query):
+        return query(spark, data_dir).toArrow()
 
-@each_query
-def test_query_matches_its_sql(spark, corpus_dir, query):
-    assert_matches_sql(query(spark, corpus_dir), SQL_OF[query], corpus_dir)
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(run, query) for query in SQL_OF}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_query_matches_its_sql_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), SQL_OF[query], empty_dir)
+@pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(data_dir, results, query):
+    assert_same_table(results[query].result(), run_sql(SQL_OF[query], data_dir))
