@@ -28,6 +28,20 @@ STREAMING_JOBS = {
     "hours": HourlyVolume,
 }
 
+OPTION_HELP = {
+    "--output": "where the results go",
+    "--spelling-words": "Parquet table of word, freq",
+    "--lemma-forms": "Parquet table of form, lemma",
+    "--tagged-sentences": "Parquet table of sentence_id, tokens (each a word and a tag), held_out",
+    "--rated-passages": "Parquet table of passage_id, text, label, held_out",
+    "--weights": "Parquet table of word, weight: a word list, or the output of train-sentiment",
+    "--model": "the output of fit-annotator",
+    "--lines": "the output of ingest",
+    "--name": "the delivery's name; one that has been merged before is skipped",
+    "--source": "the folder to watch",
+    "--data": "a folder of corpus tables",
+}
+
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Store text inputs as a Parquet table of numbered lines."""
@@ -128,21 +142,21 @@ def build_parser() -> ArgumentParser:
         if reads_text:
             added.add_argument("inputs", nargs="+", help="text files, folders or globs, in order")
         for option in (*required, "--output"):
-            added.add_argument(option, required=True)
+            added.add_argument(option, required=True, help=OPTION_HELP[option])
         return added
 
     command(ingest, reads_text=True)
     options = command(book_report, reads_text=True)
     options.add_argument("--fraction", type=float, default=1.0, help="share of books to sample")
-    options.add_argument("--seed", type=int, default=42)
+    options.add_argument("--seed", type=int, default=42, help="chooses the sample")
     options = command(length_report, reads_text=True)
-    options.add_argument("--min-words", type=int, default=MIN_BOOK_WORDS)
+    options.add_argument("--min-words", type=int, default=MIN_BOOK_WORDS, help="shortest book counted")
     options.add_argument("--max-lines", type=int, help="read only this many lines, for a trial")
     command(prepare_books, reads_text=True)
     command(fit_annotator, "--spelling-words", "--lemma-forms", "--tagged-sentences")
     command(annotate, "--model", reads_text=True)
     options = command(annotate_tokens, "--lines", "--model")
-    options.add_argument("--instalments", type=int, default=16)
+    options.add_argument("--instalments", type=int, default=16, help="parts to cut the work left into")
     options.add_argument("--stop-after", type=int, help="do only this many instalments")
     command(train_sentiment, "--rated-passages")
     command(sentiment, "--weights", reads_text=True)
@@ -151,9 +165,9 @@ def build_parser() -> ArgumentParser:
     command(merge, "--name", reads_text=True)
     options = command(stream, "--source")
     options.add_argument("job", choices=STREAMING_JOBS)
-    options.add_argument("--weights", help="Parquet table of word weights")
+    options.add_argument("--weights", help=OPTION_HELP["--weights"])
     options.add_argument("--interval", help="keep polling this often, such as '5 minutes'")
-    options.add_argument("--max-files-per-batch", type=int)
+    options.add_argument("--max-files-per-batch", type=int, help="cuts a backlog into smaller batches")
     options = command(query, "--data")
     options.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
     options.formatter_class = RawDescriptionHelpFormatter

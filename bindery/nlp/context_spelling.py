@@ -23,7 +23,8 @@ SLIPS_PER_LETTER = 10
 LISTED_WORD_PRIOR = 2
 UNLISTED_PRIOR_PER_LETTER = 0.1
 # A spelling is genuine as far as it outnumbers this many times the slips expected to produce it.
-SLIP_TOLERANCE = 3
+LISTED_SLIP_TOLERANCE = 3
+UNLISTED_SLIP_TOLERANCE = 10
 # An unlisted spelling may come this often by coincidence; beyond that it looks like a name.
 COINCIDENT_SLIPS = 2
 # A word is as open to new neighbours as it has had different ones (Witten and Bell), plus this many.
@@ -98,12 +99,12 @@ def _readings(words: DataFrame) -> DataFrame:
     slips = f"(uses + {LISTED_WORD_PRIOR}) * {SLIP_RATE}D / ({SLIPS_PER_LETTER} * length(word))"
     others = near.join(words, "word").groupBy(F.col("slip").alias("word"))
     others = others.agg(F.expr(f"sort_array(collect_set({reading(slips)})) AS others"))
-    explained = f"{SLIP_TOLERANCE} * aggregate(others.prior, 0D, (a, b) -> a + b) AS explained"
+    expected = "aggregate(others.prior, 0D, (total, prior) -> total + prior) AS expected_slips"
     genuine = f"""if(is_listed,
-        greatest(uses - 1 - explained, 0) + {LISTED_WORD_PRIOR},
-        greatest(uses - {COINCIDENT_SLIPS} - explained - {SLIP_TOLERANCE} * sqrt(explained), 0)
+        greatest(uses - 1 - {LISTED_SLIP_TOLERANCE} * expected_slips, 0) + {LISTED_WORD_PRIOR},
+        greatest(uses - {COINCIDENT_SLIPS} - {UNLISTED_SLIP_TOLERANCE} * expected_slips, 0)
             + pow({UNLISTED_PRIOR_PER_LETTER}, length(word)))"""
-    doubtful = written.join(others.selectExpr("*", explained), "word")
+    doubtful = written.join(others.selectExpr("*", expected), "word")
     return doubtful.selectExpr("word", "is_listed", f"array_append(others, {reading(genuine)}) AS readings")
 
 

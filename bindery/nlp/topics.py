@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from bindery.operators.joins import Lookup
 from bindery.sources.workspace import checkpoint
 
+# A topic starts from about this many books, plus the whole corpus scaled to this part of their size.
+STARTING_BOOKS = 30
+STARTING_BACKGROUND = 0.3
 # Updates of a book's shares per pass. They need no shuffle, and each saves part of a pass.
 SHARE_UPDATES = 10
 # Every term is credited to every topic this much, so that no probability is ever zero.
@@ -43,13 +46,13 @@ def keep_shared_terms(term_counts: DataFrame, min_books: int) -> DataFrame:
 
 
 def fit_topics(term_counts: DataFrame, num_topics: int = 10, passes: int = 6, seed: int = 0) -> TopicModel:
-    """Learn topics from ``book_id, term, occurrences``, starting from a random topic per book."""
+    """Learn topics from ``book_id, term, occurrences``, starting each from a few random books."""
     topics = [f"topic_{number}" for number in range(num_topics)]
     topic_columns = ", ".join(f"{topic} double" for topic in topics)
     credit_terms, share_books = _expectation_steps(topics)
     counts = checkpoint(_by_book(term_counts.select("book_id", "term", "occurrences")))
 
-    model = _TermProbabilities(_random_credits(counts, topics, seed), topics)
+    model = _TermProbabilities(_first_credits(counts, topics, seed), topics)
     for _ in range(passes):
         credits = model.attach(counts).mapInArrow(credit_terms, f"term string, books long, {topic_columns}")
         model = _TermProbabilities(credits, topics)
@@ -63,10 +66,18 @@ def _by_book(rows: DataFrame) -> DataFrame:
     return rows.repartition("book_id").sortWithinPartitions("book_id", "term")
 
 
-def _random_credits(counts: DataFrame, topics: list[str], seed: int) -> DataFrame:
-    """Credit all of each book's occurrences to one topic, drawn by a hash of its id."""
-    drawn = f"pmod(xxhash64({seed}, book_id), {len(topics)})"
-    credits = (f"if({drawn} = {number}, occurrences, 0) AS {topic}" for number, topic in enumerate(topics))
+def _first_credits(counts: DataFrame, topics: list[str], seed: int) -> DataFrame:
+    """Credit each topic with some books drawn by a hash of their ids, and with a little of all others.
+
+    Dealing out all books would make the topics the more alike, and slower to part, the more books
+    there are.
+    """
+    lots = max(counts.select("book_id").distinct().count() // STARTING_BOOKS, len(topics))
+    lot = f"pmod(xxhash64({seed}, book_id), {lots})"
+    credits = (
+        f"occurrences * (int({lot} = {number}) + {STARTING_BACKGROUND / lots}D) AS {topic}"
+        for number, topic in enumerate(topics)
+    )
     return counts.selectExpr("term", "1L AS books", *credits)
 
 

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from bindery.functions.text import plain_words
@@ -16,12 +16,20 @@ LOG2_BUCKETS = 15
 _FREQUENT_ITEMS_ERROR = 3.5
 # Leaving out this share of the sentences moves the median's rank by at most half as much.
 _MAX_CUT_SENTENCES = 0.01
+# The size of the quantile sketch, for a rank error of about 0.1%.
+_QUANTILE_ITEMS = 4_000
+_MERGE_GROUPS = 1_000
 
 
 def _estimate(sketch: Column | str) -> Column:
     return F.zeroifnull(F.hll_sketch_estimate(sketch))
 
 
+def _in_merge_groups(rows: DataFrame) -> GroupedData:
+    """Group rows by the task they are in, folded so that no one task has to merge every task's sketch."""
+    return rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group")
+
+
 def vocabulary_sketches(lines: DataFrame, by: Sequence[str] = ("file_id",)) -> DataFrame:
     """Per group of lines, its exact ``num_words`` and a mergeable ``sketch`` of its distinct words."""
     words = lines.select(*by, F.explode_outer(plain_words("line")).alias("word"))
@@ -43,15 +51,22 @@ def approx_corpus_statistics(texts: DataFrame) -> DataFrame:
 
     The median is a length that occurs, and is off by at most 1% of the sentences.
     """
-    summary = words_and_ends(texts).agg(
+    is_whole = "word IS NULL AND part_no IS NULL AND at IS NOT NULL"
+    groups = _in_merge_groups(words_and_ends(texts)).agg(
         F.expr("count_if(word IS NULL AND is_new_book) AS num_books"),
-        F.expr("count_if(word IS NULL AND part_no IS NULL) AS num_whole"),
+        F.expr(f"count_if({is_whole}) AS num_whole"),
         F.expr("count_if(word IS NULL AND part_no & 1 = 1) AS num_cut"),
-        F.count("word").alias("num_words"),
-        _estimate(F.hll_sketch_agg("word", LOG2_BUCKETS)).alias("num_sketched"),
+        F.expr("count(word) AS num_words"),
+        F.expr("count_if(word = '') AS num_empty"),
+        F.expr(f"hll_sketch_agg(word, {LOG2_BUCKETS}) AS words"),
+        F.expr(f"kll_sketch_agg_bigint(at, {_QUANTILE_ITEMS}) FILTER (WHERE {is_whole}) AS lengths"),
+    )
+    middle = f"kll_sketch_get_quantile_bigint(kll_merge_agg_bigint(lengths, {_QUANTILE_ITEMS}), 0.5D)"
+    summary = groups.agg(
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in groups.columns if name.startswith("num_")),
         # The sketch skips the empty word, which the statistics count.
-        F.expr("least(count_if(word = ''), 1) AS num_skipped"),
-        F.expr("percentile_approx(at, 0.5) FILTER (WHERE word IS NULL AND part_no IS NULL) AS median"),
+        (_estimate(F.hll_union_agg("words")) + F.expr("if(sum(num_empty) > 0, 1, 0)")).alias("num_unique"),
+        F.expr(f"if(sum(num_whole) > 0, {middle}, NULL) AS median"),
     )
     summary = checkpoint(summary)
     whole, cut, median = summary.select("num_whole", "num_cut", "median").first()
@@ -62,7 +77,7 @@ def approx_corpus_statistics(texts: DataFrame) -> DataFrame:
         "num_books",
         "num_whole + num_cut AS num_sentences",
         "num_words",
-        "num_sketched + num_skipped AS num_unique_words",
+        "num_unique AS num_unique_words",
         "try_divide(num_words, num_whole + num_cut) AS mean_words_per_sentence",
     ).withColumn("median_words_per_sentence", F.lit(median).cast("double"))
 
@@ -76,9 +91,14 @@ def approx_frequent_words(lines: DataFrame, min_share: float = 0.001) -> DataFra
     counters = math.ceil(4 * _FREQUENT_ITEMS_ERROR / min_share)
     most_that_can_qualify = math.ceil(2 / min_share)
     words = lines.select(F.explode(plain_words("line")).alias("word"))
-    summary = words.agg(
-        F.expr(f"approx_top_k(word, {most_that_can_qualify}, {counters})").alias("common"),
-        F.count("*").alias("total_words"),
+    groups = _in_merge_groups(words).agg(
+        F.expr(f"approx_top_k_accumulate(word, {counters}) AS sketch"), F.count("*").alias("num_words")
+    )
+    merged = f"approx_top_k_combine(sketch, {counters})"
+    # Spark fails to combine zero sketches. Under a grouping key it is never asked to.
+    summary = groups.groupBy(F.lit("corpus")).agg(
+        F.expr(f"approx_top_k_estimate({merged}, {most_that_can_qualify}) AS common"),
+        F.sum("num_words").alias("total_words"),
     )
     listed = summary.select(F.inline("common").alias("word", "occurrences"), "total_words")
     return listed.where(F.col("occurrences") >= F.col("total_words") * (0.75 * min_share))

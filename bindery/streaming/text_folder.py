@@ -5,7 +5,6 @@ from pyspark.sql.streaming import DataStreamReader
 
 from bindery.operators.books import group_lines_to_books
 from bindery.operators.cleaning import clean_books
-from bindery.operators.joins import broadcast_if_small
 from bindery.operators.lengths import with_word_count
 from bindery.sources.batch_table import BatchTable
 from bindery.sources.text_files import number_file_lines, with_origin
@@ -27,8 +26,7 @@ class FilesToBooks(StreamingJob):
         return with_origin(reader.text(source_dir))
 
     def write_batch(self, name: str, rows: DataFrame) -> None:
-        lines = number_file_lines(rows)
-        paths = broadcast_if_small(lines.where("line_no = 1").select("file_id", "path"))
-        books = group_lines_to_books(lines, break_on_file=True).join(paths, "file_id")
-        books = books.selectExpr("path", "int(book_id) AS book_idx", "text")
+        lines = number_file_lines(rows).selectExpr("path AS file_id", "line_no", "line")
+        books = group_lines_to_books(lines, break_on_file=True)
+        books = books.selectExpr("file_id AS path", "int(book_id) AS book_idx", "text")
         self.table.write(name, with_word_count(clean_books(books)))

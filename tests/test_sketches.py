@@ -6,10 +6,11 @@ from collections import Counter
 import pytest
 
 from bindery import settings
+from bindery.operators import sketches
 from bindery.queries import statistics, vocabulary
 from bindery.queries.inputs import LINE_TABLES
 from tests import brute_force
-from tests.helpers import configured, rows, stored_rows
+from tests.helpers import configured, frame, rows, stored_rows
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir", "empty_dir"])
@@ -58,3 +59,20 @@ def test_estimated_report_keeps_its_bounds(spark, data_dir, lines_per_block):
     assert median in (lengths or [None])
     assert sum(length < median for length in lengths) <= 0.51 * len(lengths)
     assert sum(length > median for length in lengths) <= 0.51 * len(lengths)
+
+
+def test_frequent_words_stand_out_of_a_vocabulary_far_larger_than_the_sketch(spark):
+    word = "CASE WHEN id % 1000 = 0 THEN 'common' WHEN id % 2001 = 0 THEN 'rare' ELSE hex(id) END"
+    lines = spark.range(1_000_000, numPartitions=7).selectExpr(f"{word} AS line")
+    expected = ("common", pytest.approx(1000, abs=250), 1_000_000)
+    assert rows(sketches.approx_frequent_words(lines)) == [expected]
+
+
+def test_sketches_merge_when_most_tasks_have_nothing(spark, strained):
+    line = frame(spark, "line string", [("a b a",)])
+    assert rows(sketches.approx_frequent_words(line)) == [("a", 2, 3), ("b", 1, 3)]
+
+
+def test_a_null_text_is_a_book_without_sentences(spark, strained):
+    books = frame(spark, "text string", [(None,), ("a b .",)])
+    assert rows(sketches.approx_corpus_statistics(books)) == [(2, 2, 4, 3, 2.0, 1.0)]
