@@ -26,6 +26,7 @@ from bindery.operators.blocks import (
     with_block_offsets,
     with_running_count,
 )
+from bindery.operators.ordering import with_totals_before
 
 
 def assign_book_ids(
@@ -138,21 +139,14 @@ def _open_books(lines: DataFrame, is_marker: Column) -> DataFrame:
         F.expr("max(line_no) FILTER (WHERE is_marker)").alias("last_marker"),
         F.collect_list("line_no").alias("line_nos"),
     )
-    blocks = blocks.selectExpr(
-        *key,
-        "markers",
-        "size(line_nos) AS num_lines",
-        "size(filter(line_nos, line_no -> line_no < last_marker)) AS before_last_book",
-    )
-    blocks = with_block_offsets(
-        blocks, {"open_book": F.col("markers"), "lines_before": F.col("num_lines")}
-    )
-    starts = blocks.groupBy(*file, F.expr("open_book + markers").alias("open_book")).agg(
-        F.expr("min(lines_before + before_last_book)").alias("book_start")
-    )
-    return blocks.join(starts, [*file, "open_book"], "left").selectExpr(
-        *key, "open_book", "zeroifnull(lines_before - book_start) AS open_lines"
-    )
+    last_book_lines = "size(filter(line_nos, line_no -> markers = 0 OR line_no >= last_marker)) AS lines"
+    blocks = blocks.selectExpr(*key, "markers", last_book_lines)
+    blocks = with_block_offsets(blocks, {"open_book": F.col("markers")})
+    # A block has a row for its first book and one for its last. Only the last passes lines on.
+    ends = blocks.selectExpr("*", "explode(array_distinct(array(open_book, open_book + markers))) AS book")
+    passed_on = F.expr("if(book = open_book + markers, lines, 0)")
+    ends = with_totals_before(ends, ["block"], {"open_lines": passed_on}, within=[*file, "book"])
+    return ends.where("book = open_book").select(*key, "open_book", "open_lines")
 
 
 def sample_books(
