@@ -1,9 +1,13 @@
-"""Folder listings through Hadoop, so that they work wherever Spark can read and write."""
+"""Folder listings and small files through Hadoop, so that they work wherever Spark can read and write."""
 
 import re
+from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_SMALL_FILE_BYTES = 64 * 2**20
+
 
 def literal_path(path: str) -> str:
     """Escape a path for readers that would otherwise take brackets and stars in it for a glob."""
@@ -12,8 +16,7 @@ def literal_path(path: str) -> str:
 
 def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below ``folder`` that match the glob; none if the folder is missing."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(f"{literal_path(folder)}/{pattern}")
-    file_system = glob.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    file_system, glob = _resolve(spark, f"{literal_path(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or [])
 
 
@@ -22,3 +25,18 @@ def next_run_folder(spark: SparkSession, output_dir: str) -> str:
     found = (re.search(r"/run-(\d+)$", path) for path in find_paths(spark, output_dir, "run-*"))
     latest = max((int(match[1]) for match in found if match), default=0)
     return f"{output_dir}/run-{latest + 1:04d}"
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The text of a UTF-8 file of up to 64 MiB, such as a vocabulary."""
+    file_system, file = _resolve(spark, path)
+    size = file_system.getFileStatus(file).getLen()
+    if size > _SMALL_FILE_BYTES:
+        raise ValueError(f"{path} has {size} bytes, but at most {_SMALL_FILE_BYTES} are read at once")
+    with closing(file_system.open(file)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return resolved.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), resolved
