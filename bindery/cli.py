@@ -1,10 +1,12 @@
 """The command line: one subcommand for each job."""
 
+import inspect
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from bindery.nlp import phrases
 from bindery.nlp.annotation import Annotator
 from bindery.nlp.sentiment import SentimentScorer
 from bindery.nlp.sentiment_training import labelled_passages, learn_polarity_words
@@ -14,6 +16,7 @@ from bindery.plans.deliveries import BookStore, VocabularyStore
 from bindery.plans.resumable_annotation import ResumableAnnotation
 from bindery.queries.catalog import QUERIES
 from bindery.session import session_builder
+from bindery.sources.tables import empty_table
 from bindery.sources.text_files import read_corpus
 from bindery.streaming.line_tables import BookLengths, LineUpsert
 from bindery.streaming.monitors import FragmentSentiment, HourlyVolume, WordFrequencies
@@ -40,6 +43,7 @@ OPTION_HELP = {
     "--name": "the delivery's name; one that has been merged before is skipped",
     "--source": "the folder to watch",
     "--data": "a folder of corpus tables",
+    "--keep-in": "a new folder for the model or tables that the query stores on its way",
 }
 
 
@@ -57,7 +61,7 @@ def book_report(spark: SparkSession, args: Namespace) -> None:
 
 def length_report(spark: SparkSession, args: Namespace) -> None:
     """Write how many long books have each length."""
-    book_reports.run_length_report(spark, args.inputs, args.output, args.min_words, args.max_lines)
+    book_reports.run_length_report(spark, args.inputs, args.output, args.min_words)
 
 
 def prepare_books(spark: SparkSession, args: Namespace) -> None:
@@ -66,14 +70,15 @@ def prepare_books(spark: SparkSession, args: Namespace) -> None:
 
 
 def fit_annotator(spark: SparkSession, args: Namespace) -> None:
-    """Build and save the annotation models from three Parquet tables."""
-    paths = (args.spelling_words, args.lemma_forms, args.tagged_sentences)
-    Annotator.fit(*map(spark.read.parquet, paths)).save(args.output)
+    """Build and save the annotation models from Parquet tables. A layer without its table changes nothing."""
+    paths = {name: getattr(args, name) for name in ("spelling_words", "lemma_forms", "tagged_sentences")}
+    tables = (spark.read.parquet(path) if path else empty_table(spark, name) for name, path in paths.items())
+    Annotator.fit(*tables).save(args.output)
 
 
 def annotate(spark: SparkSession, args: Namespace) -> None:
-    """Write every line fragment with its seven annotation layers."""
-    annotator = Annotator.load(spark, args.model)
+    """Write every line fragment with its seven layers. Without a model, spelling is learned from the text."""
+    annotator = args.model and Annotator.load(spark, args.model)
     fragment_reports.run_annotation_report(spark, args.inputs, args.output, annotator)
 
 
@@ -91,7 +96,7 @@ def train_sentiment(spark: SparkSession, args: Namespace) -> None:
 
 
 def sentiment(spark: SparkSession, args: Namespace) -> None:
-    """Write every line fragment with its word count and sentiment."""
+    """Write every line fragment with its sentiment. Without weights, they are learned from the text."""
     fragment_reports.run_sentiment_report(spark, args.inputs, args.output, args.weights)
 
 
@@ -109,6 +114,13 @@ def evaluate_tagger(spark: SparkSession, args: Namespace) -> None:
     evaluation.evaluate_pos_tagger(sentences, args.output).accuracy.show()
 
 
+def concordance(spark: SparkSession, args: Namespace) -> None:
+    """Write every use of some words, in any listed inflection, with the tokens around it."""
+    forms = spark.read.parquet(args.lemma_forms) if args.lemma_forms else empty_table(spark, "lemma_forms")
+    uses = phrases.concordance(read_corpus(spark, args.inputs), forms, args.words, args.width)
+    uses.write.parquet(args.output)
+
+
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge a named delivery of text into the stored books and vocabulary, once."""
     lines = read_corpus(spark, args.inputs)
@@ -127,7 +139,10 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Write the answer to a ready-made question about a folder of corpus tables."""
-    QUERIES[args.name](spark, args.data).write.parquet(args.output)
+    answer, options = QUERIES[args.name], {"output_dir": args.keep_in} if args.keep_in else {}
+    if not options.keys() <= inspect.signature(answer).parameters.keys():
+        raise SystemExit(f"{args.name} stores nothing, so --keep-in does not apply")
+    answer(spark, args.data, **options).write.parquet(args.output)
 
 
 def build_parser() -> ArgumentParser:
@@ -135,14 +150,16 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="bindery", description="Book-corpus analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(run: Callable, *required: str, reads_text: bool = False) -> ArgumentParser:
+    def command(
+        run: Callable, *required: str, optional: Sequence[str] = (), reads_text: bool = False
+    ) -> ArgumentParser:
         name = run.__name__.replace("_", "-")
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         if reads_text:
             added.add_argument("inputs", nargs="+", help="text files, folders or globs, in order")
-        for option in (*required, "--output"):
-            added.add_argument(option, required=True, help=OPTION_HELP[option])
+        for option in (*required, "--output", *optional):
+            added.add_argument(option, required=option not in optional, help=OPTION_HELP[option])
         return added
 
     command(ingest, reads_text=True)
@@ -151,24 +168,25 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--seed", type=int, default=42, help="chooses the sample")
     options = command(length_report, reads_text=True)
     options.add_argument("--min-words", type=int, default=MIN_BOOK_WORDS, help="shortest book counted")
-    options.add_argument("--max-lines", type=int, help="read only this many lines, for a trial")
     command(prepare_books, reads_text=True)
-    command(fit_annotator, "--spelling-words", "--lemma-forms", "--tagged-sentences")
-    command(annotate, "--model", reads_text=True)
+    command(fit_annotator, optional=["--spelling-words", "--lemma-forms", "--tagged-sentences"])
+    command(annotate, optional=["--model"], reads_text=True)
     options = command(annotate_tokens, "--lines", "--model")
     options.add_argument("--instalments", type=int, default=16, help="parts to cut the work left into")
     options.add_argument("--stop-after", type=int, help="do only this many instalments")
     command(train_sentiment, "--rated-passages")
-    command(sentiment, "--weights", reads_text=True)
+    command(sentiment, optional=["--weights"], reads_text=True)
     command(evaluate_sentiment, "--rated-passages")
     command(evaluate_tagger, "--tagged-sentences")
+    options = command(concordance, optional=["--lemma-forms"], reads_text=True)
+    options.add_argument("--words", nargs="+", required=True, help="the dictionary forms to look for")
+    options.add_argument("--width", type=int, default=5, help="tokens of context on either side")
     command(merge, "--name", reads_text=True)
-    options = command(stream, "--source")
+    options = command(stream, "--source", optional=["--weights"])
     options.add_argument("job", choices=STREAMING_JOBS)
-    options.add_argument("--weights", help=OPTION_HELP["--weights"])
     options.add_argument("--interval", help="keep polling this often, such as '5 minutes'")
     options.add_argument("--max-files-per-batch", type=int, help="cuts a backlog into smaller batches")
-    options = command(query, "--data")
+    options = command(query, "--data", optional=["--keep-in"])
     options.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
     options.formatter_class = RawDescriptionHelpFormatter
     options.epilog = "\n".join(f"{name:30}{run.__doc__.splitlines()[0]}" for name, run in QUERIES.items())

@@ -22,9 +22,10 @@ WHITE_SPACE = "\t\n\x0b\x0c\r "
 TrimMode = Literal["space", "control"]
 _TRIMMED_CHARACTERS = {"space": " ", "control": "".join(map(chr, range(ord(" ") + 1)))}
 
-# Spelled out because the meaning of \b differs between Java versions. A combining accent belongs to
-# the letter or digit before it; Java needs a limit on how many of them a look-behind may pass.
-_NOT_AFTER_WORD = r"(?<!_)(?<![\p{L}\p{Nd}]\p{Mn}{0,64})"
+# Spelled out because the meaning of \b differs between Java versions. Java looks behind by UTF-16 units,
+# of which a letter may have two. A combining accent belongs to the letter or digit before it.
+_ACCENTS_OF_WORD = r"(?=\p{Mn})(?<=[\p{L}\p{Nd}]{1,2})\p{Mn}++"
+_NOT_AFTER_WORD = r"(?<![_\p{L}\p{Nd}]{1,2})"
 _NOT_BEFORE_WORD = r"(?![_\p{L}\p{Nd}\p{Mn}])"
 
 
@@ -62,18 +63,23 @@ def normalize_whitespace(text: Column | str) -> Column:
 
 
 def phrase_pattern(phrases: Sequence[str]) -> str:
-    """A Java regex for any of the phrases, where it is not part of a longer word."""
+    """A Java regex for any of the phrases, where it is not part of a longer word.
+
+    No look-behind can pass any number of accents. So the pattern also consumes a word's accents together
+    with what could start a phrase after them. That is group 1, and is never a phrase.
+    """
     if not phrases or not all(phrases):
         raise ValueError("phrases must be one or more non-empty strings")
     any_phrase = "|".join(re.escape(phrase) for phrase in phrases)
     initials = re.escape("".join(sorted({phrase[0] for phrase in phrases})))
-    # The two look-aheads reject almost every position before the costly look-behind is tried.
-    return f"(?=[{initials}])(?={any_phrase}){_NOT_AFTER_WORD}(?:{any_phrase}){_NOT_BEFORE_WORD}"
+    free_standing = f"(?={any_phrase}){_NOT_AFTER_WORD}(?:{any_phrase}){_NOT_BEFORE_WORD}"
+    # The look-aheads reject almost every position before a costly look-behind is tried.
+    return rf"(?=[{initials}\x{{300}}-\x{{10FFFF}}])(?:({_ACCENTS_OF_WORD}[{initials}])|{free_standing})"
 
 
 def strip_metadata(text: Column | str, phrases: Sequence[str] = BOILERPLATE) -> Column:
     """Delete the free-standing phrases in one pass, leaving the spaces around them."""
-    return F.regexp_replace(text, phrase_pattern(phrases), "")
+    return F.regexp_replace(text, phrase_pattern(phrases), "$1")
 
 
 def normalize_text(text: Column | str, trim: TrimMode = "space", lowercase: bool = False) -> Column:

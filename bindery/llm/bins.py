@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 Bin = list[int]
+Parcel = tuple[int, ...]
 
 
 class _SizeIndex:
@@ -36,11 +37,47 @@ class _SizeIndex:
         return limit + (above & -above).bit_length() - 1 if above else None
 
 
+class _Market:
+    """What some bins can give in a trade: any one or two of their items."""
+
+    def __init__(self, bins: list[Bin]):
+        self.bins = bins
+        self.offers = _SizeIndex()
+        self.parcels: dict[int, dict[int, Parcel]] = {}
+        for number in range(len(bins)):
+            self._enter(number)
+
+    def leave(self, number: int) -> None:
+        for size in self.parcels.pop(number):
+            self.offers.remove(size, number)
+
+    def trade(self, items: Bin, given: Parcel, number: int, taken: Parcel) -> None:
+        """Exchange a parcel of a bin outside the market for one of the numbered bin."""
+        self.leave(number)
+        for parcel, source, target in ((taken, self.bins[number], items), (given, items, self.bins[number])):
+            for size in parcel:
+                source.remove(size)
+                target.append(size)
+        self._enter(number)
+
+    def _enter(self, number: int) -> None:
+        self.parcels[number] = dict(_parcels(self.bins[number]))
+        for size in self.parcels[number]:
+            self.offers.add(size, number)
+
+
 def pack_sizes(sizes: Sequence[int], capacity: int) -> list[Bin]:
     """Put positive sizes into few bins. The search ends when no exchange helps, or no fewer bins can do."""
     bins = best_fit_decreasing(sizes, capacity)
     fewest = max(-(-sum(sizes) // capacity), sum(2 * size > capacity for size in sizes))
-    while len(bins) > fewest and _exchange([items for items in bins if sum(items) < capacity], capacity):
+    stuck_at = None
+    while len(bins) > fewest:
+        underfull = [items for items in bins if sum(items) < capacity]
+        if not _exchange(underfull, capacity):
+            if len(bins) == stuck_at:
+                break
+            stuck_at = len(bins)
+            _release_small_items([items for items in bins if sum(items) == capacity], _Market(underfull))
         bins = [items for items in bins if items]
     return bins
 
@@ -69,36 +106,34 @@ def _exchange(bins: list[Bin], capacity: int) -> bool:
     squared fills rises, and the emptiest bins drain. Returns whether there was any.
     """
     bins.sort(key=sum, reverse=True)
-    parcels = [dict(_parcels(items)) for items in bins]
-    offers = _SizeIndex()
-    for number, offered in enumerate(parcels):
-        for size in offered:
-            offers.add(size, number)
-
-    has_traded = False
+    market, has_traded = _Market(bins), False
     for number, items in enumerate(bins):
-        for size in parcels[number]:
-            offers.remove(size, number)
+        market.leave(number)
         while items and (gap := capacity - sum(items)):
             own = {0: (), **dict(_parcels(items))}
-            gain, given = max((offers.largest_up_to(size + gap) - size, size) for size in own)
+            gain, given = max((market.offers.largest_up_to(size + gap) - size, size) for size in own)
             if gain <= 0:
                 break
-            other = offers.newest_bin(given + gain)
+            other = market.offers.newest_bin(given + gain)
             if sum(items) + gain <= sum(bins[other]):
                 break
-            _move(parcels[other][given + gain], bins[other], items)
-            _move(own[given], items, bins[other])
-            for size in parcels[other]:
-                offers.remove(size, other)
-            parcels[other] = dict(_parcels(bins[other]))
-            for size in parcels[other]:
-                offers.add(size, other)
+            market.trade(items, own[given], other, market.parcels[other][given + gain])
             has_traded = True
     return has_traded
 
 
-def _parcels(items: Bin) -> Iterator[tuple[int, tuple[int, ...]]]:
+def _release_small_items(full_bins: list[Bin], market: _Market) -> None:
+    """Have full bins trade small items for larger ones of the same total, which opens up new exchanges."""
+    for items in full_bins:
+        for size, given in list(_parcels(items)):
+            if market.offers.largest_up_to(size) == size:
+                other = market.offers.newest_bin(size)
+                if min(taken := market.parcels[other][size]) > min(given):
+                    market.trade(items, given, other, taken)
+                    break
+
+
+def _parcels(items: Bin) -> Iterator[tuple[int, Parcel]]:
     """Every choice of two items or one, with its total."""
     sizes = sorted(set(items))
     for first, second in itertools.combinations_with_replacement(sizes, 2):
@@ -106,9 +141,3 @@ def _parcels(items: Bin) -> Iterator[tuple[int, tuple[int, ...]]]:
             yield first + second, (first, second)
     for size in sizes:
         yield size, (size,)
-
-
-def _move(parcel: Sequence[int], source: Bin, target: Bin) -> None:
-    for size in parcel:
-        source.remove(size)
-        target.append(size)

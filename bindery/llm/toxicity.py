@@ -40,9 +40,9 @@ LEXICON["\n"] = (Kind.LINE_END, 1.0)
 _TOKEN = re.compile(r"""\w+(?:'\w+)*|[.!?;"“”«»\n]""")
 _PLAIN = (Kind.OTHER, 1.0)
 # What is assumed of insults before any label is read: how many a corpus has, and how often they mean harm.
-_EXPECTED_INSULTS = 200
+_EXPECTED_INSULTS = 50
 _TOXIC_SHARE_OF_INSULTS = 0.95
-_LEAST_STRENGTH = 0.5
+_LEAST_STRENGTH = 0.25
 _COPY_SHINGLE_WORDS = 5
 _COPY_MIN_HASHES = 4
 
@@ -80,7 +80,10 @@ def fit_toxicity_model(
     if weights.select("toxic").distinct().count() < 2:
         return ToxicityModel()
     examples = texts.join(F.broadcast(weights), "doc_id")
-    return _calibrate(ToxicityModel(_learn_insults(examples) | LEXICON), examples)
+    # Words look better on the documents they were learned from, so the curve is fitted on others.
+    is_aside = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
+    trial = ToxicityModel(_learn_insults(examples.where(~is_aside)) | LEXICON)
+    return _calibrate(trial, examples.where(is_aside))._replace(lexicon=_learn_insults(examples) | LEXICON)
 
 
 def _tokens(text: str | None) -> list[str]:
@@ -121,7 +124,7 @@ def _min_hashes(batch: pa.RecordBatch) -> Columns:
 
 
 def _learn_insults(examples: DataFrame) -> dict[str, tuple[Kind, float]]:
-    """The words that are more likely insults than not, with that probability as their strength.
+    """The words that may well be insults, with the probability of that as their strength.
 
     An insult's documents are nearly all toxic. Those of any other word are as toxic as the average.
     """
@@ -154,7 +157,7 @@ def _calibrate(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     """Logistic regression on a histogram of the evidence, drawn towards the model's present curve."""
     level = F.round(F.log1p("evidence"), 2)
     histogram = score_toxicity(examples, model).groupBy(level, "toxic").agg(F.sum("weight")).collect()
-    levels, is_toxic, weights = np.array(sorted(histogram), float).T
+    levels, is_toxic, weights = np.array(sorted(histogram), float).reshape(-1, 3).T
     inputs = np.column_stack([np.ones_like(levels), levels])
     curve = prior = np.array([model.intercept, model.slope])
     step = np.inf

@@ -40,35 +40,43 @@ def context_spell_correct(
     """Tokenize the sentences and add ``corrected``, ``error_kind`` and ``confidence`` to each token.
 
     ``error_kind`` is ``non_word`` or ``real_word``. It and ``confidence`` are null where the token
-    stands. A token capitalised in mid-sentence is taken for a name, and so is an unlisted word that
-    is too common to be a slip. Corrections keep the token's capitals.
+    stands. Names are left alone: a token in capitals, one capitalised in mid-sentence, and a capitalised
+    or unlisted one whose word is capitalised in mid-sentence elsewhere. So is an unlisted word that is too
+    common to be a slip. A correction keeps the token's initial capital.
     """
     tokens = tokenize_in_context(sentences).where("token_idx IS NOT NULL")
     shown = tokens.drop(*_SIDES).columns
     # The empty word stands for the edge of a sentence.
     lowered = {side: F.expr(f"lower(nvl({side}, ''))") for side in _SIDES}
     tokens = tokens.withColumns({"word": F.lower("token"), **lowered})
-    pairs = Lookup(_pair_counts(tokens), "pair")
+    # Everything is learned from these counts, so the text is tokenized only once more, to be corrected.
+    is_capitalised, is_later = F.col("token").rlike(r"\A\p{Lu}"), F.col("token_idx") > 0
+    tallies = F.count("*").alias("count"), F.count_if(is_capitalised & is_later).alias("as_name")
+    contexts = checkpoint(tokens.groupBy(*_CONTEXT).agg(*tallies))
+    pairs = Lookup(_pair_counts(contexts), "pair")
     words = checkpoint(_word_counts(pairs.table, spelling_words))
 
-    verdicts = _verdicts(_score_readings(tokens, words, pairs))
-    verdicts = verdicts.where(F.col("confidence") >= min_confidence)
-    is_name = (F.col("token_idx") > 0) & F.col("token").rlike(r"\A\p{Lu}\p{Ll}")
-    judged = Lookup(verdicts, "context").attach(tokens, F.when(~is_name, F.concat_ws(" ", *_CONTEXT)))
-    corrected = """CASE WHEN reading IS NULL THEN token WHEN token = upper(token) THEN upper(reading)
-        WHEN token = initcap(token) THEN initcap(reading) ELSE reading END"""
-    return judged.select(*shown, F.expr(corrected).alias("corrected"), "error_kind", "confidence")
+    context = F.concat_ws(" ", *_CONTEXT)
+    verdicts = _verdicts(_score_readings(contexts, words, pairs)).where(F.col("confidence") >= min_confidence)
+    verdicts = Lookup(verdicts, "context", key_counts=contexts.select(context, "count"))
+    is_name = is_capitalised & (is_later | F.expr("token = upper(token) OR is_ever_name"))
+    judged = verdicts.attach(tokens, context)
+    judged = judged.withColumns({name: F.when(~is_name, F.col(name)) for name in verdicts.values})
+    corrected = F.coalesce(F.when(is_capitalised, F.initcap("reading")), "reading", "token")
+    return judged.select(*shown, corrected.alias("corrected"), "error_kind", "confidence")
 
 
-def _pair_counts(tokens: DataFrame) -> DataFrame:
-    """How often each ``pair`` of adjacent words occurs, written with a space between them."""
-    pairs = "stack(2, previous || ' ' || word, if(following = '', word || ' ', NULL)) AS pair"
-    return tokens.selectExpr(pairs).where("pair IS NOT NULL").groupBy("pair").count()
+def _pair_counts(contexts: DataFrame) -> DataFrame:
+    """How often each ``pair`` of adjacent words occurs, and its second word ``as_name``."""
+    ending = "if(following = '', word || ' ', NULL)"
+    pairs = contexts.selectExpr(f"stack(2, previous || ' ' || word, as_name, {ending}, 0L)", "count")
+    pairs = pairs.toDF("pair", "as_name", "count").where("pair IS NOT NULL")
+    return pairs.groupBy("pair").agg(F.sum("count").alias("count"), F.sum("as_name").alias("as_name"))
 
 
 def _word_counts(pair_counts: DataFrame, spelling_words: DataFrame) -> DataFrame:
     """Each word of the corpus or the dictionary: its ``uses``, and its variety on either side."""
-    halves = pair_counts.selectExpr("count", "posexplode(split(pair, ' ')) AS (place, word)")
+    halves = pair_counts.selectExpr("count", "as_name", "posexplode(split(pair, ' ')) AS (place, word)")
     listed = spelling_dictionary(spelling_words).select("word")
     return (
         halves.unionByName(listed, allowMissingColumns=True)
@@ -78,6 +86,7 @@ def _word_counts(pair_counts: DataFrame, spelling_words: DataFrame) -> DataFrame
             F.expr("count_if(place = 1) AS previous_variety"),
             F.expr("count_if(place = 0) AS following_variety"),
             F.expr("bool_or(place IS NULL) AS is_listed"),
+            F.expr("count_if(place = 1 AND as_name > 0) > 0 AS is_ever_name"),
         )
     )
 
@@ -88,7 +97,7 @@ def _readings(words: DataFrame) -> DataFrame:
     A reading's ``prior`` is how often it would be written this way. A listed word can only be a slip
     for a more common one.
     """
-    written = words.where(is_correctable("word") & (F.col("uses") > 0))
+    written = words.where(is_correctable("word") & F.expr("uses > 0 AND (is_listed OR NOT is_ever_name)"))
     filed = broadcast_if_small(filed_keys(words.where("is_listed").selectExpr("word", "uses AS freq")))
     near = sought_keys(written.select("word", "uses", "is_listed")).join(filed, "key")
     near = near.where("freq > uses OR NOT is_listed").selectExpr("word AS slip", "neighbour AS word")
@@ -105,13 +114,14 @@ def _readings(words: DataFrame) -> DataFrame:
         greatest(uses - {COINCIDENT_SLIPS} - {UNLISTED_SLIP_TOLERANCE} * expected_slips, 0)
             + pow({UNLISTED_PRIOR_PER_LETTER}, length(word)))"""
     doubtful = written.join(others.selectExpr("*", expected), "word")
-    return doubtful.selectExpr("word", "is_listed", f"array_append(others, {reading(genuine)}) AS readings")
+    readings = f"array_append(others, {reading(genuine)}) AS readings"
+    return doubtful.selectExpr("word", "is_listed", "is_ever_name", readings)
 
 
-def _score_readings(tokens: DataFrame, words: DataFrame, pairs: Lookup) -> DataFrame:
+def _score_readings(contexts: DataFrame, words: DataFrame, pairs: Lookup) -> DataFrame:
     """One row per distinct doubtful context and reading, with an unnormalised ``likelihood``."""
-    readings = Lookup(_readings(words), "word")
-    contexts = readings.attach(tokens).where("readings IS NOT NULL").select(*_CONTEXT).distinct()
+    readings = Lookup(_readings(words), "word", key_counts=words.select("word", "uses"))
+    contexts = readings.attach(contexts).where("readings IS NOT NULL").select(*_CONTEXT)
     total = words.agg(F.sum("uses")).first()[0] or 1
     shares = Lookup(words.select("word", (F.col("uses") / total).alias("share"), "uses"), "word", "uses")
     contexts = shares.attach_each(checkpoint(contexts), {f"{side}_": F.col(side) for side in _SIDES})
@@ -132,7 +142,7 @@ def _score_readings(tokens: DataFrame, words: DataFrame, pairs: Lookup) -> DataF
 
 def _verdicts(scored: DataFrame) -> DataFrame:
     """Each ``context`` whose likeliest ``reading`` is another word, with that reading's share."""
-    best = scored.groupBy(*_CONTEXT, "is_listed").agg(
+    best = scored.groupBy(*_CONTEXT, "is_listed", "is_ever_name").agg(
         F.expr("max(struct(likelihood, reading)).reading AS reading"),
         F.expr("round(max(likelihood) / sum(likelihood), 6) AS confidence"),
     )

@@ -5,8 +5,9 @@ negator. A score of 0 or more is ``positive`` and a lower one ``negative``.
 """
 
 from collections.abc import Sequence
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bindery.functions.text import trim_text
@@ -16,6 +17,7 @@ from bindery.operators.blocks import line_key
 from bindery.operators.books import assign_book_ids
 from bindery.operators.joins import Lookup
 from bindery.operators.lines import split_on_delimiter
+from bindery.sources.workspace import with_row_key
 
 POSITIVE, NEGATIVE, NEUTRAL = "positive", "negative", "neutral"
 NEGATORS = ("not", "no", "never")
@@ -42,16 +44,19 @@ class SentimentScorer:
         weights = complete.groupBy(F.lower("word").alias("word")).agg(F.max("weight").alias("weight"))
         self._weights = Lookup(weights, "word")
 
+    def save(self, path: str) -> None:
+        """Write the weights as a new Parquet table."""
+        self._weights.table.write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a Parquet table of ``word, weight``."""
+        return cls(spark.read.parquet(path))
+
     def score(self, sentences: DataFrame, by: Sequence[str]) -> DataFrame:
         """The total ``score`` of each group's sentences, or null if they have no token."""
-        tokens = tokenize_in_context(sentences.select(*by, "sentence"))
-        tokens = self._weights.attach(tokens, on=F.lower("token"), prefix="_")
-        weight = (
-            F.when(F.col("_weight").isNull(), F.expr("if(token_idx IS NULL, NULL, 0)"))
-            .when(follows_negator(), -F.col("_weight"))
-            .otherwise(F.col("_weight"))
-        )
-        return tokens.groupBy(*by).agg(F.sum(weight).alias("score"))
+        tokens = self._weigh(tokenize_in_context(sentences.select(*by, "sentence")))
+        return tokens.groupBy(*by).agg(F.sum("_weight").alias("score"))
 
     def analyze(self, texts: DataFrame, key: Sequence[str]) -> DataFrame:
         """One row per sentence: the key, ``sent_idx``, ``score`` and ``sentiment``."""
@@ -60,14 +65,33 @@ class SentimentScorer:
 
     def first_labels(self, texts: DataFrame, key: Sequence[str]) -> DataFrame:
         """The key, and the ``sentiment`` of the text's first sentence: ``neutral`` if it has none."""
-        first = trim_text(first_raw_sentence("text"), "control").alias("sentence")
-        scores = self.score(texts.select(*key, first), key)
+        scores = self.score(texts.select(*key, _first_sentence()), key)
         return scores.select(*key, polarity_label(F.col("score")).alias("sentiment"))
 
-    def first_sentiment(self, texts: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add the label from ``first_labels`` to every row."""
-        labelled = texts.drop("sentiment").join(self.first_labels(texts, key), list(key))
-        return labelled.select(*texts.drop("sentiment").columns, "sentiment")
+    def first_sentiment(self, texts: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        """Add the label from ``first_labels`` to every row. Without a ``key`` that costs a checkpoint."""
+        if not key:
+            return self.first_sentiment(with_row_key(texts, "_row"), ["_row"]).drop("_row")
+        rows = texts.drop("sentiment").select(*key, F.struct("*").alias("_whole"), _first_sentence())
+        # The first token carries the whole row through the one aggregation.
+        tokens = tokenize_in_context(rows).withColumn("_whole", F.expr("if(token_idx > 0, NULL, _whole)"))
+        whole = F.first("_whole", ignorenulls=True).alias("_whole")
+        label = polarity_label(F.sum("_weight")).alias("sentiment")
+        return self._weigh(tokens).groupBy(*key).agg(whole, label).select("_whole.*", "sentiment")
+
+    def _weigh(self, tokens: DataFrame) -> DataFrame:
+        """Add the signed ``_weight``, and keep only each sentence's first row and those that have one."""
+        weight = (
+            F.when(F.col("_weight").isNull(), F.expr("if(token_idx IS NULL, NULL, 0)"))
+            .when(follows_negator(), -F.col("_weight"))
+            .otherwise(F.col("_weight"))
+        )
+        tokens = self._weights.attach(tokens, on=F.lower("token"), prefix="_")
+        return tokens.where("zeroifnull(token_idx) = 0 OR _weight != 0").withColumn("_weight", weight)
+
+
+def _first_sentence() -> Column:
+    return trim_text(first_raw_sentence("text"), "control").alias("sentence")
 
 
 def book_sentiment(lines: DataFrame, scorer: SentimentScorer) -> DataFrame:

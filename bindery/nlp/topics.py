@@ -5,6 +5,7 @@ it to the books' term counts, lets every task settle the topic shares of its own
 and sums what each topic was credited with into the next model.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -19,6 +20,8 @@ from bindery.sources.workspace import checkpoint
 # A topic starts from about this many books, plus the whole corpus scaled to this part of their size.
 STARTING_BOOKS = 30
 STARTING_BACKGROUND = 0.3
+# Each topic also starts with up to this much more or less of each term, so that no two are alike.
+STARTING_NOISE = 0.5
 # Updates of a book's shares per pass. They need no shuffle, and each saves part of a pass.
 SHARE_UPDATES = 10
 # Every term is credited to every topic this much, so that no probability is ever zero.
@@ -45,17 +48,26 @@ def keep_shared_terms(term_counts: DataFrame, min_books: int) -> DataFrame:
     return Lookup(terms, "term", frequency="books").attach(term_counts).where("is_shared").drop("is_shared")
 
 
-def fit_topics(term_counts: DataFrame, num_topics: int = 10, passes: int = 6, seed: int = 0) -> TopicModel:
-    """Learn topics from ``book_id, term, occurrences``, starting each from a few random books."""
+def fit_topics(
+    term_counts: DataFrame, num_topics: int = 10, tolerance: float = 0.005, seed: int = 0
+) -> TopicModel:
+    """Learn topics from ``book_id, term, occurrences``, starting each from a few random books.
+
+    Passes go on until one raises the mean log-likelihood of an occurrence by less than ``tolerance``.
+    """
+    if tolerance <= 0:
+        raise ValueError(f"tolerance must be positive, not {tolerance}")
     topics = [f"topic_{number}" for number in range(num_topics)]
     topic_columns = ", ".join(f"{topic} double" for topic in topics)
     credit_terms, share_books = _expectation_steps(topics)
     counts = checkpoint(_by_book(term_counts.select("book_id", "term", "occurrences")))
 
     model = _TermProbabilities(_first_credits(counts, topics, seed), topics)
-    for _ in range(passes):
-        credits = model.attach(counts).mapInArrow(credit_terms, f"term string, books long, {topic_columns}")
-        model = _TermProbabilities(credits, topics)
+    credit_columns = f"term string, books long, uses double, fit double, {topic_columns}"
+    fit, gain = -math.inf, math.inf
+    while gain >= tolerance:
+        model = _TermProbabilities(model.attach(counts).mapInArrow(credit_terms, credit_columns), topics)
+        fit, gain = model.earlier_fit, model.earlier_fit - fit
     shares = model.attach(counts).mapInArrow(share_books, f"book_id long, {topic_columns}")
 
     weights = F.posexplode(F.array(*topics)).alias("topic", "weight")
@@ -75,20 +87,25 @@ def _first_credits(counts: DataFrame, topics: list[str], seed: int) -> DataFrame
     lots = max(counts.select("book_id").distinct().count() // STARTING_BOOKS, len(topics))
     lot = f"pmod(xxhash64({seed}, book_id), {lots})"
     credits = (
-        f"occurrences * (int({lot} = {number}) + {STARTING_BACKGROUND / lots}D) AS {topic}"
+        f"""occurrences * (int({lot} = {number}) + {STARTING_BACKGROUND / lots}D)
+            * (1 + {STARTING_NOISE}D * xxhash64({seed}, {number}, term) / {2**63}D) AS {topic}"""
         for number, topic in enumerate(topics)
     )
-    return counts.selectExpr("term", "1L AS books", *credits)
+    return counts.selectExpr("term", "1L AS books", "occurrences AS uses", "0D AS fit", *credits)
 
 
 class _TermProbabilities:
-    """The maximisation step: each term's share of all that a topic was credited with."""
+    """The maximisation step: each term's share of all that a topic was credited with.
+
+    ``earlier_fit`` is the mean log-likelihood under the model that gave the credits.
+    """
 
     def __init__(self, credits: DataFrame, topics: list[str]):
+        tallies = (F.sum(name).alias(name) for name in ("books", "uses", "fit"))
         sums = (F.expr(f"sum({topic}) + {TERM_SMOOTHING}D AS {topic}") for topic in topics)
-        by_term = credits.groupBy("term").agg(F.sum("books").alias("books"), *sums)
-        self._credits = Lookup(by_term, "term", frequency="books")
-        totals = self._credits.table.groupBy().sum(*topics).first()
+        self._credits = Lookup(credits.groupBy("term").agg(*tallies, *sums), "term", frequency="books")
+        uses, fit, *totals = self._credits.table.groupBy().sum("uses", "fit", *topics).first()
+        self.earlier_fit = fit / uses if uses else 0.0
         self._shares = [f"{topic} / {total or 1}D AS {topic}" for topic, total in zip(topics, totals)]
 
     def table(self) -> DataFrame:
@@ -118,8 +135,8 @@ def _expectation_steps(topics: list[str]) -> tuple[Callable[[Batches], Batches],
         if pending:
             yield pa.Table.from_batches(pending)
 
-    def settle(entries: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The books' ids and topic shares, and each topic's part of each entry's occurrences."""
+    def settle(entries: pa.Table) -> tuple[np.ndarray, ...]:
+        """The books' ids and topic shares, each topic's part of each entry, and its log-likelihood."""
         ids, occurrences = entries["book_id"].to_numpy(), entries["occurrences"].to_numpy()
         starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
         sizes = np.diff(np.r_[starts, len(ids)])
@@ -128,21 +145,24 @@ def _expectation_steps(topics: list[str]) -> tuple[Callable[[Batches], Batches],
         for _ in range(SHARE_UPDATES):
             credit = np.repeat(shares, sizes, axis=1)
             credit *= probabilities
-            credit *= occurrences / credit.sum(axis=0)
+            likelihood = credit.sum(axis=0)
+            credit *= occurrences / likelihood
             shares = np.add.reduceat(credit, starts, axis=1)
             shares /= shares.sum(axis=0)
-        return ids[starts], shares, credit
+        return ids[starts], shares, credit, occurrences * np.log(likelihood)
 
     def credit_terms(batches: Batches) -> Batches:
         for entries in whole_books(batches):
             terms = entries["term"].combine_chunks().dictionary_encode()
             index = terms.indices.to_numpy()
-            sums = (np.bincount(index, weights=row) for row in settle(entries)[2])
-            yield pa.record_batch([terms.dictionary, np.bincount(index), *sums], ["term", "books", *topics])
+            _, _, credit, fit = settle(entries)
+            sums = (np.bincount(index, weights=row) for row in (entries["occurrences"], fit, *credit))
+            names = ["term", "books", "uses", "fit", *topics]
+            yield pa.record_batch([terms.dictionary, np.bincount(index), *sums], names)
 
     def share_books(batches: Batches) -> Batches:
         for entries in whole_books(batches):
-            ids, shares, _ = settle(entries)
+            ids, shares, _, _ = settle(entries)
             yield pa.record_batch([ids, *shares], ["book_id", *topics])
 
     return credit_terms, share_books

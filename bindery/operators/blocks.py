@@ -3,7 +3,8 @@
 A table of lines has ``file_id``, ``line_no`` and ``line``, and ``src`` if it unites several inputs.
 These columns give the reading order; they may have gaps, but no place may come twice. A block is
 a fixed range of line numbers in one file. Order within a block is one task's business, and order
-between blocks is settled on one summary row per block, so no file or book is too large.
+between blocks is settled on one summary row per block, so no file or book is too large. Wide gaps
+make for more and smaller blocks, so no table of blocks is ever held in memory.
 """
 
 from collections.abc import Mapping
@@ -16,6 +17,8 @@ from bindery.functions.aggregates import collect_in_order
 from bindery.functions.text import is_book_start
 from bindery.operators.ordering import with_totals_before
 
+_FILTER_WORDS = 2**20
+
 
 def file_key(lines: DataFrame) -> list[str]:
     """The columns that identify a line's file, in reading order."""
@@ -56,7 +59,19 @@ def with_block_offsets(
 def join_block_table(rows: DataFrame, block_table: DataFrame) -> DataFrame:
     """Join a table of one row per block to rows that have been shuffled by block, without moving them."""
     # Left to itself, Spark may take well-compressed text for the smaller side and broadcast that.
-    return rows.join(block_table.hint("shuffle_hash"), block_key(rows))
+    return rows.join(block_table.hint("merge"), block_key(rows))
+
+
+def skip_other_blocks(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop, without a shuffle, nearly all lines whose block is not in the table of ``wanted`` blocks.
+
+    What is broadcast is a hashed bitmap of at most 2**26 bits, however many blocks there are.
+    """
+    code = f"xxhash64({', '.join(block_key(lines))})"
+    word, bit = F.expr(f"pmod({code} >> 6, {_FILTER_WORDS})"), F.expr(f"shiftleft(1L, int({code} & 63))")
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return with_block(lines).join(F.broadcast(bitmap), is_set, "left_semi")
 
 
 def count_before_blocks(lines: DataFrame, condition: Column, per_file: bool = False) -> DataFrame:

@@ -149,14 +149,19 @@ def _open_books(lines: DataFrame, is_marker: Column) -> DataFrame:
     return ends.where("book = open_book").select(*key, "open_book", "open_lines")
 
 
+def is_drawn(key: Column, fraction: float, seed: int) -> Column:
+    """Whether a sample takes this key: true with probability ``fraction``, by a hash of it and the seed."""
+    if not 0 <= fraction <= 1:
+        raise ValueError(f"fraction must lie between 0 and 1, not {fraction}")
+    digest = F.md5(F.concat_ws(":", F.lit(seed), key))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") < fraction * 2**32
+
+
 def sample_books(
     books: DataFrame, fraction: float = 0.01, seed: int = 42, key: str = "book_id"
 ) -> DataFrame:
-    """Keep each book with probability ``fraction``, decided by a hash of the seed and its key.
+    """Keep each book with probability ``fraction``.
 
     The draw does not depend on how rows are stored, and rows that share a key stay together.
     """
-    if not 0 <= fraction <= 1:
-        raise ValueError(f"fraction must lie between 0 and 1, not {fraction}")
-    digest = F.md5(F.concat_ws(":", F.lit(seed), F.col(key)))
-    return books.where(F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") < fraction * 2**32)
+    return books.where(is_drawn(F.col(key), fraction, seed))

@@ -1,11 +1,15 @@
-"""Two graph algorithms for linking words. Both need a logarithmic number of passes."""
+"""Two graph algorithms for linking words. Both need a logarithmic number of passes.
+
+Each pass ends in a Parquet copy and not in a checkpoint. A checkpoint would inherit Spark's size estimate,
+which multiplies at every join and after a dozen passes has millions of digits.
+"""
 
 import itertools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bindery.sources.workspace import checkpoint
+from bindery.sources.workspace import checkpoint, working_copy
 
 
 def follow_parents(links: DataFrame) -> DataFrame:
@@ -25,7 +29,7 @@ def follow_parents(links: DataFrame) -> DataFrame:
             "depth + zeroifnull(next_depth) AS depth",
             "coalesce(next_moved, false) AS moved",
         )
-        reached = checkpoint(reached.where("NOT moved").union(advanced).hint("rebalance"))
+        reached = working_copy(reached.where("NOT moved").union(advanced).hint("rebalance"), "roots")
     return reached.drop("moved")
 
 
@@ -36,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     which shrinks the graph by a constant factor (Bögeholz, Brand and Todor, "In-database connected
     component analysis", 2020).
     """
-    edges = checkpoint(_simple(edges))
+    edges = working_copy(_simple(edges), "edges")
     merges = []
     for seed in itertools.count():
         if merges and edges.isEmpty():
@@ -48,7 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for end in ("a", "b"):
             edges = edges.join(merge.toDF(end, "merged"), end).drop(end)
             edges = edges.withColumnRenamed("merged", end)
-        edges = checkpoint(_simple(edges))
+        edges = working_copy(_simple(edges), "edges")
 
     # Going backwards, the joins start on the smallest tables.
     components = merges.pop()

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, NumericType, StringType
+from pyspark.sql.types import ArrayType, MapType, NumericType, StringType
 
 from bindery import settings
 from bindery.operators.ordering import with_totals_before
@@ -12,11 +12,12 @@ from bindery.sources.workspace import checkpoint
 
 _BYTES_PER_ROW = 32
 _BYTES_PER_VALUE = 8
+_BYTES_PER_MAP_ENTRY = 24
 _BYTES_PER_NESTED_VALUE = 96
 
 
 def _row_bytes(table: DataFrame) -> Column:
-    """About how much memory a row takes in a hash table, if its arrays hold short items."""
+    """About how much memory a row takes in a hash table, if its arrays and maps hold short items."""
     sizes = [f"{_BYTES_PER_ROW + _BYTES_PER_VALUE * len(table.columns)}L"]
     for field in table.schema:
         if isinstance(field.dataType, StringType):
@@ -25,6 +26,8 @@ def _row_bytes(table: DataFrame) -> Column:
             is_numeric = isinstance(field.dataType.elementType, NumericType)
             element_bytes = _BYTES_PER_VALUE if is_numeric else _BYTES_PER_NESTED_VALUE
             sizes.append(f"{element_bytes}L * zeroifnull(array_size(`{field.name}`))")
+        elif isinstance(field.dataType, MapType):
+            sizes.append(f"{_BYTES_PER_MAP_ENTRY}L * greatest(size(`{field.name}`), 0)")
     return F.expr(" + ".join(sizes))
 
 
@@ -49,13 +52,17 @@ class Lookup:
     which costs far less than shuffling them all.
 
     ``frequency`` names a column that says how many rows have each key. It saves counting them, and
-    is not attached.
+    is not attached. For a table that lacks many of the rows' keys, ``key_counts`` does the same: it has
+    each key of the rows, and then its count.
     """
 
-    def __init__(self, table: DataFrame, key: str, frequency: str | None = None):
+    def __init__(
+        self, table: DataFrame, key: str, frequency: str | None = None, key_counts: DataFrame | None = None
+    ):
         self.table = checkpoint(table)
         self.key = key
         self.frequency = frequency
+        self.key_counts = key_counts
         self.values = [name for name in table.columns if name not in (key, frequency)]
         self.is_small = fits_broadcast(self.table)
 
@@ -102,8 +109,8 @@ class Lookup:
             counted = self.table.withColumnRenamed(self.frequency, "_rows")
         else:
             sought = rows.select(F.explode(F.array(*keys.values())).alias(self.key))
-            counts = sought.groupBy(self.key).agg(F.count(self.key).alias("_rows"))
-            counted = counts.join(self.table, self.key, "left")
+            counts = self.key_counts or sought.groupBy(self.key).agg(F.count(self.key))
+            counted = counts.toDF(self.key, "_rows").join(self.table, self.key, "left")
         size = _row_bytes(self.table)
         order = [F.desc("_rows"), self.key]
         ranked = with_totals_before(counted.where("_rows > 1"), order, {"_bytes_before": size})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bindery.functions.aggregates import length_at_rank, length_counts
 from bindery.functions.text import BOOK_MARKER, is_blank, is_book_start, piece_count, word_count
-from bindery.operators.blocks import file_key, line_key, with_running_count
+from bindery.operators.blocks import block_key, block_so_far, file_key, line_key, with_running_count
 from bindery.operators.passages import is_in_passages, passage_length
 
 MIN_BOOK_WORDS = 5_000
@@ -48,17 +48,28 @@ def measure_lines(lines: DataFrame, marker: str = BOOK_MARKER) -> DataFrame:
     return lines.withColumns(facts).drop("line")
 
 
+def fold_measured_lines(measured: DataFrame) -> DataFrame:
+    """Fold the measured lines that a book has in one ``block`` into one, which stands for ``num_lines``."""
+    runs = measured.withColumn("markers_passed", F.count_if("is_book_start").over(block_so_far(measured)))
+    runs = runs.groupBy(*block_key(measured), "markers_passed").agg(
+        F.min(F.struct("line_no", "is_book_start", "is_empty", "is_indented")).alias("first"),
+        F.sum("real_words").alias("real_words"),
+        F.count("*").alias("num_lines"),
+    )
+    return runs.select(*block_key(measured), "first.*", "real_words", "num_lines")
+
+
 def raw_book_lengths(measured: DataFrame, break_on_file: bool = False) -> DataFrame:
     """From ``measure_lines``, each uncleaned book's ``first_line_no``, ``num_lines`` and ``num_words``.
 
     ``num_words`` is the ``word_count`` that the book's lines would have if joined by spaces. No text
-    is joined or shuffled to find it.
+    is joined or shuffled to find it. The lines may have been through ``fold_measured_lines``.
     """
     book = [*file_key(measured), "book_id"] if break_on_file else ["book_id"]
     numbered = with_running_count(measured, "book_id", F.col("is_book_start"), break_on_file)
     books = numbered.groupBy(book).agg(
         F.min(F.struct(*line_key(measured), "is_indented", "is_empty")).alias("first"),
-        F.count("*").alias("num_lines"),
+        (F.sum("num_lines") if "num_lines" in measured.columns else F.count("*")).alias("num_lines"),
         F.sum("real_words").alias("real_words"),
     )
     empty_first_word = "if(real_words > 0, first.is_indented, num_lines = 1 AND first.is_empty)"

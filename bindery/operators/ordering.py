@@ -61,6 +61,13 @@ def _rows_before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def with_earlier_value(df: DataFrame, order_by: Sequence[str], name: str, value: Column) -> DataFrame:
+    """Add the last non-null ``value`` of an earlier row, if that lies in the same task's range of rows."""
+    ranged = df.repartitionByRange(*order_by).withColumn(_RANGE, F.spark_partition_id())
+    earlier_rows = _rows_before(Window.partitionBy(_RANGE).orderBy(*order_by))
+    return ranged.withColumn(name, F.last(value, ignorenulls=True).over(earlier_rows)).drop(_RANGE)
+
+
 def with_rank(
     df: DataFrame, order_by: Sequence[Column | str], name: str = "rank", first: int = 1
 ) -> DataFrame:

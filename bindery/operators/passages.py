@@ -13,7 +13,7 @@ A table of passages has ``book_id``, the file's key, ``passage_no`` (which rises
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -35,16 +35,29 @@ from bindery.operators.blocks import (
     file_key,
     gather_blocks,
     join_block_table,
+    skip_other_blocks,
     with_block,
     with_block_offsets,
 )
+from bindery.operators.ordering import with_earlier_value
 
 
 def clean_passages(
-    lines: DataFrame, marker: str = BOOK_MARKER, phrases: Sequence[str] = BOILERPLATE
+    lines: DataFrame,
+    marker: str = BOOK_MARKER,
+    phrases: Sequence[str] = BOILERPLATE,
+    keep_book: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
-    """Form the books of the lines and clean them, as passages."""
-    blocks = join_block_table(gather_blocks(lines), _plan_cuts(lines, marker, phrases))
+    """Form the books of the lines and clean them, as passages.
+
+    ``keep_book`` selects books by their id. Blocks without any of those are dropped before the shuffle.
+    """
+    cuts = _plan_cuts(lines, marker, phrases)
+    if keep_book:
+        book_ids = F.expr("sequence(books_before, books_before + markers)")
+        cuts = cuts.where(F.exists(book_ids, lambda book_id: keep_book(book_id)))
+        lines = skip_other_blocks(lines, cuts)
+    blocks = join_block_table(gather_blocks(lines), cuts)
     blocks = blocks.withColumn(
         "lines", F.expr("concat(slice(lines, handed_back + 1, size(lines)), taken_over)")
     )
@@ -57,6 +70,8 @@ def clean_passages(
         "lines",
     )
     passages = passages.where("NOT (opens_book AND closes_book AND lines = array(''))")
+    if keep_book:
+        passages = passages.where(keep_book(F.col("book_id")))
     text = r"concat(if(opens_book, '', '\n'), array_join(lines, '\n'), if(closes_book, '', '\n'))"
     return passages.withColumn("text", clean_text(F.expr(text), phrases=phrases)).drop("lines")
 
@@ -93,13 +108,14 @@ def _continuation_pattern(phrases: Sequence[str]) -> str:
     return rf"\A\s*+(?:{'|'.join(endings)})"
 
 
-def _first_free_break(entries: Column, phrases: Sequence[str]) -> Column:
+def _first_free_break(entries: Column, line_before: Column, phrases: Sequence[str]) -> Column:
     """Among successive non-blank lines, the first ``line_no`` that no phrase can run into."""
     pairs = (pair for phrase in phrases for pair in pairwise(map(re.escape, phrase.split())))
     spanning = "|".join(rf"{before}\s*\n\s*{after}" for before, after in pairs)
 
     def is_free(entry: Column, index: Column) -> Column:
-        return ~F.concat(F.get(entries, index - 1).line, F.lit("\n"), entry.line).rlike(spanning)
+        previous = F.coalesce(F.get(entries, index - 1).line, line_before)
+        return ~F.concat(previous, F.lit("\n"), entry.line).rlike(spanning)
 
     return F.get(F.filter(entries, is_free), 0).line_no
 
@@ -123,9 +139,13 @@ def _summarise_blocks(lines: DataFrame, marker: str, phrases: Sequence[str]) ->
         F.min("first_marker").alias("first_marker"),
         F.sort_array(F.collect_list("tied")).alias("tied"),
     )
-    # A block of nothing but tied lines can usually still be cut, between two that do not fit.
+    # A block of nothing but tied lines can usually still be cut, between two that do not fit. The first
+    # of them may end the previous block, if that is of the same kind: gaps can leave a block just one line.
     blocks = blocks.withColumn("worded", F.filter("tied", lambda entry: ~is_blank(entry.line)))
-    blocks = blocks.withColumn("cut", F.coalesce("cut", _first_free_break(blocks.worded, phrases)))
+    last_line = F.expr("if(cut IS NULL, try_element_at(worded, -1).line, '')")
+    blocks = with_earlier_value(blocks, key, "line_before", last_line)
+    free_break = _first_free_break(F.col("worded"), F.expr("nullif(line_before, '')"), phrases)
+    blocks = blocks.withColumn("cut", F.coalesce("cut", free_break))
     return blocks.selectExpr(
         *key,
         "markers",

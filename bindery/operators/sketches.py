@@ -2,22 +2,22 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from bindery.functions.text import plain_words
-from bindery.operators.statistics import sentence_statistics, words_and_ends
+from bindery.operators.statistics import summarise_tally, words_and_ends
 from bindery.sources.workspace import checkpoint
 
 # 2**15 HyperLogLog buckets: at most 32 KiB per sketch, with a standard error of 0.6%.
 LOG2_BUCKETS = 15
 # A frequent-items sketch with m counters overestimates by at most this many times N / m.
 _FREQUENT_ITEMS_ERROR = 3.5
-# Leaving out this share of the sentences moves the median's rank by at most half as much.
-_MAX_CUT_SENTENCES = 0.01
-# The size of the quantile sketch, for a rank error of about 0.1%.
-_QUANTILE_ITEMS = 4_000
+# Spark sorts the input of a sketch that has over 128 groups in a task. So only sentence lengths below
+# this get a group each, and the few others are listed.
+_GROUPED_LENGTHS = 100
 _MERGE_GROUPS = 1_000
 
 
@@ -47,39 +47,24 @@ def estimate_vocabulary(sketches: DataFrame, by: Sequence[str] = ()) -> DataFram
 
 
 def approx_corpus_statistics(texts: DataFrame) -> DataFrame:
-    """``corpus_statistics`` with the distinct words and the median estimated, so no word is shuffled.
-
-    The median is a length that occurs, and is off by at most 1% of the sentences.
-    """
-    is_whole = "word IS NULL AND part_no IS NULL AND at IS NOT NULL"
-    groups = _in_merge_groups(words_and_ends(texts)).agg(
+    """``corpus_statistics`` in one pass that shuffles no word. Only ``num_unique_words`` is an estimate."""
+    is_grouped = f"word IS NULL AND part_no IS NULL AND zeroifnull(at) < {_GROUPED_LENGTHS}"
+    items = words_and_ends(texts).withColumn("task", F.spark_partition_id())
+    groups = items.groupBy("task", F.expr(f"if({is_grouped}, at, NULL) AS length")).agg(
         F.expr("count_if(word IS NULL AND is_new_book) AS num_books"),
-        F.expr(f"count_if({is_whole}) AS num_whole"),
-        F.expr("count_if(word IS NULL AND part_no & 1 = 1) AS num_cut"),
-        F.expr("count(word) AS num_words"),
-        F.expr("count_if(word = '') AS num_empty"),
-        F.expr(f"hll_sketch_agg(word, {LOG2_BUCKETS}) AS words"),
-        F.expr(f"kll_sketch_agg_bigint(at, {_QUANTILE_ITEMS}) FILTER (WHERE {is_whole}) AS lengths"),
+        F.expr(f"count_if({is_grouped}) AS num_sentences"),
+        F.expr(f"collect_list(if(word IS NULL AND NOT ({is_grouped}), (part_no, at), NULL)) AS listed"),
+        # The sketch would skip the empty word, which the statistics count. No other word is a space.
+        F.expr(f"hll_sketch_agg(if(word = '', ' ', word), {LOG2_BUCKETS}) AS sketch"),
     )
-    middle = f"kll_sketch_get_quantile_bigint(kll_merge_agg_bigint(lengths, {_QUANTILE_ITEMS}), 0.5D)"
-    summary = groups.agg(
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in groups.columns if name.startswith("num_")),
-        # The sketch skips the empty word, which the statistics count.
-        (_estimate(F.hll_union_agg("words")) + F.expr("if(sum(num_empty) > 0, 1, 0)")).alias("num_unique"),
-        F.expr(f"if(sum(num_whole) > 0, {middle}, NULL) AS median"),
+    groups = checkpoint(groups)
+    merged = _in_merge_groups(groups).agg(F.hll_union_agg("sketch").alias("sketch"))
+    parts = (
+        groups.selectExpr("length AS num_words", "num_sentences", "num_books"),
+        groups.selectExpr("inline(listed) AS (part_no, num_words)", "1L AS num_sentences"),
+        merged.agg(_estimate(F.hll_union_agg("sketch")).alias("num_unique_words")),
     )
-    summary = checkpoint(summary)
-    whole, cut, median = summary.select("num_whole", "num_cut", "median").first()
-    # Sentences that span passages are missing from that median. Too many of them take a second pass.
-    if cut > _MAX_CUT_SENTENCES * whole:
-        median = sentence_statistics(texts).first().median_words_per_sentence
-    return summary.selectExpr(
-        "num_books",
-        "num_whole + num_cut AS num_sentences",
-        "num_words",
-        "num_unique AS num_unique_words",
-        "try_divide(num_words, num_whole + num_cut) AS mean_words_per_sentence",
-    ).withColumn("median_words_per_sentence", F.lit(median).cast("double"))
+    return summarise_tally(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts), texts)
 
 
 def approx_frequent_words(lines: DataFrame, min_share: float = 0.001) -> DataFrame:

@@ -151,23 +151,45 @@ def corpus_statistics(
     They are ``num_books``, ``num_sentences``, ``num_words``, ``num_unique_words``, and the mean and
     median words per sentence. The median is a length that occurs: the lower of two middle ones.
     """
-    items = words_and_ends(texts, by, drop_empty)
-    is_end = F.col("word").isNull()
-    tally = items.groupBy(
-        *by,
-        "word",
-        F.when(is_end, F.col("part_no")).alias("part_no"),
-        F.when(is_end, F.col("at")).alias("num_words"),
-    ).agg(
+    tally = _word_tally(texts, by, drop_empty)
+    return summarise_tally(tally, texts, by, drop_empty)
+
+
+def statistics_and_book_lengths(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``corpus_statistics``, and each book's ``piece_count`` as ``num_words``, from one pass."""
+    tally = checkpoint(_word_tally(passages, sentences_by=["book_id"]))
+    # Each full stop cuts one piece in two, so a book's sentences have one word more for each but the first.
+    sentences_begun = "num_sentences * coalesce(part_no & 1, 1)"
+    length = F.expr(f"sum(num_sentences * num_words - {sentences_begun}) + 1 AS num_words")
+    lengths = tally.where("book_id IS NOT NULL").groupBy("book_id").agg(length)
+    return summarise_tally(tally.drop("book_id"), passages), lengths
+
+
+def summarise_tally(
+    tally: DataFrame, texts: DataFrame, by: Sequence[str] = (), drop_empty: bool = False
+) -> DataFrame:
+    """The six statistics from a tally of the texts' ``sentence_parts``.
+
+    By ``part_no`` and ``num_words`` it has ``num_sentences``, ``num_books`` and ``num_unique_words``.
+    """
+    return _summarise(_by_length(tally, texts, by, drop_empty), by, ["num_unique_words"])
+
+
+def _word_tally(
+    texts: DataFrame, by: Sequence[str] = (), drop_empty: bool = False, sentences_by: Sequence[str] = ()
+) -> DataFrame:
+    """A tally in which the sentences, but not the distinct words, are also kept apart by ``sentences_by``."""
+    items = words_and_ends(texts, [*by, *sentences_by], drop_empty).withColumnRenamed("at", "num_words")
+    is_end, sentence = F.col("word").isNull(), [*sentences_by, "part_no", "num_words"]
+    tally = items.groupBy(*by, "word", *(F.when(is_end, F.col(name)).alias(name) for name in sentence)).agg(
         F.count_if(is_end).alias("num_sentences"),
         F.count_if(is_end & F.col("is_new_book")).alias("num_books"),
     )
-    tally = tally.groupBy(*by, "part_no", "num_words").agg(
+    return tally.groupBy(*by, *sentence).agg(
         F.sum("num_sentences").alias("num_sentences"),
         F.sum("num_books").alias("num_books"),
         F.count("word").alias("num_unique_words"),
     )
-    return _summarise(_by_length(tally, texts, by, drop_empty), by, ["num_unique_words"])
 
 
 def count_books(texts: DataFrame) -> DataFrame:

@@ -4,13 +4,14 @@ Each reads plain text inputs in the order given and writes to a new ``run-NNNN``
 """
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bindery.concurrency import side_by_side
-from bindery.operators.books import sample_books
+from bindery.operators.books import is_drawn
 from bindery.operators.lengths import (
     MIN_BOOK_WORDS,
     length_frequency,
@@ -18,14 +19,12 @@ from bindery.operators.lengths import (
     measure_lines,
     raw_book_lengths,
     top_books,
-    words_per_book,
 )
-from bindery.operators.lines import head_lines
 from bindery.operators.passages import clean_passages, join_passages
-from bindery.operators.statistics import corpus_statistics
+from bindery.operators.statistics import statistics_and_book_lengths
 from bindery.sources.filesystem import next_run_folder
 from bindery.sources.text_files import read_corpus
-from bindery.sources.workspace import checkpoint, store
+from bindery.sources.workspace import store
 
 
 class BookReport(NamedTuple):
@@ -49,36 +48,20 @@ def run_book_report(
     With a ``fraction`` below 1, all tables describe the same repeatable sample of whole books, and
     nothing is scaled up.
     """
-    passages = clean_passages(read_corpus(spark, input_paths))
-    passages = checkpoint(sample_books(passages, fraction, seed))
+    keep_book = None if fraction == 1 else partial(is_drawn, fraction=fraction, seed=seed)
+    passages = clean_passages(read_corpus(spark, input_paths), keep_book=keep_book)
+    statistics, lengths = statistics_and_book_lengths(passages)
+    report = BookReport(statistics, lengths, length_histogram(lengths), top_books(lengths))
     folder = next_run_folder(spark, output_dir)
-
-    def write_statistics() -> DataFrame:
-        return store(corpus_statistics(passages), f"{folder}/statistics")
-
-    def write_lengths() -> tuple[DataFrame, DataFrame, DataFrame]:
-        lengths = store(words_per_book(passages).select("book_id", "num_words"), f"{folder}/book_lengths")
-        histogram = store(length_histogram(lengths), f"{folder}/histogram")
-        return lengths, histogram, store(top_books(lengths), f"{folder}/top_books")
-
-    statistics, length_tables = side_by_side(spark, write_statistics, write_lengths)
-    return BookReport(statistics, *length_tables)
+    writes = (partial(store, table, f"{folder}/{name}") for name, table in report._asdict().items())
+    return BookReport(*side_by_side(spark, *writes))
 
 
 def run_length_report(
-    spark: SparkSession,
-    input_paths: Sequence[str],
-    output_dir: str,
-    min_words: int = MIN_BOOK_WORDS,
-    max_lines: int | None = None,
+    spark: SparkSession, input_paths: Sequence[str], output_dir: str, min_words: int = MIN_BOOK_WORDS
 ) -> DataFrame:
-    """Write how many uncleaned books have each length of at least ``min_words``.
-
-    ``max_lines`` limits a trial run to the start of the corpus.
-    """
-    lines = measure_lines(read_corpus(spark, input_paths))
-    if max_lines is not None:
-        lines = head_lines(lines, max_lines)
+    """Write how many uncleaned books have each length of at least ``min_words``. No text is stored."""
+    lines = read_corpus(spark, input_paths, reduce_lines=measure_lines)
     long_books = raw_book_lengths(lines).where(F.col("num_words") >= min_words)
     folder = next_run_folder(spark, output_dir)
     return store(length_frequency(long_books), f"{folder}/length_frequency")

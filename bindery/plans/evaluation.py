@@ -34,9 +34,9 @@ def evaluate_pos_tagger(tagged_sentences: DataFrame, output_dir: str) -> Evaluat
     """
     is_held_out = F.coalesce("held_out", F.lit(False))
     tagger = PosTagger.fit(tagged_sentences.where(~is_held_out))
-    tagged = tagger.tag(tagged_examples(tagged_sentences.where(is_held_out)), "predicted", "seen")
-    predictions = tagged.selectExpr(
-        "sentence_id", "token_idx", "token AS word", "tag", "seen", "predicted"
+    examples = tagged_examples(tagged_sentences.where(is_held_out)).withColumnRenamed("tag", "given")
+    predictions = tagger.tag(examples).selectExpr(
+        "sentence_id", "token_idx", "token AS word", "given AS tag", "is_seen AS seen", "tag AS predicted"
     )
     return _store_evaluation(predictions, "tag", ["seen"], output_dir)
 

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bindery.nlp.morphology import Lexicon
@@ -11,10 +11,11 @@ from bindery.operators.joins import broadcast_if_small
 from bindery.operators.lines import split_on_delimiter
 from bindery.operators.ordering import with_totals_before
 from bindery.sources.batch_table import BatchTable
-from bindery.sources.workspace import checkpoint
+from bindery.sources.workspace import checkpoint, working_copy
 
+_FILE_SCHEMA = "file_id bigint, path string"
 _TOKENS_SCHEMA = (
-    "file_id bigint, line_no bigint, frag_idx int, sent_idx int, token_idx int, "
+    f"{_FILE_SCHEMA}, line_no bigint, frag_idx int, sent_idx int, token_idx int, "
     "token string, corrected string, lemma string, stem string"
 )
 
@@ -24,29 +25,42 @@ class ResumableAnnotation:
 
     An instalment writes its tokens first and its files second, both under one name. Only tokens whose
     name has made it into the record count, so work cut short at any point is simply done again.
+
+    A file is known by its ``path`` if the lines have one, since the ids of text files shift when files
+    are added. Otherwise it is known by its ``file_id``. The other of the two is stored as null.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        self.finished_files = BatchTable(spark, f"{output_dir}/finished_files", "file_id bigint")
+        self.finished_files = BatchTable(spark, f"{output_dir}/finished_files", _FILE_SCHEMA)
         self._tokens = BatchTable(spark, f"{output_dir}/tokens", _TOKENS_SCHEMA)
 
     def run(
         self, lines: DataFrame, lexicon: Lexicon, instalments: int = 16, stop_after: int | None = None
     ) -> int:
-        """Annotate the unfinished files in about equal instalments, and return how many were done."""
-        files = lines.groupBy("file_id").agg(F.count("*").alias("num_lines"))
-        pending = checkpoint(files.join(self.finished_files.read(), "file_id", "left_anti"))
-        ranges = _file_ranges(pending, instalments)[:stop_after]
-        for first, last in ranges:
-            # The range reaches the scan, which skips the parts of the input that lie outside it.
-            in_range = F.col("file_id").between(first, last)
-            due = pending.where(in_range)
-            due_lines = lines.where(in_range).join(broadcast_if_small(due), "file_id", "left_semi")
-            tokens = tokenize(detect_sentences(split_on_delimiter(due_lines)))
+        """Annotate the unfinished files in about equal instalments, and return how many were done.
+
+        The lines are read twice: to size the files, and to lay the pending ones out by instalment.
+        """
+        if "path" in lines.columns:
+            identity, unused = "path", "bigint(NULL) AS file_id"
+        else:
+            identity, unused = "file_id", "string(NULL) AS path"
+        files = lines.groupBy(identity).agg(F.count("*").alias("num_lines"))
+        pending = checkpoint(files.join(self.finished_files.read(), identity, "left_anti"))
+        plan = broadcast_if_small(_with_instalments(pending, identity, instalments))
+        numbers = sorted(number for (number,) in plan.select("instalment").distinct().collect())[:stop_after]
+        if not numbers:
+            return 0
+
+        due = lines.select(identity, "line_no", "line").join(plan.where(plan.instalment.isin(numbers)), identity)
+        due = working_copy(due, "instalments", partition_by="instalment")
+        for number in numbers:
+            is_due = F.col("instalment") == number
+            tokens = tokenize(detect_sentences(split_on_delimiter(due.where(is_due))))
             name = uuid.uuid4().hex
-            self._tokens.write(name, lexicon.annotate_tokens(tokens))
-            self.finished_files.write(name, due)
-        return len(ranges)
+            self._tokens.write(name, lexicon.annotate_tokens(tokens).selectExpr("*", unused))
+            self.finished_files.write(name, plan.where(is_due).selectExpr("*", unused))
+        return len(numbers)
 
     def tokens(self) -> DataFrame:
         """The annotated tokens of the finished files."""
@@ -55,24 +69,23 @@ class ResumableAnnotation:
     def file_summary(self) -> DataFrame:
         """Per file with tokens: its sentences, tokens, corrections, and distinct lemmas and stems."""
         # Folding repeated words first keeps the two distinct counts from copying every token.
-        forms = self.tokens().groupBy("file_id", "lemma", "stem").agg(
+        forms = self.tokens().groupBy("file_id", "path", "lemma", "stem").agg(
             F.count_if(F.col("token_idx") == 0).alias("num_sentences"),
             F.count("*").alias("num_tokens"),
             F.count_if(F.col("token") != F.col("corrected")).alias("num_corrected"),
         )
-        return forms.groupBy("file_id").agg(
+        return forms.groupBy("file_id", "path").agg(
             *(F.sum(name).alias(name) for name in ("num_sentences", "num_tokens", "num_corrected")),
             F.count_distinct("lemma").alias("num_lemmas"),
             F.count_distinct("stem").alias("num_stems"),
         )
 
 
-def _file_ranges(files: DataFrame, count: int) -> list[Row]:
-    """At most ``count`` ranges of ``file_id``, in order, that hold about equally many lines."""
+def _with_instalments(files: DataFrame, identity: str, count: int) -> DataFrame:
+    """Each file's ``instalment``, below ``count``, such that all hold about equally many lines."""
     if count < 1:
         raise ValueError(f"There must be at least one instalment, not {count}")
     total = files.agg(F.sum("num_lines")).first()[0] or 0
-    placed = with_totals_before(files, ["file_id"], {"lines_before": F.col("num_lines")})
-    ranges = placed.groupBy(F.expr(f"(lines_before + num_lines div 2) * {count} div {total + 1}"))
-    ranges = ranges.agg(F.min("file_id").alias("first"), F.max("file_id").alias("last"))
-    return sorted(ranges.select("first", "last").collect())
+    placed = with_totals_before(files, [identity], {"lines_before": F.col("num_lines")})
+    instalment = f"(lines_before + num_lines div 2) * {count} div {total + 1} AS instalment"
+    return placed.selectExpr(identity, instalment)

@@ -2,4 +2,7 @@
 
 The folder holds the Parquet tables listed in ``bindery.sources.tables``. Beside each module, one
 ending in ``_sql`` states the same results in DuckDB's SQL, which the tests compare them with.
+
+A query that stores a model or a table on its way takes an ``output_dir`` for it, and otherwise uses scratch
+space in the shared folder.
 """

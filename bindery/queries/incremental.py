@@ -9,28 +9,28 @@ from bindery.sources.tables import read_table
 from bindery.sources.workspace import scratch_folder
 
 
-def append_books(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_books(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored books after the corpus and then the added lines have been merged in."""
-    books = BookStore(spark, scratch_folder(spark, "books"))
+    books = BookStore(spark, output_dir or scratch_folder(spark, "books"))
     for name in LINE_TABLES:
         books.merge(name, read_table(spark, data_dir, name))
     return books.read()
 
 
-def merge_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored word counts after the corpus and then the added lines have been merged in."""
-    vocabulary = VocabularyStore(spark, scratch_folder(spark, "vocabulary"))
+    vocabulary = VocabularyStore(spark, output_dir or scratch_folder(spark, "vocabulary"))
     for name in LINE_TABLES:
         vocabulary.merge(name, read_table(spark, data_dir, name, spread=True))
     return vocabulary.read()
 
 
-def resume_annotation(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_annotation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per-file counts of the stored token annotations, from a job stopped halfway and restarted."""
     corpus = read_table(spark, data_dir, "corpus_lines", spread=True)
     lexicon = read_lexicon(spark, data_dir)
-    output_dir = scratch_folder(spark, "annotation")
+    output_dir = output_dir or scratch_folder(spark, "annotation")
     ResumableAnnotation(spark, output_dir).run(corpus, lexicon, instalments=2, stop_after=1)
     restarted = ResumableAnnotation(spark, output_dir)
     restarted.run(corpus, lexicon, instalments=1)
-    return restarted.file_summary()
+    return restarted.file_summary().drop("path")

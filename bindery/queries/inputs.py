@@ -28,13 +28,15 @@ def read_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     return Lexicon(read_table(spark, data_dir, "spelling_words"), read_table(spark, data_dir, "lemma_forms"))
 
 
+def annotation_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The folder's word lists and tagged sentences, by name."""
+    names = ("spelling_words", "lemma_forms", "tagged_sentences")
+    return {name: read_table(spark, data_dir, name, spread=name == "tagged_sentences") for name in names}
+
+
 def fit_annotator(spark: SparkSession, data_dir: str) -> Annotator:
-    """An annotator made from the folder's word lists and all of its tagged sentences."""
-    return Annotator.fit(
-        read_table(spark, data_dir, "spelling_words"),
-        read_table(spark, data_dir, "lemma_forms"),
-        read_table(spark, data_dir, "tagged_sentences", spread=True),
-    )
+    """An annotator made from all of those."""
+    return Annotator.fit(**annotation_tables(spark, data_dir))
 
 
 def read_scorer(spark: SparkSession, data_dir: str) -> SentimentScorer:

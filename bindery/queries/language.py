@@ -1,12 +1,14 @@
 """Questions about sentences, tokens, spellings, lemmas, stems and parts of speech."""
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bindery.nlp import annotation, boundaries, context_spelling, morphology, spelling, tagging, tokenization
+from bindery.nlp.stages import AnnotationEstimator, FlatteningStage
 from bindery.operators.books import assign_book_ids
 from bindery.plans import evaluation
-from bindery.queries.inputs import fit_annotator, read_lexicon
+from bindery.queries.inputs import annotation_tables, fit_annotator, read_lexicon
 from bindery.sources.tables import read_table
 from bindery.sources.workspace import scratch_folder, store
 
@@ -95,9 +97,9 @@ def _fit_tagger(spark: SparkSession, data_dir: str) -> tagging.PosTagger:
     return tagging.PosTagger.fit(read_table(spark, data_dir, "tagged_sentences", spread=True))
 
 
-def pos_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+def pos_tag(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every token of the corpus, tagged by a model that was learned, saved and loaded again."""
-    model_dir = scratch_folder(spark, "tagger")
+    model_dir = output_dir or scratch_folder(spark, "tagger")
     _fit_tagger(spark, data_dir).save(model_dir)
     return tagging.pos_tag(_line_sentences(spark, data_dir), tagging.PosTagger.load(spark, model_dir))
 
@@ -109,10 +111,11 @@ def book_pos_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagging.book_pos_profile(sentences, _fit_tagger(spark, data_dir))
 
 
-def evaluate_pos_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_pos_tagger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The tagger's prediction for every held-out word. Its accuracy is stored beside them."""
     sentences = read_table(spark, data_dir, "tagged_sentences", spread=True)
-    return evaluation.evaluate_pos_tagger(sentences, scratch_folder(spark, "tagger-test")).predictions
+    output_dir = output_dir or scratch_folder(spark, "tagger-test")
+    return evaluation.evaluate_pos_tagger(sentences, output_dir).predictions
 
 
 def assemble_document(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,11 +124,21 @@ def assemble_document(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.select("book_id", F.inline("document"))
 
 
-def annotate(spark: SparkSession, data_dir: str) -> DataFrame:
+def annotate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every book with its seven layers, and return the stored token layers side by side."""
     books = read_table(spark, data_dir, "book_texts")
     annotated = fit_annotator(spark, data_dir).annotate(books, ["book_id"])
-    return annotation.token_rows(store(annotated, scratch_folder(spark, "annotated")), ["book_id"])
+    stored = store(annotated, output_dir or scratch_folder(spark, "annotated"))
+    return annotation.token_rows(stored, ["book_id"])
+
+
+def annotate_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The rated passages with their layers, by a pipeline that was fitted, saved and loaded again."""
+    passages = read_table(spark, data_dir, "rated_passages", spread=True)
+    model_dir = output_dir or scratch_folder(spark, "annotation-pipeline")
+    stages = [AnnotationEstimator(**annotation_tables(spark, data_dir)), FlatteningStage()]
+    Pipeline(stages=stages).fit(passages).save(model_dir)
+    return annotation.join_finished_layers(PipelineModel.load(model_dir).transform(passages))
 
 
 def finish_annotations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,36 @@ from bindery.queries import shared_sql as sql
 
 _CORPUS_BOOKS = sql.cleaned(sql.books(sql.CORPUS))
 
+
+def clean_lengths(books: str) -> str:
+    """A query for the length of each of the books after cleaning."""
+    return f"SELECT book_id, {sql.piece_count('text')} AS num_words FROM {sql.cleaned(books)}"
+
+
+def histogram(lengths: str) -> str:
+    """A query for the fifty-bin histogram of such lengths."""
+    return f"""
+        SELECT ((num_words - shortest) // width)::INT AS bin, (shortest + bin * width)::BIGINT AS lo,
+               lo + width AS hi, count(*) AS num_books
+        FROM (SELECT num_words, min(num_words) OVER () AS shortest,
+                     (max(num_words) OVER () - shortest) // 50 + 1 AS width
+              FROM ({lengths}) WHERE num_words IS NOT NULL)
+        GROUP BY ALL"""
+
+
+def ten_longest(lengths: str) -> str:
+    """A query for the ten greatest of such lengths."""
+    return f"""
+        SELECT (row_number() OVER (ORDER BY num_words DESC, book_id) - 1)::INT AS rank, book_id, num_words
+        FROM ({lengths}) WHERE num_words IS NOT NULL QUALIFY rank < 10"""
+
+
 WORD_COUNTS = f"""
 SELECT book_id, {sql.word_count("text")} AS num_words, {sql.piece_count("text")} AS num_pieces
 FROM book_texts
 """
 
-CLEAN_BOOK_LENGTHS = f"""
-SELECT book_id, {sql.piece_count("text")} AS num_words FROM {sql.cleaned("book_texts")}
-"""
+CLEAN_BOOK_LENGTHS = clean_lengths("book_texts")
 
 LONG_BOOKS = f"""
 SELECT book_id, text, {sql.word_count("text")} AS num_words FROM book_texts WHERE num_words >= 5000
@@ -21,19 +43,9 @@ LENGTH_FREQUENCY = f"""
 SELECT num_words, count(*) AS num_books FROM ({WORD_COUNTS}) WHERE num_words IS NOT NULL GROUP BY ALL
 """
 
-LENGTH_HISTOGRAM = f"""
-SELECT ((num_words - shortest) // width)::INT AS bin, (shortest + bin * width)::BIGINT AS lo,
-       lo + width AS hi, count(*) AS num_books
-FROM (SELECT num_words, min(num_words) OVER () AS shortest,
-             (max(num_words) OVER () - shortest) // 50 + 1 AS width
-      FROM ({CLEAN_BOOK_LENGTHS}) WHERE num_words IS NOT NULL)
-GROUP BY ALL
-"""
+LENGTH_HISTOGRAM = histogram(CLEAN_BOOK_LENGTHS)
 
-TOP_BOOKS = f"""
-SELECT (row_number() OVER (ORDER BY num_words DESC, book_id) - 1)::INT AS rank, book_id, num_words
-FROM ({CLEAN_BOOK_LENGTHS}) WHERE num_words IS NOT NULL QUALIFY rank < 10
-"""
+TOP_BOOKS = ten_longest(CLEAN_BOOK_LENGTHS)
 
 TOP_BOOKS_PER_FILE = f"""
 SELECT file_id,

@@ -42,22 +42,22 @@ def book_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.book_sentiment(corpus, read_scorer(spark, data_dir))
 
 
-def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_sentiment_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit feature weights to the rated passages, store them, and return the stored model."""
     model = sentiment_training.train_sentiment_model(_training_passages(spark, data_dir))
-    return store(model, scratch_folder(spark, "sentiment-model"))
+    return store(model, output_dir or scratch_folder(spark, "sentiment-model"))
 
 
-def evaluate_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_sentiment_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The learned label of every held-out passage. Accuracy and confusion are stored beside them."""
     rated = read_table(spark, data_dir, "rated_passages", spread=True)
-    output_dir = scratch_folder(spark, "sentiment-test")
+    output_dir = output_dir or scratch_folder(spark, "sentiment-test")
     return evaluation.evaluate_sentiment_model(rated, output_dir).predictions
 
 
-def learned_corpus_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_corpus_sentiment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every fragment of the corpus, labelled by a model that was learned, saved and loaded again."""
     learned = sentiment_training.learn_polarity_words(_training_passages(spark, data_dir))
-    scorer = sentiment.SentimentScorer(store(learned, scratch_folder(spark, "polarity-model")))
+    scorer = sentiment.SentimentScorer(store(learned, output_dir or scratch_folder(spark, "polarity-model")))
     fragments = split_on_delimiter(spark, data_dir)
     return scorer.first_labels(fragments, ["file_id", "line_no", "frag_idx", "num_words"])

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bindery.nlp import terms, topics
+from bindery.nlp import phrases, terms, topics
 from bindery.operators import sketches, vocabulary
 from bindery.sources.tables import read_table
 from bindery.sources.workspace import scratch_folder, store
@@ -25,17 +25,29 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_frequent_words(read_table(spark, data_dir, "corpus_lines", spread=True))
 
 
-def approx_vocabulary_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_vocabulary_by_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each file's estimated distinct words, and under a null ``file_id`` the corpus's.
 
     One sketch per file is stored, and all rows are worked out from the stored sketches alone.
     """
     corpus = read_table(spark, data_dir, "corpus_lines", spread=True)
-    stored = store(sketches.vocabulary_sketches(corpus), scratch_folder(spark, "sketches"))
+    stored = store(sketches.vocabulary_sketches(corpus), output_dir or scratch_folder(spark, "sketches"))
     per_file = sketches.estimate_vocabulary(stored, by=["file_id"])
     return per_file.unionByName(sketches.estimate_vocabulary(stored), allowMissingColumns=True)
 
 
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus's set phrases: pairs of words that follow each other more often than by chance."""
+    corpus = read_table(spark, data_dir, "corpus_lines")
+    return phrases.collocations(corpus, read_table(spark, data_dir, "stop_words"))
+
+
+def concordance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every use of "go", "child" and "happy", in any inflection, with five tokens on either side."""
+    corpus, lemma_forms = (read_table(spark, data_dir, name) for name in ("corpus_lines", "lemma_forms"))
+    return phrases.concordance(corpus, lemma_forms, ["go", "child", "happy"], width=5)
+
+
 def _term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     books = read_table(spark, data_dir, "book_texts", spread=True)
     return terms.count_terms(books, read_table(spark, data_dir, "stop_words"))

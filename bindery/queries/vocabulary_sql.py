@@ -1,6 +1,7 @@
 """What the exact queries in ``vocabulary`` return, in DuckDB's SQL."""
 
 from bindery.queries import shared_sql as sql
+from bindery.queries.language_sql import LEMMATIZED_TOKENS
 
 _BOOK_WORDS = sql.plain_words(sql.with_book_ids(sql.CORPUS), "book_id")
 _TERM_COUNTS = rf"""
@@ -39,3 +40,29 @@ FROM (SELECT *, occurrences * ln(
       FROM ({_TERM_COUNTS}))
 QUALIFY rank < 10
 """
+
+COLLOCATIONS = rf"""
+WITH uses AS (
+    SELECT book_id, lower(token) AS first_word,
+           lead(lower(token)) OVER (PARTITION BY file_id, line_no, sent_idx ORDER BY token_idx) AS second_word
+    FROM {sql.tokens(sql.with_book_ids(sql.CORPUS), "book_id, file_id, line_no", "line")}),
+pairs AS (
+    SELECT first_word, second_word, count(*) AS occurrences, count(DISTINCT book_id) AS num_books
+    FROM uses WHERE regexp_matches(first_word, '^\pL') AND regexp_matches(second_word, '^\pL') GROUP BY ALL),
+lifted AS (
+    SELECT *, occurrences * sum(occurrences) OVER () / (sum(occurrences) OVER (PARTITION BY first_word)
+              * sum(occurrences) OVER (PARTITION BY second_word)) AS lift
+    FROM pairs)
+SELECT * FROM lifted ANTI JOIN stop_words ON lower(word) IN (first_word, second_word)
+WHERE occurrences >= 5 AND lift > 1
+"""
+
+CONCORDANCE = f"""
+SELECT file_id, line_no, sent_idx, token_idx, book_id, lower(lemma) AS word,
+       coalesce(string_agg(token, ' ') OVER (book ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING), '') AS left_context,
+       token,
+       coalesce(string_agg(token, ' ') OVER (book ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING), '') AS right_context
+FROM ({LEMMATIZED_TOKENS}) JOIN {sql.with_book_ids(sql.CORPUS)} USING (file_id, line_no)
+WINDOW book AS (PARTITION BY book_id ORDER BY file_id, line_no, sent_idx, token_idx)
+QUALIFY word IN ('go', 'child', 'happy')
+"""

@@ -7,17 +7,23 @@ object stores and a job can die at any moment. One job at a time may write to a
 
 import re
 import uuid
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bindery.sources.filesystem import find_paths, literal_path
+from bindery.sources.workspace import checkpoint
+
+NUM_BUCKETS = 16
 
 _NAME = r"[A-Za-z0-9_.-]+"
-_COMMITTED = re.compile(rf"(.*/(\d+)-(rows|snapshot)-[0-9a-f]+-({_NAME}))/_SUCCESS")
+_FOLDER = re.compile(rf".*/(\d+)-(rows|snapshot)-[0-9a-f]+-({_NAME})")
+_BUCKET = re.compile(r"bucket=(\d+)-of-(\d+)-(rows|snapshot)")
 
 
 class Batch(NamedTuple):
@@ -27,24 +33,34 @@ class Batch(NamedTuple):
     name: str
     is_snapshot: bool
     folder: str
+    subfolders: list[str]
 
 
 class BatchTable:
     """A table to which batches of rows are appended."""
 
+    _listed_entries = "_SUCCESS"
+
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
+        self._known_batches: list[Batch] | None = None
 
     def batches(self) -> list[Batch]:
         """The batches that count, oldest first."""
-        matches = map(_COMMITTED.fullmatch, find_paths(self.spark, self.path, "*/_SUCCESS"))
-        return sorted(
-            Batch(int(number), name, kind == "snapshot", folder)
-            for folder, number, kind, name in (match.groups() for match in matches if match)
-        )
+        known = self._known_batches
+        return self._list("*") if known is None else list(known)
+
+    @contextmanager
+    def listed_once(self) -> Iterator[None]:
+        """For the table's one writer: within the block, the folder is not listed again."""
+        self._known_batches = self._list("*")
+        try:
+            yield
+        finally:
+            self._known_batches = None
 
     def has_batch(self, name: str) -> bool:
         """Whether a batch of this name has been written completely."""
@@ -59,9 +75,11 @@ class BatchTable:
             return False
         number = batches[-1].number + 1 if batches else 0
         rows, kind = self._contents(rows.select(self.columns), batches)
-        folder = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:12]}-{name}"
-        writer = rows.withColumn("_batch", F.lit(number)).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        attempt = f"{number:08d}-{kind}-{uuid.uuid4().hex[:12]}-{name}"
+        writer = self._writer(rows.withColumn("_batch", F.lit(number)))
+        writer.parquet(f"{self.path}/{attempt}")
+        if self._known_batches is not None:
+            self._known_batches = batches + self._list(attempt)
         return True
 
     def read(self) -> DataFrame:
@@ -72,17 +90,31 @@ class BatchTable:
         """The table as it would be with only the named batches."""
         return self._combine([batch for batch in self.batches() if batch.name in names])
 
+    def _list(self, attempts: str) -> list[Batch]:
+        entries = defaultdict(set)
+        for path in find_paths(self.spark, self.path, f"{attempts}/{self._listed_entries}"):
+            folder, _, entry = path.rpartition("/")
+            entries[folder].add(entry)
+        return sorted(
+            Batch(int(match[1]), match[3], match[2] == "snapshot", folder, sorted(found - {"_SUCCESS"}))
+            for folder, found in entries.items()
+            if "_SUCCESS" in found and (match := _FOLDER.fullmatch(folder))
+        )
+
     def _contents(self, rows: DataFrame, earlier: Sequence[Batch]) -> tuple[DataFrame, str]:
         return rows, "rows"
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
     def _combine(self, batches: Sequence[Batch]) -> DataFrame:
-        return self._scan(batches).drop("_batch")
+        return self._scan([batch.folder for batch in batches]).drop("_batch")
 
-    def _scan(self, batches: Sequence[Batch]) -> DataFrame:
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromDDL(f"{self.schema}, _batch int")
-        if not batches:
+        if not folders:
             return self.spark.range(0).select().to(schema)
-        return self.spark.read.schema(schema).parquet(*(literal_path(batch.folder) for batch in batches))
+        return self.spark.read.schema(schema).parquet(*map(literal_path, folders))
 
 
 class UpsertTable(BatchTable):
@@ -92,34 +124,101 @@ class UpsertTable(BatchTable):
     which bounds that work; older folders are then no longer read.
     """
 
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], snapshot_every: int = 32
+    ):
+        super().__init__(spark, path, schema)
+        self.key = list(key)
+        self.snapshot_every = snapshot_every
+
+    def _contents(self, rows: DataFrame, earlier: Sequence[Batch]) -> tuple[DataFrame, str]:
+        if len(_since_snapshot(earlier)) < self.snapshot_every:
+            return rows, "rows"
+        return self._on_top_of(self._combine(earlier), rows), "snapshot"
+
+    def _on_top_of(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return rows.unionByName(stored.join(rows, self.key, "left_anti"))
+
+    def _combine(self, batches: Sequence[Batch]) -> DataFrame:
+        return self._merge([_since_snapshot(batches)])
+
+    def _merge(self, histories: Collection[Sequence[str]]) -> DataFrame:
+        """The newest rows of each key, from lists of folders, oldest first, that share no key."""
+        rows = self._scan([folder for history in histories for folder in history])
+        changes = [folder for history in histories for folder in history[1:]]
+        if changes:
+            # Only keys written after the oldest folder can have outdated rows, and they are usually few.
+            rewritten = self._scan(changes).groupBy(self.key).agg(F.max("_batch").alias("_newest"))
+            rows = rows.join(rewritten, self.key, "left").where("_newest IS NULL OR _batch = _newest")
+        return rows.select(self.columns)
+
+
+class BucketedTable(UpsertTable):
+    """An ``UpsertTable`` cut into buckets, each with subfolders and snapshots of its own.
+
+    A small change thus reads and rewrites only its buckets. ``bucket_by`` are SQL expressions of the key.
+    Neither they nor ``num_buckets`` may change once the table has rows.
+    """
+
+    _listed_entries = "{_SUCCESS,bucket=*}"
+
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: str,
         key: Sequence[str],
+        bucket_by: Sequence[str],
+        num_buckets: int = NUM_BUCKETS,
         snapshot_every: int = 32,
     ):
-        super().__init__(spark, path, schema)
-        self.key = list(key)
-        self.snapshot_every = snapshot_every
+        super().__init__(spark, path, schema, key, snapshot_every)
+        self.bucket_by = bucket_by
+        self.num_buckets = num_buckets
+
+    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
+        """The part of the table that shares a bucket with one of the rows."""
+        histories = self._histories(self.batches())
+        return self._merge([histories[bucket] for bucket in self._touched(rows, among=histories)])
+
+    def _bucket(self) -> Column:
+        return F.expr(f"pmod(xxhash64({', '.join(self.bucket_by)}), {self.num_buckets})")
+
+    def _touched(self, rows: DataFrame, among: Collection[int]) -> list[int]:
+        found = rows.select(self._bucket()).distinct().collect() if among else []
+        return [bucket for (bucket,) in found if bucket in among]
+
+    def _histories(self, batches: Sequence[Batch]) -> dict[int, list[str]]:
+        """Each bucket's folders since its last snapshot."""
+        histories: dict[int, list[str]] = {}
+        for batch in batches:
+            for subfolder in batch.subfolders:
+                bucket, num_buckets, kind = _BUCKET.fullmatch(subfolder).groups()
+                if int(num_buckets) != self.num_buckets:
+                    raise ValueError(f"{self.path} has {num_buckets} buckets, not {self.num_buckets}")
+                earlier = histories.get(int(bucket), []) if kind == "rows" else []
+                histories[int(bucket)] = [*earlier, f"{batch.folder}/{subfolder}"]
+        return histories
 
     def _contents(self, rows: DataFrame, earlier: Sequence[Batch]) -> tuple[DataFrame, str]:
-        if len(_since_snapshot(earlier)) < self.snapshot_every:
-            return rows, "rows"
-        untouched = self._combine(earlier).join(rows, self.key, "left_anti")
-        return rows.unionByName(untouched), "snapshot"
+        histories = self._histories(earlier)
+        due = {bucket for bucket, history in histories.items() if len(history) >= self.snapshot_every}
+        if due:
+            rows = checkpoint(rows)
+            due = set(self._touched(rows, among=due))
+            rows = self._on_top_of(self._merge([histories[bucket] for bucket in due]), rows)
+        kind = F.when(self._bucket().isin(due), "snapshot").otherwise("rows")
+        subfolder = F.concat_ws("-", self._bucket(), F.lit(f"of-{self.num_buckets}"), kind)
+        return rows.withColumn("bucket", subfolder), "rows"
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        in_order = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.key)
+        return super()._writer(in_order).partitionBy("bucket")
 
     def _combine(self, batches: Sequence[Batch]) -> DataFrame:
-        live = _since_snapshot(batches)
-        if len(live) < 2:
-            return super()._combine(live)
-        # Only keys written after the oldest batch can have outdated rows, and they are usually few.
-        rewritten = self._scan(live[1:]).groupBy(self.key).agg(F.max("_batch").alias("_newest"))
-        rows = self._scan(live).join(rewritten, self.key, "left")
-        return rows.where("_newest IS NULL OR _batch = _newest").select(self.columns)
+        return self._merge(self._histories(batches).values())
 
 
-def _since_snapshot(batches: Sequence[Batch]) -> Sequence[Batch]:
+def _since_snapshot(batches: Sequence[Batch]) -> list[str]:
     start = max((index for index, batch in enumerate(batches) if batch.is_snapshot), default=0)
-    return batches[start:]
+    return [batch.folder for batch in batches[start:]]

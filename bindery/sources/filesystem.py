@@ -37,6 +37,12 @@ def read_small_file(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def delete_when_spark_ends(spark: SparkSession, path: str) -> None:
+    """Have Hadoop remove a folder, which this run must have made, when Spark's process exits."""
+    file_system, folder = _resolve(spark, path)
+    file_system.deleteOnExit(folder)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
     return resolved.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), resolved

@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class TableLayout(NamedTuple):
@@ -60,6 +61,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return table
 
 
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table without rows that has the named table's columns."""
+    return spark.range(0).select().to(StructType.fromDDL(LAYOUTS[name].schema))
+
+
 def _leaves_cores_idle(scan: DataFrame, cores: int) -> bool:
     splits = scan.rdd.getNumPartitions()
     if cores // 2 < splits <= 2 * cores:

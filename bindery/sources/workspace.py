@@ -6,8 +6,9 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bindery.sources.filesystem import literal_path
+from bindery.sources.filesystem import delete_when_spark_ends, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -42,7 +43,23 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def store(df: DataFrame, path: str) -> DataFrame:
+def with_row_key(df: DataFrame, name: str) -> DataFrame:
+    """Add a column that tells the rows apart. A checkpoint keeps it the same if tasks are run again."""
+    return checkpoint(df.withColumn(name, F.monotonically_increasing_id()))
+
+
+def store(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write the rows as Parquet to a path that must not exist yet, and return what it holds."""
-    df.write.parquet(path, mode="errorifexists")
+    df.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(literal_path(path))
+
+
+def working_copy(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+    """``store`` the rows in a new scratch folder, which lasts as long as the application.
+
+    Unlike a checkpoint, the copy can be read in part.
+    """
+    folder = scratch_folder(df.sparkSession, label)
+    copy = store(df, folder, partition_by)
+    delete_when_spark_ends(df.sparkSession, folder)
+    return copy

@@ -39,9 +39,8 @@ def each_delivery_once(feed: DataFrame) -> DataFrame:
 
 
 def defect() -> Column:
-    """What a message lacks, such as ``missing file_id, line``, or null if it is valid."""
-    missing = F.concat_ws(", ", *(F.when(F.col(name).isNull(), name) for name in REQUIRED_COLUMNS))
-    return F.concat(F.lit("missing "), F.nullif(missing, F.lit("")))
+    """The first thing that a message lacks, such as ``missing file_id``, or null if it is valid."""
+    return F.coalesce(*(F.when(F.col(name).isNull(), f"missing {name}") for name in REQUIRED_COLUMNS))
 
 
 def version() -> Column:

@@ -1,18 +1,23 @@
 """What the streaming jobs share: how they start, stop and restart without losing or doubling rows."""
 
 from abc import ABC, abstractmethod
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from bindery.sources.batch_table import BatchTable
 
+# Spark would silently skip a file dated a week before the newest, and a moved file keeps its date.
+_ANY_FILE_AGE = "36500d"
+
 
 class StreamingJob(ABC):
     """Keeps ``table`` current from the files that arrive in a folder.
 
     Spark's own checkpoint lies beside the tables in ``output_dir``. After a stop, Spark delivers the
     unfinished micro-batch again under the same number, and each table takes a number only once.
+    A file counts whatever its date, so Spark remembers the name of every file it has taken.
     """
 
     table: BatchTable
@@ -34,7 +39,7 @@ class StreamingJob(ABC):
         self, source_dir: str, interval: str | None = None, max_files_per_batch: int | None = None
     ) -> StreamingQuery:
         """Start the job. It polls at the ``interval``, or without one ends when it has caught up."""
-        reader = self.spark.readStream
+        reader = self.spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -57,8 +62,12 @@ class StreamingJob(ABC):
 
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
         name = f"micro-batch-{batch_id}"
-        if self.table.has_batch(name):
-            # Stateful operators commit their state only when their output is read to the end.
-            rows.write.format("noop").mode("append").save()
-        else:
-            self.write_batch(name, rows)
+        with ExitStack() as listings:
+            for table in vars(self).values():
+                if isinstance(table, BatchTable):
+                    listings.enter_context(table.listed_once())
+            if self.table.has_batch(name):
+                # Stateful operators commit their state only when their output is read to the end.
+                rows.write.format("noop").mode("append").save()
+            else:
+                self.write_batch(name, rows)

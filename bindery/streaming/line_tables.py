@@ -1,79 +1,86 @@
-"""Tables that follow the latest version of every line, whatever the order in which messages come."""
+"""Tables that follow the latest version of every line, whatever the order in which messages come.
+
+They are bucketed by file and by a long stretch of it, so a batch reads and rewrites only the buckets for
+which it has news. Choose ``num_buckets`` for the size that the table will reach, about one per gigabyte.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from bindery.operators.joins import broadcast_if_small
-from bindery.operators.lengths import measure_lines, raw_book_lengths
-from bindery.sources.batch_table import BatchTable, UpsertTable
+from bindery.operators.lengths import fold_measured_lines, measure_lines, raw_book_lengths
+from bindery.sources.batch_table import NUM_BUCKETS, BucketedTable
 from bindery.sources.workspace import checkpoint
 from bindery.streaming.feed import FEED_SCHEMA, PLACE, current_lines, defect, read_feed, version
 from bindery.streaming.job import StreamingJob
 
+# These are part of the stored layout, so they follow no setting. A block lies within one stretch.
+_STRETCH = ["file_id", "line_no div 65536"]
+_BLOCK = "line_no div 1024"
 
-class _Arrivals:
-    """One micro-batch's latest valid message for each place."""
 
-    def __init__(self, lines: DataFrame):
-        self.lines = checkpoint(lines)
-        self._files = broadcast_if_small(self.lines.select("file_id").distinct())
-        self._file_range = self._files.agg(F.min("file_id"), F.max("file_id")).first()
+def _upsert_newer(table: BucketedTable, name: str, arrivals: DataFrame) -> None:
+    """Write the arrivals that are newer than what the table has for their place."""
+    stored = table.read_buckets_of(arrivals).select(*PLACE, version().alias("stored"))
+    offered = arrivals.join(stored, PLACE, "left")
+    table.write(name, offered.where(F.col("stored").isNull() | (version() > F.col("stored"))))
 
-    def in_same_files(self, stored: DataFrame) -> DataFrame:
-        """The stored rows of the files that have news. The range lets the scan skip old files."""
-        nearby = stored.where(F.col("file_id").between(*self._file_range))
-        return nearby.join(self._files, "file_id", "left_semi")
 
-    def upsert_into(self, table: UpsertTable, name: str) -> None:
-        """Write the lines that are newer than what the table has for their place."""
-        stored = self.in_same_files(table.read()).select(*PLACE, version().alias("stored"))
-        offered = self.lines.join(stored, PLACE, "left")
-        newer = offered.where(F.col("stored").isNull() | (version() > F.col("stored")))
-        table.write(name, newer.sortWithinPartitions(PLACE))
+def _sharing(key: list[str], stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    return stored.join(broadcast_if_small(arrivals.select(key).distinct()), key, "left_semi")
 
 
 class LineUpsert(StreamingJob):
     """Keeps the current corpus lines, and sets each invalid message aside once with its ``reason``."""
 
-    def __init__(self, spark: SparkSession, output_dir: str):
+    def __init__(self, spark: SparkSession, output_dir: str, num_buckets: int = NUM_BUCKETS):
         super().__init__(spark, output_dir)
         schema = "file_id bigint, line_no bigint, delivery_id bigint, line string, sent_at timestamp"
-        self.table = UpsertTable(spark, f"{output_dir}/lines", schema, PLACE)
-        self.quarantine = BatchTable(spark, f"{output_dir}/quarantine", f"{FEED_SCHEMA}, reason string")
+        self.table = BucketedTable(spark, f"{output_dir}/lines", schema, PLACE, _STRETCH, num_buckets)
+        schema, key = f"{FEED_SCHEMA}, reason string", ["delivery_id"]
+        self.quarantine = BucketedTable(spark, f"{output_dir}/quarantine", schema, key, key, num_buckets)
 
     def stream(self, reader: DataStreamReader, source_dir: str) -> DataFrame:
         return read_feed(reader, source_dir)
 
     def write_batch(self, name: str, rows: DataFrame) -> None:
-        invalid = rows.withColumn("reason", defect()).where("reason IS NOT NULL").distinct()
-        self.quarantine.write(name, invalid.join(self.quarantine.read(), "delivery_id", "left_anti"))
-        _Arrivals(current_lines(rows)).upsert_into(self.table, name)
+        # A repeat replaces its earlier copy, so the quarantine need not be read.
+        self.quarantine.write(name, rows.withColumn("reason", defect()).dropna(subset="reason").distinct())
+        _upsert_newer(self.table, name, checkpoint(current_lines(rows)))
 
 
 class BookLengths(StreamingJob):
     """Keeps each file's books and their lengths.
 
-    A late or corrected line can split, join or renumber a file's books, so all books of a file with
-    news are replaced. They are worked out from a few stored facts per line, not from its text.
+    A few facts are stored about each line, and summed for each block of lines; only blocks with news are
+    summed again. A late or corrected line can split, join or renumber a file's books, so those of a file
+    with news are replaced, from the sums of its blocks.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str):
+    def __init__(self, spark: SparkSession, output_dir: str, num_buckets: int = NUM_BUCKETS):
         super().__init__(spark, output_dir)
-        facts = (
-            "file_id bigint, line_no bigint, delivery_id bigint, sent_at timestamp, "
-            "is_book_start boolean, is_empty boolean, is_indented boolean, real_words int"
-        )
-        books = "file_id bigint, book_idx int, first_line_no bigint, num_lines bigint, num_words bigint"
-        self.line_facts = UpsertTable(spark, f"{output_dir}/line_facts", facts, PLACE)
-        self.table = UpsertTable(spark, f"{output_dir}/book_lengths", books, ["file_id"])
+
+        def table(name: str, schema: str, key: list[str], bucket_by: list[str]) -> BucketedTable:
+            schema = f"file_id bigint, {schema}"
+            return BucketedTable(spark, f"{output_dir}/{name}", schema, key, bucket_by, num_buckets)
+
+        facts = "line_no bigint, is_book_start boolean, is_empty boolean, is_indented boolean"
+        lines = f"{facts}, real_words int, delivery_id bigint, sent_at timestamp"
+        sums = f"{facts}, real_words bigint, num_lines bigint, block bigint"
+        books = "book_idx int, first_line_no bigint, num_lines bigint, num_words bigint"
+        self.line_facts = table("line_facts", lines, PLACE, _STRETCH)
+        self.block_sums = table("block_sums", sums, ["file_id", "block"], ["file_id"])
+        self.table = table("book_lengths", books, ["file_id"], ["file_id"])
 
     def stream(self, reader: DataStreamReader, source_dir: str) -> DataFrame:
         return read_feed(reader, source_dir)
 
     def write_batch(self, name: str, rows: DataFrame) -> None:
-        arrivals = _Arrivals(measure_lines(current_lines(rows)))
-        arrivals.upsert_into(self.line_facts, name)
-        lines = checkpoint(arrivals.in_same_files(self.line_facts.read()))
-        books = raw_book_lengths(lines, break_on_file=True)
+        arrivals = checkpoint(measure_lines(current_lines(rows)).withColumn("block", F.expr(_BLOCK)))
+        _upsert_newer(self.line_facts, name, arrivals)
+        lines = self.line_facts.read_buckets_of(arrivals).withColumn("block", F.expr(_BLOCK))
+        self.block_sums.write(name, fold_measured_lines(_sharing(["file_id", "block"], lines, arrivals)))
+        sums = checkpoint(_sharing(["file_id"], self.block_sums.read_buckets_of(arrivals), arrivals))
+        books = raw_book_lengths(sums.drop("block"), break_on_file=True)
         self.table.write(name, books.withColumn("book_idx", F.col("book_id").cast("int")))

@@ -27,7 +27,7 @@ class FragmentSentiment(StreamingJob):
         return each_delivery_once(messages.where("line IS NOT NULL"))
 
     def write_batch(self, name: str, rows: DataFrame) -> None:
-        # Labelling reads the fragments twice, but the stateful step before it must run only once.
+        # A large word list reads the fragments twice, but the stateful step before it must run only once.
         fragments = checkpoint(split_on_delimiter(rows))
         self.table.write(name, self.scorer.first_sentiment(fragments, ["delivery_id", "frag_idx"]))
 

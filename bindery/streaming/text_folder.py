@@ -8,13 +8,14 @@ from bindery.operators.cleaning import clean_books
 from bindery.operators.lengths import with_word_count
 from bindery.sources.batch_table import BatchTable
 from bindery.sources.text_files import number_file_lines, with_origin
+from bindery.sources.workspace import checkpoint
 from bindery.streaming.job import StreamingJob
 
 
 class FilesToBooks(StreamingJob):
     """Appends each new file's books, cleaned and counted, once. A book ends with its file.
 
-    Files must appear complete, for instance by being moved into the folder.
+    Files must appear complete, for instance by being moved into the folder or one below it.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
@@ -23,10 +24,10 @@ class FilesToBooks(StreamingJob):
         self.table = BatchTable(spark, f"{output_dir}/books", schema)
 
     def stream(self, reader: DataStreamReader, source_dir: str) -> DataFrame:
-        return with_origin(reader.text(source_dir))
+        return with_origin(reader.text(source_dir, recursiveFileLookup=True))
 
     def write_batch(self, name: str, rows: DataFrame) -> None:
-        lines = number_file_lines(rows).selectExpr("path AS file_id", "line_no", "line")
+        lines = number_file_lines([rows], checkpoint).selectExpr("path AS file_id", "line_no", "line")
         books = group_lines_to_books(lines, break_on_file=True)
         books = books.selectExpr("file_id AS path", "int(book_id) AS book_idx", "text")
         self.table.write(name, with_word_count(clean_books(books)))

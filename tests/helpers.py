@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
-from contextlib import contextmanager
+import io
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -85,11 +86,19 @@ def rows(df):
     return _arrow_rows(df.toArrow())
 
 
+def plan_of(df):
+    """The DataFrame's physical plan as text."""
+    with redirect_stdout(io.StringIO()) as output:
+        df.explain()
+    return output.getvalue()
+
+
 def run_sql(sql, data_dir):
     """The query's result from DuckDB over the corpus folder."""
     with duckdb.connect() as connection:
-        for name in LAYOUTS:
-            connection.read_parquet(table_path(data_dir, name)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in LAYOUTS:
+                connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

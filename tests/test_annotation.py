@@ -1,12 +1,16 @@
 """The seven layers together."""
 
-from pyspark.ml import Pipeline
+import re
 
-from bindery.nlp.annotation import LAYERS, Annotator
-from bindery.nlp.stages import AnnotationStage, FlatteningStage, SentimentStage
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer
+
+from bindery.nlp.annotation import LAYERS
+from bindery.nlp.stages import AnnotationEstimator, FlatteningStage, SentimentStage
 from bindery.queries import inputs, language
+from bindery.sources.tables import read_table
 from tests import brute_force
-from tests.helpers import frame, rows, stored_rows, unordered
+from tests.helpers import frame, plan_of, rows, stored_rows, unordered
 
 
 def test_token_layers_line_up_and_agree_with_plain_python(spark, corpus_dir):
@@ -35,16 +39,35 @@ def test_every_book_has_all_its_finished_layers(spark, odd_dir):
         assert finished[book_id, "pos"][0] == len(tokens)
 
 
-def test_a_saved_annotator_works_in_a_pipeline_on_any_table(spark, odd_dir, tmp_path):
-    inputs.fit_annotator(spark, odd_dir).save(str(tmp_path))
+def test_the_plan_stays_flat_when_no_model_fits_a_broadcast(spark, strained, odd_dir):
+    books = read_table(spark, odd_dir, "book_texts")
+    plan = plan_of(inputs.fit_annotator(spark, odd_dir).annotate(books, ["book_id"]))
+    assert plan.count("FileScan") <= 3
+    assert len(re.findall(r"Exchange hashpartitioning\(book_id.*ENSURE_REQUIREMENTS", plan)) <= 1
+
+
+def test_repeated_rows_are_annotated_alike_by_the_reloaded_model(spark, odd_dir):
+    annotated = language.annotate_with_saved_model(spark, odd_dir).collect()
+    assert unordered(row[:4] for row in annotated) == unordered(stored_rows(odd_dir, "rated_passages"))
+    assert all(row.finished_sentence == "\n".join(brute_force.sentences(row.text)) for row in annotated)
+    assert len({(row.text, *row[4:]) for row in annotated}) == len({row.text for row in annotated})
+
+
+def test_a_saved_pipeline_gives_the_same_rows_on_any_table(spark, odd_dir, tmp_path):
     # The misspellings are made up for the test.
-    texts = frame(spark, "note int, text string", enumerate(["teh cats ran. bad mice", "", None]))
+    texts = frame(spark, "note int, body string", enumerate(["teh cats ran. bad mice", "", None]))
     stages = [
-        AnnotationStage(Annotator.load(spark, str(tmp_path))),
-        FlatteningStage(),
-        SentimentStage(inputs.read_scorer(spark, odd_dir), ["note"]),
+        SQLTransformer(statement="SELECT note, body AS text FROM __THIS__"),
+        AnnotationEstimator(["note"], **inputs.annotation_tables(spark, odd_dir)),
+        FlatteningStage(LAYERS[::-1]),
+        SentimentStage(inputs.read_scorer(spark, odd_dir)),
     ]
-    full, empty, missing = sorted(Pipeline(stages=stages).fit(texts).transform(texts).collect())
+    fitted = Pipeline(stages=stages).fit(texts)
+    fitted.save(str(tmp_path / "model"))
+    reloaded = PipelineModel.load(str(tmp_path / "model"))
+    assert reloaded.stages[1].getOrDefault("key") == ["note"]
+    full, empty, missing = sorted(reloaded.transform(texts).collect())
+    assert [full, empty, missing] == sorted(fitted.transform(texts).collect())
     assert full.finished_sentence == ["teh cats ran.", "bad mice"]
     assert full.finished_spell == ["the", "cat", "ran", ".", "bad", "mice"]
     assert full.finished_lemmas == ["the", "feline", "ran", ".", "bad", "Mouse"]

@@ -1,12 +1,14 @@
 """Forming books from lines, whole or in passages, and measuring them."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from bindery import settings
 from bindery.operators import books, lengths, statistics
+from bindery.operators.blocks import skip_other_blocks
 from bindery.operators.lines import head_lines
 from bindery.operators.passages import clean_passages, join_passages
 from bindery.sources.workspace import checkpoint
@@ -30,7 +32,9 @@ def assert_passages_equal_books(lines, texts):
     counted = [(book_id, text, brute_force.word_count(text)) for book_id, text in cleaned.items()]
     assert rows(join_passages(passages)) == unordered(counted)
     expected = brute_force.statistics(cleaned.values())
-    assert rows(statistics.corpus_statistics(passages)) == unordered([expected])
+    summary, pieces = statistics.statistics_and_book_lengths(passages)
+    assert rows(summary) == unordered([expected])
+    assert dict(rows(pieces)) == {n: len(re.split(brute_force.SPACES, cleaned[n])) for n in cleaned}
 
 
 @pytest.mark.parametrize("case", EDGE_CASES)
@@ -46,9 +50,10 @@ def test_passages_equal_whole_books_wherever_blocks_end(spark, strained, lines_p
         assert_passages_equal_books(table(spark, "corpus_lines", odd_corpus.placed(rng, texts)), texts)
 
 
+@pytest.mark.parametrize("apart", [1, 2000])
 @pytest.mark.parametrize("line", ["no marker and no full stop", "", "reserved .", "the", "in the"])
-def test_passages_stay_small_in_one_huge_book(spark, line):
-    lines = spark.range(20_000).select(F.lit(1).alias("file_id"), F.col("id").alias("line_no"))
+def test_passages_stay_small_in_one_huge_book(spark, line, apart):
+    lines = spark.range(20_000).select(F.lit(1).alias("file_id"), (F.col("id") * apart).alias("line_no"))
     with configured(spark, {settings.LINES_PER_BLOCK: 100}):
         passages = clean_passages(lines.withColumn("line", F.lit(line)))
         assert passages.agg(F.max(F.length("text"))).first()[0] <= 200 * (len(line) + 1)
@@ -109,6 +114,20 @@ def test_sample_has_the_right_size_and_ignores_partitioning(spark):
     assert books.sample_books(ids, fraction=1).count() == 40_000
 
 
+def test_selecting_books_before_the_shuffle_changes_none_of_them(spark, strained):
+    rng = random.Random(8)
+    lines = table(spark, "corpus_lines", odd_corpus.placed(rng, odd_corpus.odd_lines(rng, 2000)))
+    selected = clean_passages(lines, keep_book=lambda book_id: books.is_drawn(book_id, 0.2, 42))
+    expected = rows(books.sample_books(join_passages(clean_passages(lines)), 0.2))
+    assert rows(join_passages(selected)) == expected != []
+
+
+def test_only_wanted_blocks_reach_the_shuffle(spark):
+    lines = spark.range(200 * 1024).selectExpr("1L AS file_id", "id AS line_no")
+    wanted = frame(spark, "file_id long, block long", [(1, 7), (1, 90), (2, 8)])
+    assert rows(skip_other_blocks(lines, wanted).groupBy("block").count()) == [(7, 1024), (90, 1024)]
+
+
 def book_lengths(spark, values):
     return frame(spark, "book_id long, num_words int", enumerate(values))
 

@@ -43,9 +43,9 @@ def test_an_empty_sample_gives_zero_counts(run, inputs):
 
 def test_a_second_length_report_leaves_the_first_alone(run, inputs):
     run("length-report", *inputs, "--min-words", 4)
-    output = run("length-report", *inputs, "--min-words", 4, "--max-lines", 3)
+    output = run("length-report", *inputs, "--min-words", 7)
     assert rows(output("run-0001/length_frequency")) == [(10, 1), (6, 1)]
-    assert rows(output("run-0002/length_frequency")) == [(6, 1)]
+    assert rows(output("run-0002/length_frequency")) == [(10, 1)]
 
 
 def test_prepare_books(run, inputs):
@@ -82,6 +82,30 @@ def test_sentiment_with_listed_and_with_learned_weights(run, inputs, odd_dir, tm
     ]
 
 
+def test_annotation_and_sentiment_need_nothing_but_text(run, tmp_path):
+    # The misspelling is made up for the test.
+    text = "good happy zim\nbad sad zog\n" * 9 + "Hapy zogs\nzog\nnever zog"
+    folder = write_files(tmp_path / "text", {"1.txt": text})
+    annotated = run("annotate", folder)("run-0001/annotations").where("line_no = 19").first()
+    assert annotated.finished_spell == annotated.finished_lemmas == ["happy", "zog"]
+    assert (annotated.finished_stems, annotated.finished_pos) == (["happi", "zog"], ["NN", "NN"])
+    labelled = run("sentiment", folder)("run-0001/sentiment").where("line_no > 19")
+    assert rows(labelled.select("text", "sentiment")) == [("never zog", "positive"), ("zog", "negative")]
+
+
+def test_concordance_runs_across_inputs_but_not_across_books(run, inputs):
+    uses = run("concordance", *inputs, "--words", "Ran", "preface", "--width", 4)()
+    expected = [("a", "preface", "."), ("sat . the bad", "ran", ".")]
+    assert rows(uses.select("left_context", "token", "right_context")) == expected
+
+
+def test_a_query_keeps_its_model_where_it_is_told(spark, run, odd_dir, tmp_path):
+    output = run("query", "train_sentiment_model", "--data", odd_dir, "--keep-in", tmp_path / "model")
+    assert rows(spark.read.parquet(str(tmp_path / "model"))) == rows(output())
+    with pytest.raises(SystemExit, match="stores nothing"):
+        run("query", "count_books", "--data", odd_dir, "--keep-in", tmp_path / "other")
+
+
 def test_merging_a_delivery_twice_stores_it_once(run, inputs):
     run("merge", inputs[0], "--name", "monday")
     assert run("merge", inputs[0], "--name", "monday")("books/*").count() == 2

@@ -28,6 +28,10 @@ def test_neighbours_choose_the_correction_and_names_stay(spark):
         "Teh black cat purred",
         "the black Cas purred",
         *["then cal smiled"] * 6,
+        "the black CAQ purred",
+        "CAX stalled",
+        "Cam stalled",
+        "she saw Cam",
     ]
     assert changes(spark, sentences + background, dictionary) == {
         (0, 2): ("cat", "non_word"),
@@ -55,6 +59,21 @@ def test_most_slips_put_into_the_corpus_are_undone(spark, medium_dir):
     assert len(spoiled) < 0.0001 * sum(map(len, sentences))
 
 
+def test_some_slips_into_other_real_words_are_undone_and_hardly_any_made_worse(spark, medium_dir):
+    rng = random.Random(3)
+    listed = {word for word, _ in stored_rows(medium_dir, "spelling_words")}
+    sentences = [brute_force.tokens(line) for _, _, line in stored_rows(medium_dir, "corpus_lines")]
+    originals = {}
+    for number in rng.sample(range(len(sentences)), 1200):
+        index, word = rng.choice([*enumerate(sentences[number])] or [(0, "")])
+        if len(word) > 3 and word in listed and (real := listed & brute_force.one_edit_away(word) - {word}):
+            originals[number, index], sentences[number][index] = word, rng.choice(sorted(real))
+    found = changes(spark, map(" ".join, sentences), read_table(spark, medium_dir, "spelling_words"))
+    outcomes = [found[place] == (word, "real_word") for place, word in originals.items() if place in found]
+    assert sum(outcomes) > 0.05 * len(originals)
+    assert sum(outcomes) > 0.9 * len(outcomes)
+
+
 def test_every_token_keeps_its_row(spark, strained, odd_dir):
     tokens = language.context_spell_correct(spark, odd_dir).drop("corrected", "error_kind", "confidence")
     all_tokens = f"SELECT * EXCLUDE (corrected) FROM ({language_sql.CORRECTED_TOKENS})"

@@ -6,8 +6,9 @@ from bindery.plans.deliveries import BookStore, VocabularyStore
 from bindery.plans.resumable_annotation import ResumableAnnotation
 from bindery.queries import incremental, inputs
 from bindery.sources.tables import read_table
+from bindery.sources.text_files import read_lines
 from tests import brute_force
-from tests.helpers import lines_of, rows, stored_rows, unordered
+from tests.helpers import lines_of, rows, stored_rows, unordered, write_files
 
 
 def test_books_grow_over_any_number_of_deliveries(spark, tmp_path):
@@ -71,4 +72,13 @@ def test_tokens_written_just_before_a_crash_never_count(spark, odd_dir, tmp_path
     assert 0 < job.finished_files.read().count() < corpus.select("file_id").distinct().count()
     assert job.run(corpus, lexicon, instalments=1) == 1
     assert job.run(corpus, lexicon) == 0
-    assert rows(job.file_summary()) == expected_summary(odd_dir)
+    assert rows(job.file_summary().drop("path")) == expected_summary(odd_dir)
+
+
+def test_a_text_file_added_before_the_others_is_stored_once(spark, odd_dir, tmp_path):
+    job, lexicon = ResumableAnnotation(spark, str(tmp_path / "output")), inputs.read_lexicon(spark, odd_dir)
+    for name in ("b", "a"):
+        folder = write_files(tmp_path / "inbox", {f"{name}.txt": name})
+        assert job.run(read_lines(spark, folder), lexicon) == 1
+    stored = job.tokens().selectExpr("substring_index(path, '/', -1)", "token")
+    assert rows(stored) == [("a.txt", "a"), ("b.txt", "b")]

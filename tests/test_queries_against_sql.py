@@ -72,6 +72,8 @@ SQL_OF = {
     vocabulary.vocabulary_growth: vocabulary_sql.VOCABULARY_GROWTH,
     vocabulary.book_term_counts: vocabulary_sql.NUMBERED_TERM_COUNTS,
     vocabulary.book_keywords: vocabulary_sql.BOOK_KEYWORDS,
+    vocabulary.collocations: vocabulary_sql.COLLOCATIONS,
+    vocabulary.concordance: vocabulary_sql.CONCORDANCE,
     language.assemble_document: language_sql.DOCUMENT_LAYER,
     language.detect_sentences: language_sql.SENTENCES,
     language.tokenize: language_sql.TOKENS,

@@ -1,7 +1,5 @@
 """Properties of the physical plans that matter on a large input and show on a small one."""
 
-import contextlib
-import io
 import re
 
 import pytest
@@ -11,13 +9,7 @@ from bindery import settings
 from bindery.operators.books import assign_book_ids, book_sections
 from bindery.operators.passages import clean_passages
 from bindery.queries import language, lengths, lines, sentiment, statistics
-from tests.helpers import configured
-
-
-def plan_of(df):
-    with contextlib.redirect_stdout(io.StringIO()) as output:
-        df.explain()
-    return output.getvalue()
+from tests.helpers import configured, plan_of
 
 
 @pytest.mark.parametrize(

@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from bindery.nlp.sentiment import SentimentScorer
+from bindery.nlp.sentiment import NEGATORS, SentimentScorer
+from bindery.nlp.sentiment_seeds import learn_polarity_from_seeds
 from bindery.nlp.sentiment_training import labelled_passages, learn_polarity_words, train_sentiment_model
 from bindery.plans.evaluation import evaluate_sentiment_model
 from bindery.queries import inputs, lines, sentiment
@@ -46,11 +47,24 @@ def test_swapping_the_labels_reverses_every_weight(spark, small_dir):
     assert rows(weights) == rows(swapped.select("feature", -F.col("weight")))
 
 
+def baseline_accuracy(rated):
+    """How often the plain sum of a held-out passage's distinct feature weights has the right sign."""
+    weights = dict(rows(train_sentiment_model(labelled_passages(rated, False)).select("feature", "weight")))
+    right = []
+    for _, text, label in rows(labelled_passages(rated, held_out=True)):
+        features = set()
+        for sentence in brute_force.sentences(text):
+            words = [token.lower() for token in brute_force.tokens(sentence)]
+            features |= {"not_" * (before in NEGATORS) + word for before, word in zip(["", *words], words)}
+        right.append((sum(weights.get(feature, 0) for feature in features) >= 0) == (label == "positive"))
+    return sum(right) / len(right)
+
+
 def test_held_out_accuracy_is_high_and_owes_nothing_to_held_out_labels(spark, medium_dir, tmp_path):
     rated = read_table(spark, medium_dir, "rated_passages")
     result = evaluate_sentiment_model(rated, str(tmp_path))
     [(num_tested, accuracy)] = rows(result.accuracy)
-    assert accuracy > 0.8
+    assert accuracy >= max(0.8, baseline_accuracy(rated) - 0.02 - num_tested**-0.5)
     assert num_tested == sum(row[-1] for row in rows(result.confusion)) == result.predictions.count()
     swapped = rated.withColumn("label", F.expr(f"if(held_out, {SWAPPED_LABEL}, label)"))
     again = evaluate_sentiment_model(swapped, str(tmp_path))
@@ -73,3 +87,14 @@ def test_learned_labels_mostly_agree_with_the_word_list(spark, medium_dir):
     listed = inputs.read_scorer(spark, medium_dir).analyze(fragments, key)
     clear = rows(listed.where("sent_idx = 0 AND score != 0"))
     assert sum(learned[row[:3]] == row[-1] for row in clear) > 0.75 * len(clear)
+
+
+def test_weights_from_four_seeds_mostly_agree_with_the_word_list_however_rows_are_stored(spark, medium_dir):
+    key = ["file_id", "line_no", "frag_idx"]
+    fragments = lines.split_on_delimiter(spark, medium_dir)
+    weights = learn_polarity_from_seeds(fragments, key)
+    assert rows(weights) == rows(learn_polarity_from_seeds(fragments.repartition(3), key[::-1]))
+    learned = {row[:3]: row[-1] for row in rows(SentimentScorer(weights).first_labels(fragments, key))}
+    listed = inputs.read_scorer(spark, medium_dir).analyze(fragments, key)
+    clear = rows(listed.where("sent_idx = 0 AND score != 0"))
+    assert sum(learned[row[:3]] == row[-1] for row in clear) > 0.77 * len(clear)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bindery.sources import workspace
-from bindery.sources.batch_table import BatchTable, UpsertTable
+from bindery.sources.batch_table import BatchTable, BucketedTable, UpsertTable
 from bindery.sources.filesystem import next_run_folder
 from bindery.sources.tables import read_table, to_text_table
 from bindery.sources.text_files import read_corpus, read_lines
@@ -44,6 +44,21 @@ def test_inputs_follow_each_other_in_the_order_given(spark, strained, tmp_path):
     assert rows(corpus.drop("path")) == expected
 
 
+def test_subfolders_are_read_and_hidden_files_are_not(spark, tmp_path):
+    write_files(tmp_path, {"a.txt": "top", "_notes.txt": "hidden"})
+    write_files(tmp_path / "year=2025", {"b.txt": "nested", "c.txt": MARK})
+    assert rows(read_lines(spark, str(tmp_path)).drop("path")) == [(1, 1, "top"), (2, 1, "nested"), (3, 1, "")]
+
+
+def test_reduced_lines_are_stored_without_their_text(spark, tmp_path):
+    def measure(lines):
+        return lines.withColumn("chars", F.length("line")).drop("line")
+
+    measured = read_corpus(spark, [write_files(tmp_path, {"a.txt": "one\nthree"})], measure)
+    assert rows(measured.select("line_no", "chars")) == [(1, 3), (2, 5)]
+    assert "line" not in spark.read.parquet(*measured.inputFiles()).columns
+
+
 def test_only_a_table_in_too_few_pieces_is_spread(spark, small_dir, tmp_path):
     assert read_table(spark, small_dir, "corpus_lines", spread=True).rdd.getNumPartitions() == 4
     in_three_files = read_table(spark, small_dir, "corpus_lines").repartition(3)
@@ -97,6 +112,20 @@ def test_upserts_replace_all_rows_of_a_key_before_and_after_snapshots(spark, tmp
     assert [batch.number for batch in stored.batches() if batch.is_snapshot] == [3]
 
 
+def test_each_bucket_takes_snapshots_by_its_own_history(spark, tmp_path):
+    def open_table(num_buckets):
+        return BucketedTable(spark, str(tmp_path), SCHEMA, ["key"], ["key"], num_buckets, snapshot_every=2)
+
+    stored, expected = open_table(4), {}
+    for number, keys in enumerate([range(20), [1], [], [1], [1]]):
+        expected |= dict.fromkeys(keys, str(number))
+        stored.write(str(number), frame(spark, SCHEMA, [(key, str(number)) for key in keys]))
+        assert rows(stored.read()) == unordered(expected.items())
+    assert [path.parent.name[-1] for path in tmp_path.glob("*/*-snapshot")] == ["3"]
+    with pytest.raises(ValueError, match="has 4 buckets"):
+        open_table(8).read()
+
+
 def test_run_folders_come_after_the_latest(spark, tmp_path):
     output = tmp_path / "reports [2025]"
     assert next_run_folder(spark, str(output)) == f"{output}/run-0001"

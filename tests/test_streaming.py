@@ -1,5 +1,8 @@
 """The streaming jobs under repeats, corrections, late arrivals, restarts and crashes."""
 
+import os
+import time
+from collections import Counter
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -7,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from bindery.nlp.sentiment import SentimentScorer
+from bindery.sources import batch_table
 from bindery.streaming.line_tables import BookLengths, LineUpsert
 from bindery.streaming.monitors import FragmentSentiment, HourlyVolume, WordFrequencies
 from bindery.streaming.text_folder import FilesToBooks
@@ -17,6 +21,20 @@ def at(hours):
     return datetime(2025, 3, 1, tzinfo=UTC) + timedelta(hours=hours)
 
 
+def backdate(files):
+    """Date the files a month back, as if they had been moved in from an archive."""
+    for file in files:
+        os.utime(file, (time.time() - 30 * 86_400,) * 2)
+
+
+def deliver(spark, feed_dir, messages):
+    """Add a file of messages to the feed. Any but the first is dated a month back."""
+    earlier = set(Path(feed_dir).glob("*.parquet"))
+    table(spark, "line_feed", messages).coalesce(1).write.mode("append").parquet(feed_dir)
+    if earlier:
+        backdate(set(Path(feed_dir).glob("*.parquet")) - earlier)
+
+
 EARLY = [
     (1, 1, 1, "isbn good", at(0), at(0)),
     (2, 1, 3, "bad. bad", at(1.5), at(2.5)),
@@ -44,10 +62,11 @@ def replay(request, spark, tmp_path, monkeypatch):
             return job_class(spark, str(tmp_path / "output"), *models)
 
         for messages in (EARLY, LATE):
-            table(spark, "line_feed", messages).coalesce(1).write.mode("append").parquet(feed_dir)
+            deliver(spark, feed_dir, messages)
             if request.param != "restart":
                 crash_after_writing(new_job(), feed_dir, monkeypatch)
             new_job().catch_up(feed_dir)
+        new_job().catch_up(feed_dir)
         return new_job()
 
     return run
@@ -70,13 +89,38 @@ def test_the_latest_version_of_a_line_wins_and_broken_messages_are_set_aside(rep
     job = replay(LineUpsert)
     expected = [(1, 1, 1, "isbn good"), (1, 3, 2, "bad. bad"), (1, 4, 7, "good"), (2, 1, 4, "")]
     assert rows(job.read().drop("sent_at")) == expected
-    assert rows(job.quarantine.read().select("delivery_id", "reason")) == [(5, "missing file_id, line")]
+    assert rows(job.quarantine.read().select("delivery_id", "reason")) == [(5, "missing file_id")]
 
 
 def test_a_correction_that_removes_a_marker_joins_two_books(replay):
     assert rows(replay(BookLengths).read()) == [(1, 1, 1, 3, 5), (2, 0, 1, 1, 1)]
 
 
+@pytest.mark.parametrize("job_class", [LineUpsert, BookLengths])
+def test_a_one_line_correction_touches_one_bucket_of_each_table(spark, tmp_path, monkeypatch, job_class):
+    job, feed_dir = job_class(spark, str(tmp_path / "output")), str(tmp_path / "feed")
+    deliver(spark, feed_dir, [(n, n % 20, n * 700, "isbn a", None, at(0)) for n in range(200)])
+    job.catch_up(feed_dir)
+
+    scanned, listings = set(), Counter()
+    find_paths, literal_path = batch_table.find_paths, batch_table.literal_path
+
+    def counted_listing(session, folder, pattern):
+        listings[folder] += pattern.startswith("*/")
+        return find_paths(session, folder, pattern)
+
+    monkeypatch.setattr(batch_table, "find_paths", counted_listing)
+    monkeypatch.setattr(batch_table, "literal_path", lambda path: scanned.add(Path(path)) or literal_path(path))
+    deliver(spark, feed_dir, [(999, 1, 21 * 700, "b c d", None, at(1))])
+    job.catch_up(feed_dir)
+
+    touched = scanned | set(tmp_path.glob("output/*/*-micro-batch-1/bucket=*"))
+    buckets = {(folder.parents[1].name, folder.name) for folder in touched}
+    assert set(Counter(name for name, _ in buckets).values()) == set(listings.values()) == {1}
+    if job_class is BookLengths:
+        assert rows(job.read().where("file_id = 1 AND book_idx < 3")) == [(1, 1, 700, 2, 5), (1, 2, 28700, 1, 2)]
+
+
 def test_each_message_is_labelled_once(spark, replay):
     scorer = SentimentScorer(table(spark, "polarity_words", [("bad", -1)]))
     labels = rows(replay(FragmentSentiment, scorer).read().select("delivery_id", "sentiment"))
@@ -102,8 +146,10 @@ def test_each_file_adds_its_books_once(spark, tmp_path, monkeypatch):
     folder = write_files(tmp_path / "inbox", {"a.txt": content, "empty.txt": ""})
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 8}):
         crash_after_writing(new_job(), folder, monkeypatch)
-    write_files(folder, {"b.txt": content, "c.txt": "goes on"})
-    new_job().catch_up(folder)
+    write_files(Path(folder, "archive"), {"b.txt": content, "c.txt": "goes on"})
+    backdate(Path(folder, "archive").iterdir())
+    for _ in range(2):
+        new_job().catch_up(folder)
     books = [(Path(path).name, *book) for path, *book in rows(new_job().read())]
     per_copy = [(1, " 1  b", 3), (2, "", 1)]
     expected = [(name, *book) for name in ("a.txt", "b.txt") for book in per_copy]

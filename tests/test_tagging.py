@@ -41,6 +41,11 @@ def test_neighbours_settle_an_ambiguous_word_and_endings_a_new_one(spark, strain
     assert tags(spark, fit(spark, training), sentences) == ["DT NN", "TO VB", "DT NN VBD RB"]
 
 
+def test_any_number_of_tags_can_be_learned(spark):
+    tagger = fit(spark, [f"w{number}/T{number} next/N{number}" for number in range(1250)])
+    assert tags(spark, tagger, ["w7 next", "w1249 next"]) == ["T7 N7", "T1249 N1249"]
+
+
 def test_without_examples_every_token_is_a_noun(spark, tmp_path):
     fit(spark, []).save(str(tmp_path / "model"))
     assert tags(spark, PosTagger.load(spark, str(tmp_path / "model")), ["so 🌙"]) == ["NN NN"]

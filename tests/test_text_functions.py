@@ -56,6 +56,13 @@ def test_cleaning_deletes_only_free_standing_lower_case_phrases(spark):
     assert_maps(spark, text.clean_text("text"), expected)
 
 
+def test_a_phrase_stays_after_a_letter_with_any_number_of_accents(spark):
+    accents = "\N{COMBINING ACUTE ACCENT}" * 1000
+    kept = [f"e{accents}isbn", f"𐐨{accents}isbn", "𐐨isbn", f"1{accents}copyright{accents}isbn"]
+    expected = {**dict(zip(kept, kept)), f" {accents}isbn": f" {accents}", f"e{accents} isbn": f"e{accents} "}
+    assert_maps(spark, text.strip_metadata("text"), expected)
+
+
 def test_cleaning_options(spark):
     cleaned = text.clean_text("text", trim="control", lowercase=True, phrases=["[c]", "^ e-book"])
     assert_maps(spark, cleaned, {"\x00\tA [C] ^ E-book isbn\n": "a   isbn"})
