@@ -1,5 +1,6 @@
 """Running array code over a table's texts, in batches of bounded size."""
 
+import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from bindery.llm.tables import columns_except
+from bindery.llm.tables import columns_except, shuffle_partitions
 
 BATCH_BYTES = 4 * 2**20
 _BYTES_PER_ROW = 64
@@ -67,6 +68,20 @@ def map_groups(
     return table.groupBy(*key).applyInArrow(run, schema)
 
 
+def count_pools(table: DataFrame, pool_rows: int) -> int:
+    """How many pools keep the table's rows to about ``pool_rows`` in each."""
+    return max(math.ceil(table.count() / pool_rows), 1)
+
+
+def map_pools(
+    table: DataFrame, num_pools: int, by: Sequence[str], compute: Callable[[pa.Table], Columns], schema: str
+) -> DataFrame:
+    """The rows that ``compute`` makes of each ``pool``. A hash of the ``by`` columns picks a row's pool."""
+    pooled = table.withColumn("pool", F.pmod(F.xxhash64(*by), F.lit(num_pools)).cast("int"))
+    dealt = pooled.repartitionById(min(num_pools, shuffle_partitions(table)), "pool")
+    return map_groups(dealt, ["pool"], compute, schema)
+
+
 def _regrouped(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that end as soon as they hold ``limit`` bytes of text."""
     held, room = [], limit

@@ -4,7 +4,6 @@ Only the lengths are shuffled. They are dealt at random into pools of bounded si
 by a local search. A pool wastes less than one sequence on its last, partly filled one.
 """
 
-import math
 import zlib
 from collections import defaultdict
 from collections.abc import Callable
@@ -17,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bindery.llm import arrays
-from bindery.llm.batches import Columns, map_batches, map_groups
+from bindery.llm.batches import Columns, count_pools, map_batches, map_pools
 from bindery.llm.bins import pack_sizes
 from bindery.llm.bpe import ENCODING_BATCH_BYTES, share_tokenizer
-from bindery.llm.tables import settle, shuffle_partitions
+from bindery.llm.tables import settle
 from bindery.llm.tokenizer import ID_TYPE, Tokenizer
 
 CAPACITY = 2048
@@ -51,11 +50,8 @@ def pack_documents(
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
     pieces = settle(map_batches(texts, cut, _PIECES, ENCODING_BATCH_BYTES))
 
-    num_pools = max(math.ceil(pieces.count() / pool_pieces), 1)
-    pooled = pieces.withColumn("pool", F.expr(f"int(pmod(xxhash64(doc_id, piece, ids_crc32), {num_pools}))"))
-    pooled = pooled.repartitionById(min(num_pools, shuffle_partitions(docs)), "pool")
-    schema = f"{_PIECES}, sequence_id long, offset long"
-    packed = map_groups(pooled, ["pool"], partial(_pack_pool, capacity), schema)
+    pack, schema = partial(_pack_pool, capacity), f"{_PIECES}, sequence_id long, offset long"
+    packed = map_pools(pieces, count_pools(pieces, pool_pieces), ["doc_id", "piece", "ids_crc32"], pack, schema)
     return packed if with_ids else packed.drop("ids")
 
 

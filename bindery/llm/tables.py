@@ -38,13 +38,13 @@ def shuffle_partitions(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Inner-join a table with one row per key to rows of which any share may have the same key.
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join a table with one row per key to rows of which any share may have the same key.
 
     The rows of a key are scattered by ``spread_by``, and its entry is copied to just those places.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows))))
-    copies = salted.select(key, "_salt").distinct().join(table, key)
+    copies = salted.select(key, "_salt").distinct().join(table, key, how)
     return salted.join(copies, [key, "_salt"]).drop("_salt")
 
 
