@@ -1,10 +1,10 @@
 """An exact Jaccard self-join of word shingles, by prefix trees, and the classes that its links form.
 
 1. Equal sets are reduced to one, and each set is put in the corpus-wide order of rising frequency.
-2. Sets are dealt into blocks of bounded size, similar ones mostly together. Each block is a trie, and is
-   joined with itself.
-3. Two similar sets share a token among their rarest few. So a set then visits the tries of just those
-   blocks with which it shares one, which finds every remaining link.
+2. Sets are dealt into small circles, similar ones mostly together. Each circle is a trie, and is joined
+   with itself. Where similar sets fill several circles, the most typical of them sits in each.
+3. Every set also lives in one block, a larger trie of bounded size. Two similar sets share a token among
+   their rarest few, so a set visits just the blocks with which it shares one. That finds every other link.
 
 Links within a class that is already known change nothing. Step 3 does not look for them, so a huge group
 of near copies costs time in proportion to its size and not to its pairs.
@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bindery.llm.batches import Columns, map_groups
+from bindery.llm.components import connected_components, with_smallest_labels
 from bindery.llm.set_trie import SetTrie
 from bindery.llm.shingles import ordered_sets, profile_sets
 from bindery.llm.tables import columns_except, identified_texts, salted_join, settle
-from bindery.operators.graphs import connected_components
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -30,6 +30,8 @@ BLOCK_TOKENS = 2**19
 
 # What a set costs a trie besides its tokens, in tokens.
 _SET_OVERHEAD = 128
+# Joining near copies with each other takes time by the square of their number.
+_SETS_PER_CIRCLE = 48
 
 
 def similarity_classes(
@@ -96,11 +98,11 @@ class _TrieJoin:
 
     def find_classes(self, sets: DataFrame) -> DataFrame:
         """``id, label, links`` for the linked sets, where ``links`` is null."""
-        # A second deal cuts a large group into other blocks than the first, which ties those together.
+        # A second deal brings together most of the similar sets that the first has parted.
         places = self._deal(sets, deals=2)
-        known = settle(_components(self._join_within_blocks(sets, places)))
+        known = connected_components(self._join_within_circles(sets, places).select("id", "leader"))
         homes = places.where("deal = 0").join(known, "id", "left")
-        homes = settle(homes.selectExpr("id", "block", "coalesce(label, id) AS label"))
+        homes = settle(homes.selectExpr("id", "block", "circle AS searched", "coalesce(label, id) AS label"))
 
         postings = settle(self._postings(sets, homes))
         per_label = postings.groupBy("token", "label").count().groupBy("token")
@@ -110,39 +112,57 @@ class _TrieJoin:
         rank = F.expr("struct(label = largest AS is_largest, label)")
         ranked = settle(salted_join(postings, contested, "token", "id").withColumn("rank", rank))
         edges = self._join_across_blocks(sets, homes, ranked, ranked.where("NOT rank.is_largest"))
-        edges = edges.select("id", "leader").union(known.select("id", "label"))
-        return _with_smallest_labels(_components(edges)).withColumn("links", F.lit(None).cast("long"))
+        edges = edges.select("id", "leader").union(homes.select("id", "label"))
+        return with_smallest_labels(connected_components(edges)).withColumn("links", F.lit(None).cast("long"))
 
     def count_all_links(self, sets: DataFrame) -> DataFrame:
         """``id, label, links`` for the linked sets. Each pair meets in exactly one trie."""
         places = self._deal(sets, deals=1)
-        homes = places.select("id", "block")
+        homes = places.selectExpr("id", "block", "block AS searched")
         ranked = self._postings(sets, homes).withColumn("rank", F.col("block"))
         across = self._join_across_blocks(sets, homes, ranked, ranked)
-        edges = settle(self._join_within_blocks(sets, places).union(across))
+        seats = places.where("NOT alone").selectExpr("id", "block", "0L AS lot", "false AS visits")
+        edges = settle(self._search_tries(seats.join(_contents(sets), "id")).union(across))
         links = edges.groupBy("id").agg(F.sum("links").alias("links"))
-        return _with_smallest_labels(_components(edges)).join(links, "id")
+        return with_smallest_labels(connected_components(edges.select("id", "leader"))).join(links, "id")
 
     def _deal(self, sets: DataFrame, deals: int) -> DataFrame:
-        """``id, deal, block, alone``. Sets with the same min-hash share a block, or several if need be."""
+        """``id, deal, block, circle, alone, hub``. Sets with the same min-hash share blocks and circles.
+
+        If they fill several circles, their ``hub`` is the one whose rarest shingles are least rare: most
+        likely the original, to which copies are similar even where they are not similar to each other.
+        """
         keys = [F.expr(f"array_min(transform(tokens, t -> xxhash64({deal}, t)))") for deal in range(deals)]
-        keyed = sets.select("id", "weight", F.posexplode(F.array(*keys)).alias("deal", "key"))
-        places = self._with_lots(settle(keyed), "key")
-        return settle(places.selectExpr("id", "deal", "xxhash64(key, lot) AS block", "total = weight AS alone"))
+        typicality = F.expr("struct(size(tokens) - size AS unshared, tokens[0] AS rarest, id) AS typicality")
+        keyed = sets.select("id", "weight", typicality, F.posexplode(F.array(*keys)).alias("deal", "key"))
+        places = self._with_lots(settle(keyed), "key", "count(*) AS members", "max(typicality).id AS hub")
+        places = places.withColumn("circles", F.expr(f"greatest(lots, ceil(members / {_SETS_PER_CIRCLE}))"))
+        # A circle has the same name as a block if it has the same members.
+        places = places.selectExpr(
+            "id",
+            "deal",
+            "xxhash64(key, lots, lot) AS block",
+            "xxhash64(key, circles, pmod(xxhash64(key, id), circles)) AS circle",
+            "members = 1 AS alone",
+            "IF(circles > 1, hub, NULL) AS hub",
+        )
+        return settle(places)
 
-    def _with_lots(self, rows: DataFrame, key: str) -> DataFrame:
-        """Split each key's rows into ``lot``s that weigh about as much as a block may, or less."""
-        totals = rows.groupBy(key).agg(F.sum("weight").alias("total"))
-        lot = F.pmod(F.xxhash64(key, "id"), F.ceil(F.col("total") / self.block_tokens))
-        return salted_join(rows, totals, key, "id").withColumn("lot", lot)
+    def _with_lots(self, rows: DataFrame, key: str, *aggregates: str) -> DataFrame:
+        """Split each key's rows into so many ``lots`` that a ``lot`` weighs about as much as a block may."""
+        lots = f"ceil(sum(weight) / {self.block_tokens}) AS lots"
+        totals = rows.groupBy(key).agg(*map(F.expr, [lots, *aggregates]))
+        return salted_join(rows, totals, key, "id").withColumn("lot", F.pmod(F.xxhash64(key, "id"), "lots"))
 
     def _postings(self, sets: DataFrame, homes: DataFrame) -> DataFrame:
         prefixes = sets.selectExpr("id", "size", "weight", "slice(tokens, 1, int(prefix)) AS token")
         return prefixes.join(homes, "id").withColumn("token", F.explode("token"))
 
-    def _join_within_blocks(self, sets: DataFrame, places: DataFrame) -> DataFrame:
-        seats = places.where("NOT alone").selectExpr("id", "block", "0L AS lot", "false AS visits")
-        return self._search_tries(sets, seats)
+    def _join_within_circles(self, sets: DataFrame, places: DataFrame) -> DataFrame:
+        seat = "circle AS block", "0L AS lot", "false AS visits"
+        members = places.where("NOT alone").selectExpr("id", *seat).join(_contents(sets), "id")
+        hubs = places.where("hub IS NOT NULL").selectExpr("hub AS id", *seat).distinct()
+        return self._search_tries(members.unionByName(salted_join(hubs, _contents(sets), "id", "block")))
 
     def _join_across_blocks(
         self, sets: DataFrame, homes: DataFrame, postings: DataFrame, travellers: DataFrame
@@ -153,18 +173,22 @@ class _TrieJoin:
         )
         numerator, denominator = self.threshold.as_integer_ratio()
         fits = f"most * {denominator} >= size * {numerator} AND size * {denominator} >= least * {numerator}"
-        visits = travellers.join(hosts, "token").where(f"top_rank > rank AND host != block AND {fits}")
+        visits = travellers.join(hosts, "token").where(f"top_rank > rank AND host != searched AND {fits}")
         visits = settle(visits.selectExpr("id", "weight", "host AS block").distinct())
         visits = settle(self._with_lots(visits, "block").selectExpr("id", "block", "lot", "true AS visits"))
         residents = homes.join(visits.select("block", "lot").distinct(), "block")
-        return self._search_tries(sets, visits.union(residents.selectExpr("id", "block", "lot", "false")))
+        seats = visits.union(residents.selectExpr("id", "block", "lot", "false"))
+        return self._search_tries(seats.join(_contents(sets), "id"))
 
-    def _search_tries(self, sets: DataFrame, seats: DataFrame) -> DataFrame:
-        seated = seats.join(sets.select("id", "size", "copies", "tokens"), "id")
+    def _search_tries(self, seated: DataFrame) -> DataFrame:
         search = partial(_search_block, self.threshold)
         return map_groups(seated, ["block", "lot"], search, "id long, leader long, links long")
 
 
+def _contents(sets: DataFrame) -> DataFrame:
+    return sets.select("id", "size", "copies", "tokens")
+
+
 def _search_block(threshold: Fraction, block: pa.Table) -> Columns:
     """Probe the residents' trie with the visitors or, if there are none, with the residents.
 
@@ -189,13 +213,3 @@ def _search_block(threshold: Fraction, block: pa.Table) -> Columns:
         leaders[merging[leaders]] = merging.argmax()
     linked = links > 0
     return ids[linked], ids[leaders[linked]], links[linked]
-
-
-def _components(edges: DataFrame) -> DataFrame:
-    return connected_components(edges.selectExpr("id AS a", "leader AS b")).toDF("id", "label")
-
-
-def _with_smallest_labels(components: DataFrame) -> DataFrame:
-    components = settle(components)
-    smallest = components.groupBy("label").agg(F.min("id").alias("smallest"))
-    return salted_join(components, smallest, "label", "id").selectExpr("id", "smallest AS label")

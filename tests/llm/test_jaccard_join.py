@@ -56,17 +56,31 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
     assert [row[-1] for row in rows(classes)] == [0, 0, 2, 3, 4]
 
 
-def test_a_huge_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    seats_per_step, search_tries = [], jaccard_join._TrieJoin._search_tries
+@pytest.fixture
+def seats_per_step(monkeypatch):
+    """How many sets each step of a join sends to its tries."""
+    counts, search_tries = [], jaccard_join._TrieJoin._search_tries
 
-    def counting(join, sets, seats):
-        seats_per_step.append(seats.count())
-        return search_tries(join, sets, seats)
+    def counting(join, seated):
+        counts.append(seated.count())
+        return search_tries(join, seated)
 
     monkeypatch.setattr(jaccard_join._TrieJoin, "_search_tries", counting)
+    return counts
+
+
+def test_a_huge_group_of_near_copies_is_not_compared_pair_by_pair(spark, seats_per_step):
     rng = random.Random(0)
     centre = prose(rng, 200)
     texts = [f"{mutated(rng, centre, 1)} tail{n}" for n in range(2000)]
     classes = similarity_classes(documents(spark, texts), block_tokens=10_000)
     assert rows(classes.groupBy("component_id").count()) == [(0, 2000)]
     assert sum(seats_per_step) < 4 * len(texts)
+
+
+def test_nor_are_copies_that_resemble_only_their_original(spark, seats_per_step):
+    original = " ".join(f"word{place}" for place in range(100))
+    texts = [" ".join([original, *(f"tail{n}-{place}" for place in range(20))]) for n in range(2000)]
+    classes = similarity_classes(documents(spark, [*texts, original]), block_tokens=10_000)
+    assert rows(classes.groupBy("component_id").count()) == [(0, 2001)]
+    assert sum(seats_per_step) < 4 * len(texts)
