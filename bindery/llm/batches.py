@@ -97,6 +97,8 @@ def _regrouped(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Rec
                 held, room = [], limit
     if held:
         yield pa.concat_batches(held)
+    # A worker outlives its task, and would keep the freed buffers while it is idle.
+    pa.default_memory_pool().release_unused()
 
 
 def _let_workers_import(spark: SparkSession) -> None:
