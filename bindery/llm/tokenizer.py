@@ -1,9 +1,14 @@
-"""A byte-level BPE vocabulary with word ends, read from a ``tokenizers`` JSON file."""
+"""Byte-level BPE vocabularies, read from ``tokenizers`` JSON files.
+
+Two kinds are understood: lossless ones, and those that lower-case, drop white space and mark word ends.
+They differ in how a text is cut into pieces. The pieces of both go through the same merge transducer.
+"""
 
 import codecs
 import json
 import re
 import string
+from abc import ABC, abstractmethod
 from functools import lru_cache
 
 import numpy as np
@@ -16,15 +21,19 @@ from bindery.llm.merges import MergeTransducer
 
 ID_TYPE = np.dtype("<u4")
 
-# The normalisation and word splitting that a file must declare.
-_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_NORMALIZERS = [
+# The pieces of a lossless vocabulary, which its file implies.
+_LOSSLESS_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_LOSSLESS_PRE_TOKENIZER = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+
+# The normalisation and word splitting that a file with word ends must declare.
+_WORD_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-_PRE_TOKENIZERS = [
-    {"type": "Split", "pattern": {"Regex": _PIECE}, "behavior": "Removed", "invert": True},
+_WORD_PRE_TOKENIZERS = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PIECE}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
@@ -33,6 +42,7 @@ _INVISIBLE_BYTES = [byte for byte in range(256) if not chr(byte).isprintable() o
 _BYTE_LETTERS = [
     chr(256 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte) for byte in range(256)
 ]
+_BYTE_OF_LETTER = {letter: byte for byte, letter in enumerate(_BYTE_LETTERS)}
 _END_OF_CYRILLIC = 0x500
 _PLAIN_PUNCTUATION = string.punctuation.replace("'", "")
 
@@ -40,8 +50,8 @@ _PLAIN_PUNCTUATION = string.punctuation.replace("'", "")
 class Decoder:
     """A state machine from ids to text. It holds back the bytes of a character until that is complete."""
 
-    def __init__(self, spellings: np.ndarray, separator: bytes):
-        self._spellings = spellings
+    def __init__(self, spellings: dict[int, bytes], separator: bytes = b""):
+        self._spellings = np.array([spellings.get(number, b"") for number in range(max(spellings) + 1)], object)
         self._separator = separator
         self._utf8 = codecs.getincrementaldecoder("utf-8")("replace")
         self._lead = b""
@@ -60,49 +70,91 @@ class Decoder:
         return self._utf8.decode(b"", final=True)
 
 
-class Tokenizer:
+class Tokenizer(ABC):
     """Gives the ids that the ``tokenizers`` library gives without added special tokens or truncation."""
 
-    def __init__(self, definition: str):
-        config = json.loads(definition)
-        _check_supported(config)
-        vocabulary, self.word_end = config["model"]["vocab"], config["model"]["end_of_word_suffix"]
+    def __init__(self, config: dict, piece: str, normalizer: normalizers.Normalizer | None = None):
+        model = config["model"]
+        vocabulary, self.word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         self.special_ids = {token["content"]: token["id"] for token in config["added_tokens"]}
-        self.names = {number: name for name, number in (vocabulary | self.special_ids).items()}
+        self.ids = vocabulary | self.special_ids
         self.transducer = MergeTransducer(
-            [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in config["model"]["merges"]]
+            [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in model["merges"]]
         )
         self._inner_symbols = np.array([vocabulary[letter] for letter in _BYTE_LETTERS], np.int32)
         self._last_symbols = np.array([vocabulary[letter + self.word_end] for letter in _BYTE_LETTERS])
-
         self._special = re.compile(f"({'|'.join(map(re.escape, self.special_ids)) or '(?!)'})")
-        self._normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
-        self._splitter = pre_tokenizers.Split(Regex(_PIECE), "removed", invert=True)
+        self._normalize = normalizer.normalize_str if normalizer else str
+        self._splitter = pre_tokenizers.Split(Regex(piece), "removed", invert=True)
+
+    @abstractmethod
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text as a binary value. Each distinct piece is merged only once."""
+
+    def decoder(self, readable: bool) -> Decoder:
+        """A decoder to what the library gives or, if ``readable``, to the normalised text."""
+        return Decoder({number: self._spell(name) for name, number in self.ids.items()})
+
+    def _spell(self, name: str) -> bytes:
+        if name in self.special_ids:
+            return name.encode() + b" " * bool(self.word_end)
+        letters = name.removesuffix(self.word_end)
+        return bytes(map(_BYTE_OF_LETTER.get, letters)) + b" " * (letters != name)
+
+    def _split(self, text: str) -> list[str]:
+        pieces = []
+        for part in self._special.split(text):
+            if part in self.special_ids:
+                pieces.append(part)
+            else:
+                pieces.extend(piece for piece, _ in self._splitter.pre_tokenize_str(self._normalize(part)))
+        return pieces
+
+    def _encode_lists(self, pieces: pa.Array, bounds: np.ndarray) -> pa.Array:
+        distinct = pieces.dictionary_encode()
+        return arrays.join_lists(self._encode_pieces(distinct.dictionary).take(distinct.indices), bounds)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        data, bounds = arrays.flat_bytes(pieces)
+        symbols = self._inner_symbols[data]
+        last = bounds[1:][np.diff(bounds) > 0] - 1
+        symbols[last] = self._last_symbols[data[last]]
+        tokens, token_bounds = self.transducer.run(symbols, bounds)
+        special = pa.array([np.array(n, ID_TYPE).tobytes() for n in self.special_ids.values()], pa.binary())
+        found = special.take(pc.index_in(pieces, pa.array(list(self.special_ids), pa.string())))
+        return pc.coalesce(found, arrays.as_binary(tokens.astype(ID_TYPE), token_bounds))
+
+
+class _LosslessTokenizer(Tokenizer):
+    """Keeps every byte, so the ids decode to the very text."""
+
+    def __init__(self, config: dict):
+        super().__init__(config, _LOSSLESS_PIECE)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        pieces = pa.array(map(self._split, texts.fill_null("").to_pylist()), pa.large_list(pa.string()))
+        return self._encode_lists(pieces.flatten(), pieces.offsets.to_numpy())
+
+
+class _WordEndTokenizer(Tokenizer):
+    """Lower-cases and drops white space, so each distinct word needs cutting into pieces only once."""
+
+    def __init__(self, config: dict):
+        super().__init__(config, _WORD_PIECE, normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]))
         letters = [letter for letter in map(chr, range(_END_OF_CYRILLIC)) if letter.isalpha()]
         lowered = zip(letters, pc.utf8_lower(letters).to_pylist())
-        self._plain_letters = "".join(a for a, b in lowered if self._normalizer.normalize_str(a) == b)
+        self._plain_letters = "".join(a for a, b in lowered if self._normalize(a) == b)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text as a binary value. Each distinct word and piece is worked out once."""
         words = arrays.split_words(texts)
-        pieces, bounds = self._pieces(words.vocabulary.cast(pa.string()))
-        pieces = pieces.dictionary_encode()
-        word_ids = arrays.join_lists(self._encode_pieces(pieces.dictionary).take(pieces.indices), bounds)
+        word_ids = self._encode_lists(*self._pieces(words.vocabulary.cast(pa.string())))
         return arrays.join_lists(word_ids.take(words.codes), words.bounds)
 
     def decoder(self, readable: bool) -> Decoder:
-        """A decoder to the tokens' names between spaces or, if ``readable``, to the normalised text."""
-        byte_of = {letter: byte for byte, letter in enumerate(_BYTE_LETTERS)}
-        spellings = np.full(max(self.names) + 1, b"", object)
-        for number, name in self.names.items():
-            if not readable:
-                spellings[number] = name.encode()
-            elif name in self.special_ids:
-                spellings[number] = f"{name} ".encode()
-            else:
-                letters = name.removesuffix(self.word_end)
-                spellings[number] = bytes(map(byte_of.get, letters)) + b" " * (letters != name)
-        return Decoder(spellings, b"" if readable else b" ")
+        """Such a file names no decoder, so the library gives the tokens' names with spaces between them."""
+        if readable:
+            return super().decoder(readable)
+        return Decoder({number: name.encode() for name, number in self.ids.items()}, separator=b" ")
 
     def _pieces(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The normalised pieces of each word, some of them empty, and their bounds.
@@ -119,44 +171,30 @@ class Tokenizer:
         counts = np.bincount(owners, minlength=len(words))
         return pieces.take(np.argsort(owners, kind="stable")), arrays.bounds_of(counts)
 
-    def _split(self, word: str) -> list[str]:
-        pieces = []
-        for part in self._special.split(word):
-            if part in self.special_ids:
-                pieces.append(part)
-            else:
-                found = self._splitter.pre_tokenize_str(self._normalizer.normalize_str(part))
-                pieces.extend(piece for piece, _ in found)
-        return pieces
-
-    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
-        data, bounds = arrays.flat_bytes(pieces)
-        symbols = self._inner_symbols[data]
-        last = bounds[1:][np.diff(bounds) > 0] - 1
-        symbols[last] = self._last_symbols[data[last]]
-        tokens, token_bounds = self.transducer.run(symbols, bounds)
-        special = pa.array([np.array(n, ID_TYPE).tobytes() for n in self.special_ids.values()], pa.binary())
-        found = special.take(pc.index_in(pieces, pa.array(list(self.special_ids), pa.string())))
-        return pc.coalesce(found, arrays.as_binary(tokens.astype(ID_TYPE), token_bounds))
-
 
 @lru_cache(maxsize=1)
 def tokenizer_for(definition: str) -> Tokenizer:
     """The tokenizer of a file's contents, built once in each process."""
-    return Tokenizer(definition)
-
-
-def _check_supported(config: dict) -> None:
+    config = json.loads(definition)
+    normalizer, pre_tokenizer, decoder = (config[step] or {} for step in ("normalizer", "pre_tokenizer", "decoder"))
+    if config["model"].get("end_of_word_suffix"):
+        kind = _WordEndTokenizer
+        steps = normalizer.get("normalizers"), pre_tokenizer.get("pretokenizers"), decoder
+        has_known_steps = steps == (_WORD_NORMALIZERS, _WORD_PRE_TOKENIZERS, {})
+    else:
+        kind = _LosslessTokenizer
+        splits_as_usual = _LOSSLESS_PRE_TOKENIZER.items() <= pre_tokenizer.items()
+        has_known_steps = splits_as_usual and not normalizer and decoder.get("type") == "ByteLevel"
+    if not (has_known_steps and _has_plain_options(config)):
+        raise ValueError("Only byte-level BPE is supported, either lossless or lower-casing with word ends")
+    return kind(config)
+
+
+def _has_plain_options(config: dict) -> bool:
     model_options = ("dropout", "continuing_subword_prefix", "ignore_merges")
-    token_options = ("normalized", "single_word", "lstrip", "rstrip")
-    is_supported = (
-        (config["normalizer"] or {}).get("normalizers") == _NORMALIZERS
-        and (config["pre_tokenizer"] or {}).get("pretokenizers") == _PRE_TOKENIZERS
-        and config["decoder"] is None
-        and config["model"].get("end_of_word_suffix")
-        and not any(config["model"].get(option) for option in model_options)
+    token_options = ["single_word", "lstrip", "rstrip", *(["normalized"] if config["normalizer"] else [])]
+    return (
+        not any(config["model"].get(option) for option in model_options)
         and not any(token[option] for token in config["added_tokens"] for option in token_options)
         and all(re.fullmatch(r"<\|\w+\|>", token["content"]) for token in config["added_tokens"])
     )
-    if not is_supported:
-        raise ValueError("Only lower-casing byte-level BPE tokenizers with word ends are supported")

@@ -1,6 +1,7 @@
 """The merge transducer, the tokenizer and the decoder."""
 
 import itertools
+import json
 import random
 import sys
 from pathlib import Path
@@ -10,13 +11,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from bindery.llm import bpe
 from bindery.llm.arrays import bounds_of
 from bindery.llm.merges import MergeTransducer, sufficient_lookahead
 from bindery.llm.tokenizer import ID_TYPE, tokenizer_for
 from tests.helpers import rows
-from tests.llm.documents import ODD_TEXTS, documents
+from tests.llm.documents import ODD_TEXTS, documents, odd_corpus
 
 
 @pytest.fixture(scope="module")
@@ -106,6 +108,19 @@ def test_stored_ids_decode_as_in_the_round_trip(spark, tokenizer_path):
     assert {text: decoded for _, text, _, _, decoded in in_two_steps}["Hello, World!"] == "hello , world ! "
 
 
-def test_another_kind_of_tokenizer_is_refused(spark, tokenizer_path):
-    with pytest.raises(ValueError, match="word ends"):
-        bpe.encode(documents(spark, []), str(Path(tokenizer_path).with_name("byte_bpe_50k.json")))
+def test_a_lossless_vocabulary_gives_the_ids_of_the_library_and_the_text_back(spark, tokenizer_path):
+    path = str(Path(tokenizer_path).with_name("byte_bpe_50k.json"))
+    library, texts = Tokenizer.from_file(path), [*odd_corpus().values(), " " * 5000 + "-" * 5001]
+    results = rows(bpe.round_trip(documents(spark, texts), path).select("text", "ids", "decoded"))
+    assert len(results) == len(texts)
+    for text, ids, decoded in results:
+        assert decoded == (text or "")
+        assert np.frombuffer(ids, ID_TYPE).tolist() == library.encode(decoded, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_another_kind_of_tokenizer_is_refused(spark, tokenizer_path, tmp_path, name):
+    config = json.loads(Path(tokenizer_path).with_name(name).read_text())
+    (tmp_path / name).write_text(json.dumps(config | {"normalizer": {"type": "NFKD"}}))
+    with pytest.raises(ValueError, match="Only byte-level BPE"):
+        bpe.encode(documents(spark, []), str(tmp_path / name))
