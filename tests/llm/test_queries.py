@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from bindery.llm import queries, queries_sql
+from bindery.llm.__main__ import QUERIES, main
 from tests.helpers import assert_same_table, rows, run_sql, stored_rows, unordered
 from tests.llm import brute_force
 from tests.llm.test_packing import assert_sound_packing
@@ -59,3 +60,9 @@ def test_line_counts_add_up(spark, documents_dir):
     for doc_id, n_lines, n_removed, text in results:
         assert n_lines - n_removed == (text.count("\n") + 1 if text else 0)
         assert n_removed or (text or "") == texts[doc_id]
+
+
+def test_the_command_line_offers_each_query_and_stores_its_result(spark, small_dir, tmp_path):
+    assert len(QUERIES) == 10
+    main(["license_scan", "--data", small_dir, "--output", str(tmp_path / "report")])
+    assert rows(spark.read.parquet(str(tmp_path / "report"))) == rows(queries.license_scan(spark, small_dir))
