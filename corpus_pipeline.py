@@ -5,6 +5,8 @@ return the columns of ``docs``. Nulls, repeated rows and extra columns are treat
 ``bindery.llm`` describes, and an empty table gives an empty result.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,9 @@ from bindery.llm.packing import pack_documents
 from bindery.llm.queries import default_tokenizer
 from bindery.llm.substring_dedup import remove_repeated_passages
 from bindery.llm.tables import columns_except, set_others_aside
+from bindery.session import session_builder
 from bindery.sources.tables import table_path
-from bindery.sources.workspace import scratch_folder, store
+from bindery.sources.workspace import store, working_copy
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,10 +62,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each one's result in the shared folder."""
-    folder = scratch_folder(spark, "corpus-pipeline")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read again.
+
+    The results stay in ``output_dir`` under the stages' names. Without it they go to the shared folder, for
+    as long as the application runs.
+    """
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        result = stage(spark, docs, sf_dir)
+        docs = store(result, f"{output_dir}/{name}") if output_dir else working_copy(result, name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="a folder with documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the stages' results")
+    args = parser.parse_args()
+    run(session_builder("corpus-pipeline").getOrCreate(), args.data, args.output)
