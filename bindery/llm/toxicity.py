@@ -6,7 +6,7 @@ own languages to it, and set how much evidence makes a document toxic.
 
 import math
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Set
 from functools import partial
 from typing import NamedTuple
 
@@ -20,6 +20,7 @@ from bindery.llm import arrays
 from bindery.llm.batches import Columns, map_batches, with_computed
 from bindery.llm.clause_grammar import Grammar, Kind
 from bindery.llm.tables import identified_texts, settle
+from bindery.sources.workspace import working_copy
 
 MAX_TRAINING_ROWS = 200_000
 
@@ -43,6 +44,7 @@ _PLAIN = (Kind.OTHER, 1.0)
 _EXPECTED_INSULTS = 50
 _TOXIC_SHARE_OF_INSULTS = 0.95
 _LEAST_STRENGTH = 0.25
+_CERTAIN_STRENGTH = 0.999
 _COPY_SHINGLE_WORDS = 5
 _COPY_MIN_HASHES = 4
 
@@ -75,11 +77,11 @@ def fit_toxicity_model(
     labels = labels.dropna(subset=["doc_id", "toxic"])
     labels = labels.groupBy("doc_id").agg(F.expr("max(int(toxic)) > 0 AS toxic"))
     labels = settle(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows))
-    texts = identified_texts(docs)
-    weights = settle(_weigh_against_copies(texts.join(F.broadcast(labels), "doc_id")))
+    sample = working_copy(identified_texts(docs).join(F.broadcast(labels), "doc_id"), "labelled")
+    weights = settle(_weigh_against_copies(sample))
     if weights.select("toxic").distinct().count() < 2:
         return ToxicityModel()
-    examples = texts.join(F.broadcast(weights), "doc_id")
+    examples = sample.drop("toxic").join(F.broadcast(weights), "doc_id")
     # Words look better on the documents they were learned from, so the curve is fitted on others.
     is_aside = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
     trial = ToxicityModel(_learn_insults(examples.where(~is_aside)) | LEXICON)
@@ -126,10 +128,10 @@ def _min_hashes(batch: pa.RecordBatch) -> Columns:
 def _learn_insults(examples: DataFrame) -> dict[str, tuple[Kind, float]]:
     """The words that may well be insults, with the probability of that as their strength.
 
-    An insult's documents are nearly all toxic. Those of any other word are as toxic as the average.
+    An insult's documents are nearly all toxic. Those of any other word are as toxic as the average. A
+    document with a certain insult needs no other explanation, so it casts no doubt on its other words.
     """
-    uses = map_batches(examples, _count_words, "word string, toxic double, clean double")
-    uses = settle(uses.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+    uses = settle(_word_uses(examples, unless=frozenset()))
     num_words, toxic, clean = uses.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     share = toxic / (toxic + clean) if toxic else 1
     if share >= _TOXIC_SHARE_OF_INSULTS:
@@ -139,14 +141,26 @@ def _learn_insults(examples: DataFrame) -> dict[str, tuple[Kind, float]]:
         + F.col("toxic") * math.log(_TOXIC_SHARE_OF_INSULTS / share)
         + F.col("clean") * math.log((1 - _TOXIC_SHARE_OF_INSULTS) / (1 - share))
     )
-    strengths = uses.select("word", F.round(1 / (1 + F.exp(-log_odds)), 6).alias("strength"))
-    found = strengths.where(F.col("strength") >= _LEAST_STRENGTH).collect()
-    return {word: (Kind.INSULT, strength) for word, strength in found}
+    strength = F.round(1 / (1 + F.exp(-log_odds)), 6)
 
+    def insults(counts: DataFrame, least: float) -> dict[str, tuple[Kind, float]]:
+        found = counts.where(strength >= least).select("word", strength).collect()
+        return {word: (Kind.INSULT, value) for word, value in found}
 
-def _count_words(batch: pa.RecordBatch) -> Columns:
-    """For each word, the weight of the toxic and of the clean documents that have it."""
-    distinct = pa.array((set(_tokens(text)) for text in batch["text"].to_pylist()), pa.list_(pa.string()))
+    certain = insults(uses, _CERTAIN_STRENGTH)
+    unexplained = _word_uses(examples.where("toxic"), unless=frozenset(certain)).drop("clean")
+    return insults(unexplained.join(uses.drop("toxic"), "word"), _LEAST_STRENGTH) | certain
+
+
+def _word_uses(examples: DataFrame, unless: Set[str]) -> DataFrame:
+    """For each word, the weight of the ``toxic`` and ``clean`` documents with it and none of ``unless``."""
+    uses = map_batches(examples, partial(_count_words, unless), "word string, toxic double, clean double")
+    return uses.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+
+
+def _count_words(unless: Set[str], batch: pa.RecordBatch) -> Columns:
+    sets = (set(_tokens(text)) for text in batch["text"].to_pylist())
+    distinct = pa.array((found if unless.isdisjoint(found) else () for found in sets), pa.list_(pa.string()))
     words = distinct.flatten().dictionary_encode()
     rows = arrays.owners_of(distinct.offsets.to_numpy())
     weights, is_toxic = np.asarray(batch["weight"])[rows], np.asarray(batch["toxic"])[rows]
