@@ -151,4 +151,5 @@ def _verdicts(scored: DataFrame) -> DataFrame:
         "reading",
         F.expr("if(is_listed, 'real_word', 'non_word') AS error_kind"),
         "confidence",
+        "is_ever_name",
     )
