@@ -3,10 +3,11 @@
 This is the noisy-channel model of Mays, Damerau and Mercer, "Context Based Spelling Correction"
 (1991). A doubtful token has several readings: itself, and the dictionary words one edit away. A
 reading is scored by how often it would be written this way, times how likely it is beside the two
-neighbouring tokens. All counts come from the corpus being corrected, less the token under scrutiny.
+neighbouring tokens. Where two words were seldom seen together, their endings stand in for them, which
+catches slips of inflection. All counts come from the corpus being corrected, less the token under scrutiny.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bindery.nlp.edits import filed_keys, sought_keys
@@ -18,6 +19,8 @@ from bindery.sources.workspace import checkpoint
 # The share of words that are mistyped, and the effective number of ways to mistype one letter.
 SLIP_RATE = 0.01
 SLIPS_PER_LETTER = 10
+# A slip that makes a real word survives proof-reading so many times more often than any other.
+REAL_WORD_SURVIVAL = 5
 # How many genuine uses to credit a word with beyond those seen. Outside the dictionary, every
 # letter makes it less likely that a new word comes so close to a listed one by chance.
 LISTED_WORD_PRIOR = 2
@@ -32,6 +35,8 @@ MIN_VARIETY = 10
 
 _SIDES = ("previous", "following")
 _CONTEXT = ("previous", "word", "following")
+_ENDING_LETTERS = 2
+_SHORT_WORD_LETTERS = 4
 
 
 def context_spell_correct(
@@ -54,7 +59,7 @@ def context_spell_correct(
     tallies = F.count("*").alias("count"), F.count_if(is_capitalised & is_later).alias("as_name")
     contexts = checkpoint(tokens.groupBy(*_CONTEXT).agg(*tallies))
     pairs = Lookup(_pair_counts(contexts), "pair")
-    words = checkpoint(_word_counts(pairs.table, spelling_words))
+    words = checkpoint(_with_ending_uses(checkpoint(_word_counts(pairs.table, spelling_words))))
 
     context = F.concat_ws(" ", *_CONTEXT)
     verdicts = _verdicts(_score_readings(contexts, words, pairs)).where(F.col("confidence") >= min_confidence)
@@ -91,6 +96,21 @@ def _word_counts(pair_counts: DataFrame, spelling_words: DataFrame) -> DataFrame
     )
 
 
+def _ending(word: str) -> str:
+    """SQL for a word's last letters. A short word is mostly a function word, and stands for itself."""
+    return f"if(length({word}) <= {_SHORT_WORD_LETTERS}, {word}, '-' || right({word}, {_ENDING_LETTERS}))"
+
+
+def _ending_pair(first: str, second: str) -> Column:
+    return F.expr(f"{_ending(first)} || ' ' || {_ending(second)}")
+
+
+def _with_ending_uses(words: DataFrame) -> DataFrame:
+    ending = F.expr(_ending("word"))
+    totals = words.groupBy(ending.alias("ending")).agg(F.sum("uses").alias("ending_uses"))
+    return Lookup(totals, "ending").attach(words, ending)
+
+
 def _readings(words: DataFrame) -> DataFrame:
     """The ``readings`` of each word that has any besides itself: at most about 54 per letter.
 
@@ -103,7 +123,7 @@ def _readings(words: DataFrame) -> DataFrame:
     near = near.where("freq > uses OR NOT is_listed").selectExpr("word AS slip", "neighbour AS word")
 
     def reading(prior: str) -> str:
-        return f"struct(word AS reading, uses, previous_variety, following_variety, {prior} AS prior)"
+        return f"struct(word AS reading, uses, ending_uses, previous_variety, following_variety, {prior} AS prior)"
 
     slips = f"(uses + {LISTED_WORD_PRIOR}) * {SLIP_RATE}D / ({SLIPS_PER_LETTER} * length(word))"
     others = near.join(words, "word").groupBy(F.col("slip").alias("word"))
@@ -123,19 +143,26 @@ def _score_readings(contexts: DataFrame, words: DataFrame, pairs: Lookup) -> Dat
     readings = Lookup(_readings(words), "word", key_counts=words.select("word", "uses"))
     contexts = readings.attach(contexts).where("readings IS NOT NULL").select(*_CONTEXT)
     total = words.agg(F.sum("uses")).first()[0] or 1
-    shares = Lookup(words.select("word", (F.col("uses") / total).alias("share"), "uses"), "word", "uses")
+    shares = f"uses / {total} AS share", f"ending_uses / {total} AS ending_share"
+    shares = Lookup(words.selectExpr("word", "uses", *shares), "word", "uses")
     contexts = shares.attach_each(checkpoint(contexts), {f"{side}_": F.col(side) for side in _SIDES})
 
     scored = readings.attach(contexts).selectExpr("*", "inline(readings)").drop("readings")
-    pair_keys = {
-        "previous_": F.concat_ws(" ", "previous", "reading"),
-        "following_": F.concat_ws(" ", "reading", "following"),
-    }
-    scored = pairs.attach_each(scored, pair_keys).withColumn("itself", F.expr("int(reading = word)"))
-    likelihood = F.col("prior")
+    adjacent = {"previous_": ("previous", "reading"), "following_": ("reading", "following")}
+    scored = pairs.attach_each(scored, {side: F.concat_ws(" ", *pair) for side, pair in adjacent.items()})
+    endings = pairs.table.groupBy(_ending_pair("split(pair, ' ')[0]", "split(pair, ' ')[1]").alias("endings"))
+    endings = Lookup(endings.agg(F.sum("count").alias("ending_count")), "endings")
+    scored = scored if endings.is_small else checkpoint(scored)
+    scored = endings.attach_each(scored, {side: _ending_pair(*pair) for side, pair in adjacent.items()})
+    own_ending = f"int({_ending('reading')} = {_ending('word')}) AS own_ending"
+    scored = scored.selectExpr("*", "int(reading = word) AS itself", own_ending)
+
+    likelihood = F.expr(f"prior * if(is_listed AND reading != word, {REAL_WORD_SURVIVAL}, 1)")
     for side in _SIDES:
         variety = f"({side}_variety + {MIN_VARIETY})"
-        beside = f"zeroifnull({side}_count) - itself + {variety} * {side}_share"
+        by_chance = f"{side}_ending_share * (ending_uses - own_ending)"
+        affinity = f"(zeroifnull({side}_ending_count) - own_ending + 1) / ({by_chance} + 1)"
+        beside = f"zeroifnull({side}_count) - itself + {variety} * {side}_share * {affinity}"
         likelihood *= F.expr(f"({beside}) / (uses - itself + {variety})")
     return scored.withColumn("likelihood", likelihood)
 
