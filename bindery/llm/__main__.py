@@ -16,10 +16,11 @@ QUERIES = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Apply one training-data operator to a folder's documents, and write its report as Parquet."""
-    parser = ArgumentParser("bindery.llm", description=main.__doc__, formatter_class=RawDescriptionHelpFormatter)
+    parser = ArgumentParser("bindery.llm", description=main.__doc__)
     parser.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the reports below")
-    parser.add_argument("--data", required=True, help="a folder with documents.parquet, and labels for toxicity")
+    parser.add_argument("--data", required=True, help="a folder with the documents, and labels for toxicity")
     parser.add_argument("--output", required=True, help="a new path for the result")
+    parser.formatter_class = RawDescriptionHelpFormatter
     parser.epilog = "\n".join(f"{name:18}{run.__doc__.splitlines()[0]}" for name, run in QUERIES.items())
     args = parser.parse_args(argv)
     QUERIES[args.name](session_builder().getOrCreate(), args.data).write.parquet(args.output)

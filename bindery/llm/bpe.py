@@ -36,8 +36,8 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 def decode(table: DataFrame, tokenizer_path: str, readable: bool = False) -> DataFrame:
     """Add the ``decoded`` form of each row's ``ids``. Null ids give the empty string.
 
-    By default that is what the ``tokenizers`` library gives: the text or, for a vocabulary with word ends, the
-    tokens' names between spaces. ``readable`` makes that the normalised text, with a space after each word.
+    By default that is what the ``tokenizers`` library gives: the text or, for a vocabulary with word ends,
+    the tokens' names between spaces. ``readable`` makes that the normalised text, a space after each word.
     """
     tokenizer = share_tokenizer(table.sparkSession, tokenizer_path)
 

@@ -20,13 +20,15 @@ from bindery.sources.workspace import working_copy
 
 POOL_EDGES = 2**18
 
+_REACHED = "id long, label long, rank long"
+
 
 def connected_components(edges: DataFrame, pool_edges: int = POOL_EDGES, seed: int = 0) -> DataFrame:
     """From a table of two ids, each linked ``id`` and, as its ``label``, some member of its component."""
     edges = edges.toDF("a", "b").where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     edges = working_copy(edges.distinct(), "edges")
     num_pools = count_pools(edges, pool_edges)
-    reached = map_pools(edges, num_pools, ["a", "b"], partial(_contract, seed), "id long, label long, rank long")
+    reached = map_pools(edges, num_pools, ["a", "b"], partial(_contract, seed), _REACHED)
     merges = settle(reached.groupBy("id").agg(F.min_by("label", "rank").alias("label")))
     if num_pools == 1:
         return merges
@@ -35,7 +37,8 @@ def connected_components(edges: DataFrame, pool_edges: int = POOL_EDGES, seed: i
         edges = salted_join(edges, merges.toDF(end, "label"), end, other_end)
         edges = edges.select(other_end, F.col("label").alias(end))
     later = connected_components(edges, pool_edges, seed + 1).toDF("label", "final")
-    return salted_join(merges, later, "label", "id", "left").selectExpr("id", "coalesce(final, label) AS label")
+    merges = salted_join(merges, later, "label", "id", "left")
+    return merges.selectExpr("id", "coalesce(final, label) AS label")
 
 
 def with_smallest_labels(components: DataFrame) -> DataFrame:

@@ -51,7 +51,8 @@ def pack_documents(
     pieces = settle(map_batches(texts, cut, _PIECES, ENCODING_BATCH_BYTES))
 
     pack, schema = partial(_pack_pool, capacity), f"{_PIECES}, sequence_id long, offset long"
-    packed = map_pools(pieces, count_pools(pieces, pool_pieces), ["doc_id", "piece", "ids_crc32"], pack, schema)
+    num_pools = count_pools(pieces, pool_pieces)
+    packed = map_pools(pieces, num_pools, ["doc_id", "piece", "ids_crc32"], pack, schema)
     return packed if with_ids else packed.drop("ids")
 
 

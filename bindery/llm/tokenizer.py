@@ -51,7 +51,7 @@ class Decoder:
     """A state machine from ids to text. It holds back the bytes of a character until that is complete."""
 
     def __init__(self, spellings: dict[int, bytes], separator: bytes = b""):
-        self._spellings = np.array([spellings.get(number, b"") for number in range(max(spellings) + 1)], object)
+        self._spellings = np.array([spellings.get(n, b"") for n in range(max(spellings) + 1)], object)
         self._separator = separator
         self._utf8 = codecs.getincrementaldecoder("utf-8")("replace")
         self._lead = b""
@@ -140,7 +140,8 @@ class _WordEndTokenizer(Tokenizer):
     """Lower-cases and drops white space, so each distinct word needs cutting into pieces only once."""
 
     def __init__(self, config: dict):
-        super().__init__(config, _WORD_PIECE, normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]))
+        normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        super().__init__(config, _WORD_PIECE, normalizer)
         letters = [letter for letter in map(chr, range(_END_OF_CYRILLIC)) if letter.isalpha()]
         lowered = zip(letters, pc.utf8_lower(letters).to_pylist())
         self._plain_letters = "".join(a for a, b in lowered if self._normalize(a) == b)
@@ -176,7 +177,9 @@ class _WordEndTokenizer(Tokenizer):
 def tokenizer_for(definition: str) -> Tokenizer:
     """The tokenizer of a file's contents, built once in each process."""
     config = json.loads(definition)
-    normalizer, pre_tokenizer, decoder = (config[step] or {} for step in ("normalizer", "pre_tokenizer", "decoder"))
+    normalizer, pre_tokenizer, decoder = (
+        config[step] or {} for step in ("normalizer", "pre_tokenizer", "decoder")
+    )
     if config["model"].get("end_of_word_suffix"):
         kind = _WordEndTokenizer
         steps = normalizer.get("normalizers"), pre_tokenizer.get("pretokenizers"), decoder
