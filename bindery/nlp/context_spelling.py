@@ -123,7 +123,8 @@ def _readings(words: DataFrame) -> DataFrame:
     near = near.where("freq > uses OR NOT is_listed").selectExpr("word AS slip", "neighbour AS word")
 
     def reading(prior: str) -> str:
-        return f"struct(word AS reading, uses, ending_uses, previous_variety, following_variety, {prior} AS prior)"
+        counts = "uses, ending_uses, previous_variety, following_variety"
+        return f"struct(word AS reading, {counts}, {prior} AS prior)"
 
     slips = f"(uses + {LISTED_WORD_PRIOR}) * {SLIP_RATE}D / ({SLIPS_PER_LETTER} * length(word))"
     others = near.join(words, "word").groupBy(F.col("slip").alias("word"))

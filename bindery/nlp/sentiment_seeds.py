@@ -1,7 +1,7 @@
 """Learning word weights from a corpus and a few seed words, without any ratings.
 
 Words of one polarity tend to share sentences (Turney, "Thumbs Up or Thumbs Down?", 2002). So a word's weight
-is the average mood of the rest of its sentences, as a share of that around the seeds. The first round knows
+is the average mood of the rest of its sentences, as a share of that around the seeds. The first pass knows
 only the seeds, and each further one uses the weights of the last. Sums are of integers, so the same
 sentences give the same weights in any order.
 """
@@ -32,11 +32,11 @@ def learn_polarity_from_seeds(
     key: Sequence[str],
     positive: Sequence[str] = POSITIVE_SEEDS,
     negative: Sequence[str] = NEGATIVE_SEEDS,
-    rounds: int = 3,
+    passes: int = 3,
 ) -> DataFrame:
     """A ``word, weight`` list for ``SentimentScorer``. ``key`` tells the rows of ``texts`` apart.
 
-    ``rounds`` is how many steps polarity may spread from the seeds. With many more it drifts to topics.
+    ``passes`` is how many steps polarity may spread from the seeds. With many more it drifts to topics.
     """
     seeds = {word.lower(): SEED_WEIGHT for word in positive} | {word.lower(): -SEED_WEIGHT for word in negative}
     if not seeds:
@@ -48,7 +48,7 @@ def learn_polarity_from_seeds(
     tokens = tokenize_in_context(detect_sentences(texts.select(*key, "text").repartition(*key)))
     tokens = tokens.withColumns({"word": F.lower("token"), "sign": F.when(follows_negator(), -1).otherwise(1)})
     tokens = tokens.where(starts_with_letter("word") & ~F.col("word").isin(*NEGATORS))
-    for _ in range(rounds):
+    for _ in range(passes):
         company = _company(Lookup(weights, "word").attach(tokens), [*key, "sent_idx"])
         weights = _weights(checkpoint(company.withColumn("seed", seed_weights[F.col("word")])))
     return weights
