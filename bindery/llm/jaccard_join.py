@@ -4,10 +4,12 @@
 2. Sets are dealt into small circles, similar ones mostly together. Each circle is a trie, and is joined
    with itself. Where similar sets fill several circles, the most typical of them sits in each.
 3. Every set also lives in one block, a larger trie of bounded size. Two similar sets share a token among
-   their rarest few, so a set visits just the blocks with which it shares one. That finds every other link.
+   their rarest few, so a set visits just the blocks with which it shares one, and only if enough tokens
+   remain after it on both sides. That finds every other link.
 
 Links within a class that is already known change nothing. Step 3 does not look for them, so a huge group
-of near copies costs time in proportion to its size and not to its pairs.
+of near copies costs time in proportion to its size and not to its pairs. So does a huge group that shares
+a template but has too much text of its own to be linked.
 """
 
 from fractions import Fraction
@@ -15,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bindery.llm.batches import Columns, map_groups
@@ -32,6 +34,8 @@ BLOCK_TOKENS = 2**19
 _SET_OVERHEAD = 128
 # Joining near copies with each other takes time by the square of their number.
 _SETS_PER_CIRCLE = 48
+# Whether a posting can have a partner among others, given their ``_size_bounds``.
+_FITS = "least_size <= reach AND size <= most_reach"
 
 
 def similarity_classes(
@@ -104,23 +108,19 @@ class _TrieJoin:
         homes = places.where("deal = 0").join(known, "id", "left")
         homes = settle(homes.selectExpr("id", "block", "circle AS searched", "coalesce(label, id) AS label"))
 
-        postings = settle(self._postings(sets, homes))
-        per_label = postings.groupBy("token", "label").count().groupBy("token")
-        largest = F.max_by("label", F.struct("count", "label")).alias("largest")
-        contested = per_label.agg(largest, F.count("*").alias("labels")).where("labels > 1")
         # The largest class of a token ranks above all others, so none of its sets has to travel.
         rank = F.expr("struct(label = largest AS is_largest, label)")
-        ranked = settle(salted_join(postings, contested, "token", "id").withColumn("rank", rank))
-        edges = self._join_across_blocks(sets, homes, ranked, ranked.where("NOT rank.is_largest"))
+        ranked = _contested(self._postings(sets, homes)).withColumn("rank", rank)
+        edges = self._join_across_blocks(sets, ranked, ranked.where("NOT rank.is_largest"))
         edges = edges.select("id", "leader").union(homes.select("id", "label"))
         return with_smallest_labels(connected_components(edges)).withColumn("links", F.lit(None).cast("long"))
 
     def count_all_links(self, sets: DataFrame) -> DataFrame:
         """``id, label, links`` for the linked sets. Each pair meets in exactly one trie."""
         places = self._deal(sets, deals=1)
-        homes = places.selectExpr("id", "block", "block AS searched")
-        ranked = self._postings(sets, homes).withColumn("rank", F.col("block"))
-        across = self._join_across_blocks(sets, homes, ranked, ranked)
+        homes = places.selectExpr("id", "block", "block AS searched", "block AS label")
+        ranked = _contested(self._postings(sets, homes)).withColumn("rank", F.col("block"))
+        across = self._join_across_blocks(sets, ranked, ranked)
         seats = places.where("NOT alone").selectExpr("id", "block", "0L AS lot", "false AS visits")
         edges = settle(self._search_tries(seats.join(_contents(sets), "id")).union(across))
         links = edges.groupBy("id").agg(F.sum("links").alias("links"))
@@ -155,8 +155,16 @@ class _TrieJoin:
         return salted_join(rows, totals, key, "id").withColumn("lot", F.pmod(F.xxhash64(key, "id"), "lots"))
 
     def _postings(self, sets: DataFrame, homes: DataFrame) -> DataFrame:
-        prefixes = sets.selectExpr("id", "size", "weight", "slice(tokens, 1, int(prefix)) AS token")
-        return prefixes.join(homes, "id").withColumn("token", F.explode("token"))
+        """A row per prefix ``token``, with the ``reach``: how large a partner that is first met there may be.
+
+        The overlap is then at most the tokens that remain, and it must be a fixed share of both sizes.
+        """
+        numerator, denominator = self.threshold.as_integer_ratio()
+        prefix = "size(tokens) AS shared", "slice(tokens, 1, int(prefix)) AS prefix"
+        prefixes = sets.selectExpr("id", "size", "weight", *prefix).join(homes, "id")
+        postings = prefixes.select("*", F.posexplode("prefix").alias("place", "token"))
+        reach = F.expr(f"(shared - place) * {numerator + denominator}L div {numerator} - size")
+        return settle(postings.withColumn("reach", reach).drop("prefix", "shared", "place"))
 
     def _join_within_circles(self, sets: DataFrame, places: DataFrame) -> DataFrame:
         seat = "circle AS block", "0L AS lot", "false AS visits"
@@ -164,19 +172,15 @@ class _TrieJoin:
         hubs = places.where("hub IS NOT NULL").selectExpr("hub AS id", *seat).distinct()
         return self._search_tries(members.unionByName(salted_join(hubs, _contents(sets), "id", "block")))
 
-    def _join_across_blocks(
-        self, sets: DataFrame, homes: DataFrame, postings: DataFrame, travellers: DataFrame
-    ) -> DataFrame:
+    def _join_across_blocks(self, sets: DataFrame, postings: DataFrame, travellers: DataFrame) -> DataFrame:
         """Send each traveller to the blocks where a set of higher ``rank`` and fitting size has its token."""
-        hosts = postings.groupBy("token", F.col("block").alias("host")).agg(
-            F.max("rank").alias("top_rank"), F.min("size").alias("least"), F.max("size").alias("most")
-        )
-        numerator, denominator = self.threshold.as_integer_ratio()
-        fits = f"most * {denominator} >= size * {numerator} AND size * {denominator} >= least * {numerator}"
-        visits = travellers.join(hosts, "token").where(f"top_rank > rank AND host != searched AND {fits}")
+        hosts = postings.groupBy("token", F.col("block").alias("host"))
+        hosts = hosts.agg(F.max("rank").alias("top_rank"), *_size_bounds("size", "reach"))
+        visits = travellers.join(hosts, "token").where(f"top_rank > rank AND host != searched AND {_FITS}")
         visits = settle(visits.selectExpr("id", "weight", "host AS block").distinct())
         visits = settle(self._with_lots(visits, "block").selectExpr("id", "block", "lot", "true AS visits"))
-        residents = homes.join(visits.select("block", "lot").distinct(), "block")
+        residents = postings.select("id", "block").distinct()
+        residents = residents.join(visits.select("block", "lot").distinct(), "block")
         seats = visits.union(residents.selectExpr("id", "block", "lot", "false"))
         return self._search_tries(seats.join(_contents(sets), "id"))
 
@@ -185,6 +189,22 @@ class _TrieJoin:
         return map_groups(seated, ["block", "lot"], search, "id long, leader long, links long")
 
 
+def _contested(postings: DataFrame) -> DataFrame:
+    """The postings that may link their set to one of another ``label``, with the token's ``largest`` label."""
+    per_label = postings.groupBy("token", "label").agg(F.count("*").alias("n"), *_size_bounds("size", "reach"))
+    tokens = per_label.groupBy("token").agg(
+        F.max_by("label", F.struct("n", "label")).alias("largest"),
+        F.count("*").alias("labels"),
+        *_size_bounds("least_size", "most_reach"),
+    )
+    fitting = salted_join(postings, tokens.where("labels > 1"), "token", "id").where(_FITS)
+    return settle(fitting.select(*postings.columns, "largest"))
+
+
+def _size_bounds(size: str, reach: str) -> list[Column]:
+    return [F.min(size).alias("least_size"), F.max(reach).alias("most_reach")]
+
+
 def _contents(sets: DataFrame) -> DataFrame:
     return sets.select("id", "size", "copies", "tokens")
 

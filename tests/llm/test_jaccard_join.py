@@ -84,3 +84,12 @@ def test_nor_are_copies_that_resemble_only_their_original(spark, seats_per_step)
     classes = similarity_classes(documents(spark, [*texts, original]), block_tokens=10_000)
     assert rows(classes.groupBy("component_id").count()) == [(0, 2001)]
     assert sum(seats_per_step) < 4 * len(texts)
+
+
+@pytest.mark.parametrize("count_links", [False, True])
+def test_nor_are_texts_that_share_a_template_and_just_miss_the_threshold(spark, seats_per_step, count_links):
+    template = " ".join(f"word{place}" for place in range(100))
+    texts = [" ".join([template, *(f"tail{n}-{place}" for place in range(13 + n % 8))]) for n in range(1000)]
+    classes = similarity_classes(documents(spark, texts), count_links=count_links, block_tokens=10_000)
+    assert rows(classes.select("component_id")) == unordered((doc_id,) for doc_id in range(len(texts)))
+    assert sum(seats_per_step) < 4 * len(texts)
