@@ -173,13 +173,18 @@ class _TrieJoin:
         return self._search_tries(members.unionByName(salted_join(hubs, _contents(sets), "id", "block")))
 
     def _join_across_blocks(self, sets: DataFrame, postings: DataFrame, travellers: DataFrame) -> DataFrame:
-        """Send each traveller to the blocks where a set of higher ``rank`` and fitting size has its token."""
+        """Send each traveller to the blocks where a set of higher ``rank`` and fitting size has its token.
+
+        A block's trie is built of just those sets, so a few visitors do not set a whole block in motion.
+        """
         hosts = postings.groupBy("token", F.col("block").alias("host"))
         hosts = hosts.agg(F.max("rank").alias("top_rank"), *_size_bounds("size", "reach"))
-        visits = travellers.join(hosts, "token").where(f"top_rank > rank AND host != searched AND {_FITS}")
-        visits = settle(visits.selectExpr("id", "weight", "host AS block").distinct())
+        calls = travellers.join(hosts, "token").where(f"top_rank > rank AND host != searched AND {_FITS}")
+        calls = calls.withColumn("block", F.col("host"))
+        visits = settle(calls.select("id", "weight", "block").distinct())
         visits = settle(self._with_lots(visits, "block").selectExpr("id", "block", "lot", "true AS visits"))
-        residents = postings.select("id", "block").distinct()
+        sought = calls.groupBy("token", "block").agg(*_size_bounds("size", "reach"))
+        residents = postings.join(sought, ["token", "block"]).where(_FITS).select("id", "block").distinct()
         residents = residents.join(visits.select("block", "lot").distinct(), "block")
         seats = visits.union(residents.selectExpr("id", "block", "lot", "false"))
         return self._search_tries(seats.join(_contents(sets), "id"))

@@ -93,3 +93,15 @@ def test_nor_are_texts_that_share_a_template_and_just_miss_the_threshold(spark,
     classes = similarity_classes(documents(spark, texts), count_links=count_links, block_tokens=10_000)
     assert rows(classes.select("component_id")) == unordered((doc_id,) for doc_id in range(len(texts)))
     assert sum(seats_per_step) < 4 * len(texts)
+
+
+@pytest.mark.parametrize("count_links", [False, True])
+def test_links_on_the_edge_of_the_length_bound_are_found_across_blocks(spark, count_links):
+    def text(number, shared, own):
+        return " ".join([*(f"word{n}" for n in range(shared)), *(f"own{number}-{n}" for n in range(own))])
+
+    shapes = [(shared, own) for shared in (4, 8, 16, 20, 40) for own in range(1, 10)]
+    texts = {number: text(number, *shape) for number, shape in enumerate(shapes)}
+    classes = similarity_classes(documents(spark, texts), 1, 0.8, count_links, block_tokens=150)
+    expected = brute_force.similarity_classes(texts, 1, 0.8)
+    assert rows(classes) == unordered(row[: 3 + count_links] for row in expected)
