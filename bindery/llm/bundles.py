@@ -44,9 +44,13 @@ class Bundles:
 
 
 def count_buckets(texts: DataFrame) -> int:
-    """How many buckets keep a sweep's share of one record per word to about a million in each."""
+    """How many buckets keep a sweep's share of one record per word to about a million in each.
+
+    The number is a multiple of the partitions, or some tasks would have up to twice the work of the others.
+    """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET), shuffle_partitions(texts))
+    partitions = shuffle_partitions(texts)
+    return partitions * max(math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET / partitions), 1)
 
 
 def map_buckets(bundles: DataFrame, compute: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
