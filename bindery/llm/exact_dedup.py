@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from bindery.llm.tables import columns_except, set_others_aside, settle, shuffle_partitions
 
-_SAMPLES_PER_RANGE = 32
+# A range's size varies by about one over the root of its samples. The total bounds what is collected.
+_SAMPLES_PER_RANGE = 128
+_MOST_SAMPLES = 2**20
 # A sort key is the content's first bytes, a hash of all of it, and a hash of the id to part equal texts.
 _LEADING_BYTES = 24
 _CONTENT_KEY_BYTES = _LEADING_BYTES + 8
@@ -114,11 +116,11 @@ def _sort_key() -> Column:
 
 def _sample_splitters(docs: DataFrame) -> list[bytes]:
     """Sort keys that cut the rows into about equal ranges, one for each shuffle partition."""
-    wanted = _SAMPLES_PER_RANGE * shuffle_partitions(docs)
+    num_ranges = shuffle_partitions(docs)
+    wanted = min(_SAMPLES_PER_RANGE * num_ranges, _MOST_SAMPLES)
     sample = docs.sample(fraction=min(1.0, wanted / max(docs.count(), 1)), seed=0).select(_sort_key())
     keys = sorted(bytes(key) for (key,) in sample.collect())
-    step = max(len(keys) // shuffle_partitions(docs), 1)
-    return sorted(set(keys[step::step]))
+    return sorted({keys[len(keys) * cut // num_ranges] for cut in range(1, num_ranges)}) if keys else []
 
 
 def _find_range(key: Column, splitters: list[bytes]) -> Column:
