@@ -74,7 +74,10 @@ class Lookup:
         return self.attach_each(rows, {prefix: F.col(self.key) if on is None else on})
 
     def attach_each(self, rows: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
-        """``attach`` for several keys of each row, given by prefix, at the cost of one."""
+        """``attach`` for several keys of each row, given by prefix, at the cost of one.
+
+        If the keys need not be counted, what is attached for one may turn the later ones to null.
+        """
         entries = self.table.select(self.key, *self.values)
         result = [*rows.columns, *(prefix + name for prefix in keys for name in self.values)]
         broadcast = entries if self.is_small else self._frequent_entries(rows, keys)

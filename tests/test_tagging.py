@@ -4,12 +4,13 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from bindery import settings
 from bindery.nlp.tagging import PosTagger
 from bindery.nlp.tokenization import tokenize_in_context
 from bindery.plans.evaluation import evaluate_pos_tagger
 from bindery.queries import language, lines
 from bindery.sources.tables import read_table
-from tests.helpers import frame, rows, stored_rows, table, unordered
+from tests.helpers import configured, frame, rows, stored_rows, table, unordered
 
 
 def fit(spark, sentences):
@@ -41,6 +42,13 @@ def test_neighbours_settle_an_ambiguous_word_and_endings_a_new_one(spark, strain
     assert tags(spark, fit(spark, training), sentences) == ["DT NN", "TO VB", "DT NN VBD RB"]
 
 
+def test_rare_neighbours_weigh_in_when_the_model_fits_a_broadcast_but_the_vocabulary_does_not(spark):
+    sentences = [f"word{number}{ending} walk" for number in range(100) for ending in ("ly", "us")]
+    with configured(spark, {settings.BROADCAST_BYTES: 8000}):
+        tagger = fit(spark, ["quickly/RB walk/VB", "glorious/JJ walk/NN"] * 3)
+        assert [tagged.split()[1] for tagged in tags(spark, tagger, sentences)] == ["VB", "NN"] * 100
+
+
 def test_any_number_of_tags_can_be_learned(spark):
     tagger = fit(spark, [f"w{number}/T{number} next/N{number}" for number in range(1250)])
     assert tags(spark, tagger, ["w7 next", "w1249 next"]) == ["T7 N7", "T1249 N1249"]
