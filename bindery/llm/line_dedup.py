@@ -1,8 +1,8 @@
-"""Removing repeated blocks of lines, by content-defined chunks.
+"""Removing repeated blocks of lines, by overlapping chunks.
 
-A rolling hash runs over the hashes of a document's lines, and a chunk ends where it has a local minimum.
-A cut thus depends on the few lines around it alone: a block is cut at the same places wherever it stands,
-whatever comes before. The first and last lines of a block may share a chunk with their surroundings.
+A chunk begins at every non-blank line, and is as short as a removable block may be. A repeated block is thus
+covered from its first line to its last by chunks that lie wholly inside it, whatever stands around it.
+Chunks that did not overlap would tie short blocks, and the edges of long ones, to their surroundings.
 """
 
 import itertools
@@ -10,7 +10,6 @@ from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,17 +18,15 @@ from bindery.llm.tables import identified_texts, settle, with_document_value
 
 MIN_LINES = 2
 
-_ROLLING_LINES = 2
-_BASE = 0x9E3779B97F4A7C15
-_MODULUS = 2**64
-
 
 def remove_repeated_chunks(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """Rewrite ``text`` without chunks seen earlier, and add ``n_lines`` (before) and ``n_removed_lines``.
 
-    Lines end at line feeds. Chunks have ``min_lines`` at least, and ``2 * min_lines - 1`` on average. A
-    chunk goes if the same bytes are a chunk of a document with a smaller id, or an earlier one of its own.
-    One with fewer than ``min_lines`` non-blank lines always stays. A null or empty text has no lines.
+    Lines end at line feeds. A chunk is ``min_lines`` successive non-blank lines with the blank ones between
+    them. Its lines go if the same bytes are a chunk of a document with a smaller id, or one that begins
+    earlier in its own. So a repeated block of ``min_lines`` non-blank lines or more goes whole, a shorter one
+    stays, and so does the first occurrence of every non-blank line. A null or empty text has no lines.
+    The comparison shuffles each line up to ``min_lines`` times.
 
     Repeated rows are one document, and all get its result. Rows with a null id are left out of the
     comparison and stay as they are.
@@ -49,26 +46,11 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = MIN_LINES) -> DataF
     return with_computed(joined, partial(_keep_firsts, min_lines), schema, **inputs).drop(name)
 
 
-def chunk_bounds(lines: list[str], min_lines: int) -> list[int]:
-    """Where the chunks begin, and at last the number of lines."""
-    hashes = [xxhash.xxh3_64_intdigest(line.encode()) for line in lines]
-    rolling, value = [], 0
-    for entering, leaving in zip(hashes, [0] * _ROLLING_LINES + hashes):
-        value = (value * _BASE + entering - leaving * _BASE**_ROLLING_LINES) % _MODULUS
-        rolling.append(value)
-
-    def ends_chunk(last: int) -> bool:
-        before, after = rolling[last - min_lines + 1 : last], rolling[last + 1 : last + min_lines]
-        return min(before) > rolling[last] <= min(after)
-
-    lasts = filter(ends_chunk, range(min_lines - 1, len(lines) - min_lines))
-    return [0, *(last + 1 for last in lasts), len(lines)]
-
-
-def _removable_chunks(lines: list[str], min_lines: int) -> Iterator[tuple[int, int]]:
-    for start, end in itertools.pairwise(chunk_bounds(lines, min_lines)):
-        if sum(bool(line.strip()) for line in lines[start:end]) >= min_lines:
-            yield start, end
+def chunk_spans(lines: list[str], min_lines: int) -> Iterator[tuple[int, int]]:
+    """Where each chunk begins, and where the line after it stands."""
+    filled = [place for place, line in enumerate(lines) if line.strip()]
+    for first, last in zip(filled, filled[min_lines - 1 :]):
+        yield first, last + 1
 
 
 def _lines(text: str | None) -> list[str]:
@@ -79,7 +61,7 @@ def _list_chunks(min_lines: int, batch: pa.RecordBatch) -> Columns:
     doc_ids, starts, chunks = [], [], []
     for row in batch.to_pylist():
         lines = _lines(row["text"])
-        for start, end in _removable_chunks(lines, min_lines):
+        for start, end in chunk_spans(lines, min_lines):
             doc_ids.append(row["doc_id"])
             starts.append(start)
             chunks.append("\n".join(lines[start:end]))
@@ -91,7 +73,7 @@ def _keep_firsts(min_lines: int, batch: pa.RecordBatch) -> Columns:
     for row in batch.to_pylist():
         lines, firsts = _lines(row["text"]), set(row["firsts"] or ())
         stays = [True] * len(lines)
-        for start, end in _removable_chunks(lines, min_lines):
+        for start, end in chunk_spans(lines, min_lines):
             if row["has_id"] and start not in firsts:
                 stays[start:end] = [False] * (end - start)
         text = row["text"] and "\n".join(itertools.compress(lines, stays))

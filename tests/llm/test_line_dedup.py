@@ -1,11 +1,11 @@
-"""Content-defined chunks of lines, and the removal of repeated ones."""
+"""Overlapping chunks of lines, and the removal of repeated ones."""
 
 import itertools
 import random
 
 import pytest
 
-from bindery.llm.line_dedup import chunk_bounds, remove_repeated_chunks
+from bindery.llm.line_dedup import chunk_spans, remove_repeated_chunks
 from tests.helpers import rows
 from tests.llm.documents import documents
 
@@ -16,11 +16,13 @@ BLOCK = [f"shared line {number}" for number in range(40)]
 def test_a_block_is_cut_alike_wherever_it_stands(min_lines):
     inner_cuts = set()
     for shift in range(12):
-        bounds = chunk_bounds([f"own {shift} {n}" for n in range(shift)] + BLOCK + ["end"] * shift, min_lines)
-        assert min(end - start for start, end in itertools.pairwise(bounds)) >= min_lines
-        inner_cuts.add(tuple(cut - shift for cut in bounds if min_lines < cut - shift <= 40 - min_lines))
+        lines = [f"own {shift} {n}" for n in range(shift)] + BLOCK + ["end"] * shift
+        spans = [(start - shift, end - shift) for start, end in chunk_spans(lines, min_lines)]
+        assert min(end - start for start, end in spans) >= min_lines
+        inner_cuts.add(tuple((start, end) for start, end in spans if start >= 0 and end <= 40))
     [cuts] = inner_cuts
     assert len(cuts) > 3
+    assert {place for start, end in cuts for place in range(start, end)} == set(range(40))
 
 
 def test_later_chunks_go_as_in_a_sequential_reading(spark):
@@ -28,13 +30,13 @@ def test_later_chunks_go_as_in_a_sequential_reading(spark):
     texts = ["\n".join(rng.choices(["a", "b", "A", "b ", ""], k=rng.randrange(40))) for _ in range(80)]
     seen, expected = set(), {}
     for doc_id, text in enumerate(texts):
-        lines, kept = text.split("\n"), []
-        for start, end in itertools.pairwise(chunk_bounds(lines, 2)):
-            chunk = tuple(lines[start:end])
-            if chunk not in seen or sum(map(bool, chunk)) < 2:
-                kept.extend(chunk)
-            seen.add(chunk)
-        expected[doc_id] = "\n".join(kept)
+        lines, removed = text.split("\n"), set()
+        for start, end in itertools.combinations(range(len(lines) + 1), 2):
+            block = tuple(lines[start:end])
+            if block in seen and len(block) >= 2 and block[0] and block[-1]:
+                removed.update(range(start, end))
+            seen.add(block)
+        expected[doc_id] = "\n".join(line for place, line in enumerate(lines) if place not in removed)
     rewritten = remove_repeated_chunks(documents(spark, texts).repartition(3))
     assert dict(rows(rewritten.select("doc_id", "text"))) == expected
 
@@ -45,5 +47,25 @@ def test_a_shared_block_goes_but_own_lines_and_a_lone_shared_line_stay(spark):
     first, *later, lone = rows(remove_repeated_chunks(documents(spark, texts)))
     assert (first[1], lone[1]) == (texts[0], texts[-1])
     for doc_id, text, _, n_removed in later:
-        assert n_removed >= 30
+        assert n_removed == len(BLOCK)
         assert [line for line in text.split("\n") if line not in BLOCK] == own[doc_id]
+
+
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_short_blocks_go_whole_wherever_they_stand(spark, min_lines):
+    texts, expected = [], []
+    for case, (length, before, after) in enumerate(itertools.product(range(1, 6), range(4), range(4))):
+        block = [f"shared {case} {number}" for number in range(length)]
+        for copy in range(2):
+            own = [f"own {case} {copy} {number}" for number in range(before + after)]
+            at = after if copy else before
+            texts.append("\n".join(own[:at] + block + own[at:]))
+            expected.append("\n".join(own) if copy and length >= min_lines else texts[-1])
+    rewritten = remove_repeated_chunks(documents(spark, texts), min_lines)
+    assert dict(rows(rewritten.select("doc_id", "text"))) == dict(enumerate(expected))
+
+
+def test_a_run_of_equal_lines_shrinks_to_its_first(spark):
+    texts = ["\n".join(["again"] * 30), "\n".join(["mine", *["again"] * 7, "mine too"])]
+    rewritten = remove_repeated_chunks(documents(spark, texts))
+    assert rows(rewritten) == [(0, "again", 30, 29), (1, "mine\nmine too", 9, 7)]
