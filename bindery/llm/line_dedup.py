@@ -26,6 +26,7 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = MIN_LINES) -> DataF
     them. Its lines go if the same bytes are a chunk of a document with a smaller id, or one that begins
     earlier in its own. So a repeated block of ``min_lines`` non-blank lines or more goes whole, a shorter one
     stays, and so does the first occurrence of every non-blank line. A null or empty text has no lines.
+    Blank lines go or stay with the non-blank line before them or, at the start of a text, the one after.
     The comparison shuffles each line up to ``min_lines`` times.
 
     Repeated rows are one document, and all get its result. Rows with a null id are left out of the
@@ -76,6 +77,14 @@ def _keep_firsts(min_lines: int, batch: pa.RecordBatch) -> Columns:
         for start, end in chunk_spans(lines, min_lines):
             if row["has_id"] and start not in firsts:
                 stays[start:end] = [False] * (end - start)
+        stays = _with_blanks_attached(lines, stays)
         text = row["text"] and "\n".join(itertools.compress(lines, stays))
         results.append((text, len(lines), stays.count(False)))
     return list(zip(*results))
+
+
+def _with_blanks_attached(lines: list[str], stays: list[bool]) -> list[bool]:
+    """Give each blank line the fate of the non-blank line that it belongs to."""
+    first = next((place for place, line in enumerate(lines) if line.strip()), 0)
+    owners = itertools.accumulate((place if line.strip() else first for place, line in enumerate(lines)), max)
+    return [stays[owner] for owner in owners]

@@ -36,6 +36,11 @@ def test_later_chunks_go_as_in_a_sequential_reading(spark):
             if block in seen and len(block) >= 2 and block[0] and block[-1]:
                 removed.update(range(start, end))
             seen.add(block)
+        if removed and not any(lines[: min(removed)]):
+            removed.update(range(min(removed)))
+        for place, line in enumerate(lines):
+            if not line and place - 1 in removed:
+                removed.add(place)
         expected[doc_id] = "\n".join(line for place, line in enumerate(lines) if place not in removed)
     rewritten = remove_repeated_chunks(documents(spark, texts).repartition(3))
     assert dict(rows(rewritten.select("doc_id", "text"))) == expected
@@ -69,3 +74,14 @@ def test_a_run_of_equal_lines_shrinks_to_its_first(spark):
     texts = ["\n".join(["again"] * 30), "\n".join(["mine", *["again"] * 7, "mine too"])]
     rewritten = remove_repeated_chunks(documents(spark, texts))
     assert rows(rewritten) == [(0, "again", 30, 29), (1, "mine\nmine too", 9, 7)]
+
+
+@pytest.mark.parametrize("gap", ["\n\n", "\n \t\n\n", "\r\n\r\n"])
+def test_repeated_paragraphs_go_with_their_blank_lines(spark, gap):
+    original = gap.join(["", *BLOCK, ""])
+    texts = [original, original, gap.join(["", "mine", *BLOCK[3:5], "mine too", BLOCK[9], ""]), gap, gap]
+    expected = [original, "", gap.join(["", "mine", "mine too", BLOCK[9], ""]), gap, gap]
+    rewritten = rows(remove_repeated_chunks(documents(spark, texts)))
+    assert [text for _, text, *_ in rewritten] == expected
+    for _, text, n_lines, n_removed in rewritten:
+        assert n_lines - n_removed == (text.count("\n") + 1 if text else 0)
