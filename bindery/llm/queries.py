@@ -75,8 +75,8 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near copies, linked by 85% similarity of their four-word shingles."""
-    return similarity_classes(_documents(spark, data_dir), shingle_words=4, threshold=0.85)
+    """Each document's class of near copies and number of links, at 85% similarity of four-word shingles."""
+    return similarity_classes(_documents(spark, data_dir), shingle_words=4, threshold=0.85, count_links=True)
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:

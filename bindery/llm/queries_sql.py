@@ -53,8 +53,10 @@ pairs AS (
 links AS (
     SELECT a, b FROM pairs JOIN sizes AS x ON a = x.doc_id JOIN sizes AS y ON b = y.doc_id
     WHERE 100 * shared >= 85 * (x.size + y.size - shared)),
+degrees AS (SELECT a AS doc_id, count(*) AS degree FROM links WHERE a != b GROUP BY a),
 reach AS (SELECT doc_id, doc_id AS other FROM documents UNION SELECT doc_id, b FROM reach JOIN links ON other = a)
-SELECT doc_id, size AS n_shingles, min(other) AS component_id FROM reach JOIN sizes USING (doc_id) GROUP BY ALL
+SELECT doc_id, size AS n_shingles, min(other) AS component_id, coalesce(degree, 0) AS n_links
+FROM reach JOIN sizes USING (doc_id) LEFT JOIN degrees USING (doc_id) GROUP BY ALL
 """
 
 # The columns of the quality report that do not depend on the fitted rules.

@@ -32,6 +32,13 @@ def test_query_matches_its_sql(spark, documents_dir, query, sql):
     assert_same_table(query(spark, documents_dir).select(expected.column_names).toArrow(), expected)
 
 
+def test_near_copies_come_with_their_number_of_links(spark, documents_dir):
+    expected = brute_force.similarity_classes(texts_of(documents_dir), 4, 0.85)
+    classes = queries.jaccard_join(spark, documents_dir)
+    assert classes.columns == ["doc_id", "n_shingles", "component_id", "n_links"]
+    assert rows(classes) == unordered(expected)
+
+
 def test_token_digests_are_those_of_the_library(spark, documents_dir, library_tokenizer):
     expected = []
     for doc_id, text in texts_of(documents_dir).items():
