@@ -225,6 +225,9 @@ def _search_block(threshold: Fraction, block: pa.Table) -> Columns:
         block[name].to_numpy() for name in ("id", "size", "copies", "tokens", "visits")
     )
     residents = np.flatnonzero(~visits)
+    if not len(residents):
+        # Visitors come if they fit a block's overall bounds, though each set may be too large or too small.
+        return [], [], []
     probes = np.flatnonzero(visits) if visits.any() else residents
     leaders, links = np.arange(len(block)), np.zeros(len(block), np.int64)
     trie = SetTrie(tokens[residents], sizes[residents])

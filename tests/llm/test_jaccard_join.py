@@ -105,3 +105,19 @@ def test_links_on_the_edge_of_the_length_bound_are_found_across_blocks(spark, co
     classes = similarity_classes(documents(spark, texts), 1, 0.8, count_links, block_tokens=150)
     expected = brute_force.similarity_classes(texts, 1, 0.8)
     assert rows(classes) == unordered(row[: 3 + count_links] for row in expected)
+
+
+def texts_of_unfitting_sizes():
+    """Trios with one rare word in common, where one text is far too long for the first and one too short."""
+    texts = []
+    for trio in range(60):
+        words = [f"word{trio}-{place}" for place in range(30)]
+        texts += [" ".join([f"rare{trio}", *some]) for some in (words[20:], words[:6], words[:20])]
+        texts += [" ".join([*words, *(f"own{trio}-{n}-{place}" for place in range(20))]) for n in range(3)]
+    return dict(enumerate([*texts, "a b c d e", "a b c d"]))
+
+
+def test_a_set_may_visit_a_block_where_none_has_a_fitting_size(spark):
+    texts = texts_of_unfitting_sizes()
+    kept = jaccard_join.drop_near_duplicates(documents(spark, texts), shingle_words=1)
+    assert rows(kept) == unordered(list(texts.items())[:-1])
