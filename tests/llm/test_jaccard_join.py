@@ -121,3 +121,9 @@ def test_a_set_may_visit_a_block_where_none_has_a_fitting_size(spark):
     texts = texts_of_unfitting_sizes()
     kept = jaccard_join.drop_near_duplicates(documents(spark, texts), shingle_words=1)
     assert rows(kept) == unordered(list(texts.items())[:-1])
+
+
+def test_such_a_visit_adds_no_link(spark):
+    texts = texts_of_unfitting_sizes()
+    classes = similarity_classes(documents(spark, texts), 1, 0.85, count_links=True)
+    assert rows(classes) == unordered(brute_force.similarity_classes(texts, 1, 0.85))
