@@ -3,6 +3,9 @@
 A chunk begins at every non-blank line, and is as short as a removable block may be. A repeated block is thus
 covered from its first line to its last by chunks that lie wholly inside it, whatever stands around it.
 Chunks that did not overlap would tie short blocks, and the edges of long ones, to their surroundings.
+
+Chunks first meet as hashes. Only those that share a hash are then compared byte for byte, and only the
+documents that lose a chunk are rewritten, so text that is not repeated stays where it was read.
 """
 
 import itertools
@@ -10,14 +13,17 @@ from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bindery.llm.batches import Columns, map_batches, with_computed
-from bindery.llm.tables import identified_texts, settle, with_document_value
+from bindery.llm.tables import columns_except, identified_texts, settle, split_by_ids, with_document_value
 
 MIN_LINES = 2
 
+_HASHES = "doc_id long, chunks array<struct<start: int, hash: long>>"
+
 
 def remove_repeated_chunks(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """Rewrite ``text`` without chunks seen earlier, and add ``n_lines`` (before) and ``n_removed_lines``.
@@ -27,24 +33,48 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = MIN_LINES) -> DataF
     earlier in its own. So a repeated block of ``min_lines`` non-blank lines or more goes whole, a shorter one
     stays, and so does the first occurrence of every non-blank line. A null or empty text has no lines.
     Blank lines go or stay with the non-blank line before them or, at the start of a text, the one after.
-    The comparison shuffles each line up to ``min_lines`` times.
+    The comparison shuffles each line of a repeated block up to ``min_lines`` times.
 
     Repeated rows are one document, and all get its result. Rows with a null id are left out of the
     comparison and stay as they are.
     """
     if min_lines < 2:
         raise ValueError(f"min_lines must be at least 2, but got {min_lines}")
-    schema = "doc_id long, start int, chunk string"
-    chunks = map_batches(identified_texts(docs), partial(_list_chunks, min_lines), schema)
+    texts = identified_texts(docs)
+    repeats = _confirmed_repeats(texts, _suspects(texts, min_lines), min_lines)
+    touched, untouched = split_by_ids(docs, repeats)
+
+    joined, name = with_document_value(touched, repeats)
+    schema = "text string, n_lines long, n_removed_lines long"
+    rewritten = with_computed(joined, partial(_drop_chunks, min_lines), schema, starts=F.col(name)).drop(name)
+    text = F.col("text").cast("string")
+    line_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+    n_lines = F.when(text != "", line_feeds + 1).otherwise(0)
+    others = columns_except(docs, "text", "n_lines", "n_removed_lines")
+    return rewritten.union(untouched.select(*others, text, n_lines, F.lit(0)))
+
+
+def _suspects(texts: DataFrame, min_lines: int) -> DataFrame:
+    """``doc_id, starts`` of the chunks whose hash comes more than once."""
+    hashes = settle(map_batches(texts, partial(_hash_chunks, min_lines), _HASHES))
+    chunks = hashes.select("doc_id", F.inline("chunks"))
+    # Against a stored table, Spark can split the uses of a very common hash over several tasks.
+    repeated = settle(chunks.groupBy("hash").count().where("count > 1").select("hash"))
+    suspects = chunks.join(repeated, "hash", "left_semi")
+    return settle(suspects.groupBy("doc_id").agg(F.collect_set("start").alias("starts")))
+
+
+def _confirmed_repeats(texts: DataFrame, suspects: DataFrame, min_lines: int) -> DataFrame:
+    """``doc_id, starts`` of the suspects whose very bytes came earlier."""
+    # Left to itself, Spark may take well-compressed text for the smaller side and broadcast that.
+    holders = split_by_ids(texts, suspects)[0].join(suspects.hint("merge"), "doc_id")
+    chunks = map_batches(holders, partial(_list_chunks, min_lines), "doc_id long, start int, chunk string")
     # The hash only speeds up the sort; the chunk itself is the key. Asking for first occurrences, and not
     # for the repeats, lets every task reduce a common chunk to one row and needs no join on it.
     firsts = chunks.groupBy(F.xxhash64("chunk"), "chunk").agg(F.expr("min(struct(doc_id, start)) AS first"))
-    firsts = settle(firsts.select("first.*").groupBy("doc_id").agg(F.collect_list("start")))
-
-    joined, name = with_document_value(docs, firsts)
-    inputs = {"has_id": F.col("doc_id").isNotNull(), "firsts": F.col(name)}
-    schema = "text string, n_lines long, n_removed_lines long"
-    return with_computed(joined, partial(_keep_firsts, min_lines), schema, **inputs).drop(name)
+    firsts = firsts.select("first.*").groupBy("doc_id").agg(F.collect_list("start").alias("firsts"))
+    later = "array_except(starts, nvl(firsts, array())) AS starts"
+    return settle(suspects.join(firsts, "doc_id", "left").selectExpr("doc_id", later).where("size(starts) > 0"))
 
 
 def chunk_spans(lines: list[str], min_lines: int) -> Iterator[tuple[int, int]]:
@@ -58,24 +88,37 @@ def _lines(text: str | None) -> list[str]:
     return text.split("\n") if text else []
 
 
+def _chunks(text: str | None, min_lines: int) -> Iterator[tuple[int, str]]:
+    lines = _lines(text)
+    return ((start, "\n".join(lines[start:end])) for start, end in chunk_spans(lines, min_lines))
+
+
+def _hash_chunks(min_lines: int, batch: pa.RecordBatch) -> Columns:
+    return batch["doc_id"], [
+        [(start, xxhash.xxh3_64_intdigest(chunk.encode()) >> 1) for start, chunk in _chunks(text, min_lines)]
+        for text in batch["text"].to_pylist()
+    ]
+
+
 def _list_chunks(min_lines: int, batch: pa.RecordBatch) -> Columns:
     doc_ids, starts, chunks = [], [], []
     for row in batch.to_pylist():
-        lines = _lines(row["text"])
-        for start, end in chunk_spans(lines, min_lines):
-            doc_ids.append(row["doc_id"])
-            starts.append(start)
-            chunks.append("\n".join(lines[start:end]))
+        wanted = set(row["starts"])
+        for start, chunk in _chunks(row["text"], min_lines):
+            if start in wanted:
+                doc_ids.append(row["doc_id"])
+                starts.append(start)
+                chunks.append(chunk)
     return doc_ids, starts, chunks
 
 
-def _keep_firsts(min_lines: int, batch: pa.RecordBatch) -> Columns:
+def _drop_chunks(min_lines: int, batch: pa.RecordBatch) -> Columns:
     results = []
     for row in batch.to_pylist():
-        lines, firsts = _lines(row["text"]), set(row["firsts"] or ())
+        lines, repeats = _lines(row["text"]), set(row["starts"] or ())
         stays = [True] * len(lines)
         for start, end in chunk_spans(lines, min_lines):
-            if row["has_id"] and start not in firsts:
+            if start in repeats:
                 stays[start:end] = [False] * (end - start)
         stays = _with_blanks_attached(lines, stays)
         text = row["text"] and "\n".join(itertools.compress(lines, stays))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bindery.sources.workspace import checkpoint
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FILTER_WORDS = 2**19
 
 
 def columns_except(table: DataFrame, *names: str) -> list[Column]:
@@ -33,6 +34,18 @@ def with_document_value(docs: DataFrame, values: DataFrame) -> tuple[DataFrame,
     return joined.select(*columns_except(docs), name), name
 
 
+def split_by_ids(docs: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, the rows whose ``doc_id`` may be among the ``wanted``, and those whose id is not.
+
+    What is broadcast is a hashed bitmap of at most 2**25 bits, however many ids there are.
+    """
+    code = "xxhash64(bigint(doc_id))"
+    word, bit = F.expr(f"pmod({code} >> 6, {_FILTER_WORDS})"), F.expr(f"shiftleft(1L, int({code} & 63))")
+    bitmap = F.broadcast(wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    is_set = (word == bitmap["word"]) & (bit.bitwiseAND(bitmap["bits"]) != 0)
+    return docs.join(bitmap, is_set, "left_semi"), docs.join(bitmap, is_set, "left_anti")
+
+
 def shuffle_partitions(table: DataFrame) -> int:
     """The session's number of shuffle partitions."""
     return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from bindery.llm import line_dedup
 from bindery.llm.line_dedup import chunk_spans, remove_repeated_chunks
 from tests.helpers import rows
 from tests.llm.documents import documents
@@ -85,3 +86,33 @@ def test_repeated_paragraphs_go_with_their_blank_lines(spark, gap):
     assert [text for _, text, *_ in rewritten] == expected
     for _, text, n_lines, n_removed in rewritten:
         assert n_lines - n_removed == (text.count("\n") + 1 if text else 0)
+
+
+def test_only_repeated_text_is_compared_or_joined(spark, monkeypatch):
+    compared, joined = [], []
+    map_batches, with_document_value = line_dedup.map_batches, line_dedup.with_document_value
+
+    def listing(*args):
+        made = map_batches(*args)
+        compared.extend(rows(made.select("chunk")) if "chunk" in made.columns else [])
+        return made
+
+    def joining(docs, values):
+        joined.extend(rows(docs.select("doc_id")))
+        return with_document_value(docs, values)
+
+    monkeypatch.setattr(line_dedup, "map_batches", listing)
+    monkeypatch.setattr(line_dedup, "with_document_value", joining)
+    texts = [f"first {n}\nsecond {n}" for n in range(50)]
+    rewritten = remove_repeated_chunks(documents(spark, [*texts, f"{texts[7]}\nmine"]))
+    assert dict(rows(rewritten.select("doc_id", "text"))) == dict(enumerate([*texts, "mine"]))
+    assert (compared, joined) == ([(texts[7],)] * 2, [(50,)])
+
+
+def test_chunks_that_share_only_their_hash_stay(spark, monkeypatch):
+    def colliding(min_lines, batch):
+        return batch["doc_id"], [[(0, 1)]] * len(batch)
+
+    monkeypatch.setattr(line_dedup, "_hash_chunks", colliding)
+    rewritten = remove_repeated_chunks(documents(spark, ["a\nb", "c\nd", "c\nd"]))
+    assert rows(rewritten) == [(0, "a\nb", 2, 0), (1, "c\nd", 2, 0), (2, "", 2, 2)]
