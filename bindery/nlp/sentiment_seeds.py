@@ -8,13 +8,14 @@ sentences give the same weights in any order.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bindery.functions.tokens import starts_with_letter
 from bindery.nlp.sentiment import NEGATORS, follows_negator
 from bindery.nlp.tokenization import detect_sentences, tokenize_in_context
 from bindery.operators.joins import Lookup
+from bindery.operators.placement import placement_for
 from bindery.sources.workspace import checkpoint
 
 POSITIVE_SEEDS = ("good", "happy")
@@ -44,24 +45,28 @@ def learn_polarity_from_seeds(
     seed_weights = F.map_from_arrays(F.lit(list(seeds)), F.lit(list(seeds.values())))
     weights = texts.sparkSession.range(1, numPartitions=1).select(F.explode(seed_weights).alias("word", "weight"))
 
-    # Shuffling the plain texts spares their far larger token rows a shuffle.
-    tokens = tokenize_in_context(detect_sentences(texts.select(*key, "text").repartition(*key)))
+    # Shuffling the plain texts, once for all passes, spares their far larger token rows a shuffle.
+    place = placement_for(texts, key)
+    placed = place(texts.select(*key, "text")).sortWithinPartitions(*key).persist()
+    tokens = tokenize_in_context(detect_sentences(placed))
     tokens = tokens.withColumns({"word": F.lower("token"), "sign": F.when(follows_negator(), -1).otherwise(1)})
     tokens = tokens.where(starts_with_letter("word") & ~F.col("word").isin(*NEGATORS))
-    for _ in range(passes):
-        company = _company(Lookup(weights, "word").attach(tokens), [*key, "sent_idx"])
-        weights = _weights(checkpoint(company.withColumn("seed", seed_weights[F.col("word")])))
+    try:
+        for _ in range(passes):
+            weighed = Lookup(weights, "word").attach_each(tokens, {"": F.col("word")}, place)
+            company = _company(weighed, [*key, "sent_idx"])
+            weights = _weights(checkpoint(company.withColumn("seed", seed_weights[F.col("word")])))
+    finally:
+        placed.unpersist()
     return weights
 
 
 def _company(tokens: DataFrame, sentence_key: Sequence[str]) -> DataFrame:
     """Per word, its ``uses`` and sums of the ``mood`` around them, also with the signs that negation gives."""
-    entry = "struct(word, sign, sign * zeroifnull(weight) AS own)"
-    sentences = tokens.groupBy(*sentence_key).agg(
-        F.expr(f"collect_list({entry}) AS entries"), F.expr("sum(sign * zeroifnull(weight)) AS total")
-    )
+    tokens = tokens.withColumn("own", F.expr("sign * zeroifnull(weight)"))
+    tokens = tokens.withColumn("total", F.sum("own").over(Window.partitionBy(*sentence_key)))
     mood = f"bigint({SEED_WEIGHT} * tanh((total - own) / {SEED_WEIGHT})) AS mood"
-    uses = sentences.selectExpr("total", "inline(entries)").selectExpr("word", "sign", mood)
+    uses = tokens.selectExpr("word", "sign", mood)
     sums = ("count(*) uses", "sum(sign) signs", "sum(mood) mood", "sum(sign * mood) signed_mood")
     return uses.groupBy("word").agg(*map(F.expr, sums))
 
