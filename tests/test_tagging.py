@@ -1,16 +1,17 @@
 """The part-of-speech tagger: what it learns, and how it does on sentences it has not seen."""
 
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from bindery import settings
-from bindery.nlp.tagging import PosTagger
+from bindery.nlp.tagging import PosTagger, book_pos_profile, pos_tag
 from bindery.nlp.tokenization import tokenize_in_context
 from bindery.plans.evaluation import evaluate_pos_tagger
 from bindery.queries import language, lines
 from bindery.sources.tables import read_table
-from tests.helpers import configured, frame, rows, stored_rows, table, unordered
+from tests.helpers import configured, frame, plan_of, rows, stored_rows, table, unordered
 
 
 def fit(spark, sentences):
@@ -95,3 +96,25 @@ def test_corpus_tags_follow_settled_words_and_add_up_to_the_book_profiles(spark,
     totals = Counter(book_of[row[:2]] for row in tagged)
     expected = [(book, tag, n, totals[book], n / totals[book]) for (book, tag), n in counts.items()]
     assert rows(language.book_pos_profile(spark, corpus_dir)) == unordered(expected)
+
+
+def many_words(spark):
+    return spark.range(300).selectExpr("id % 7 AS book_id", "'the word' || id AS sentence")
+
+
+def test_a_small_model_tags_a_large_vocabulary_without_a_shuffle(spark):
+    with configured(spark, {settings.BROADCAST_BYTES: 8000}):
+        assert "hashpartitioning" not in plan_of(pos_tag(many_words(spark), fit(spark, ["the/DT walk/NN"])))
+
+
+def test_tags_and_their_ties_do_not_depend_on_the_broadcast_limit(spark):
+    rng = random.Random(0)
+    words = [root + end for root in ("a", "be", "Cat", "dance", "éclair", "7") for end in ("", "s", "ing")]
+    training = [" ".join(f"{word}/{rng.choice('ABCDE')}" for word in rng.sample(words, 3)) for _ in range(12)]
+    sentences = [" ".join(rng.sample([*words, "new", "Newing", "?"], 3)) for _ in range(200)]
+    small = fit(spark, training)
+    expected = tags(spark, small, sentences)
+    with configured(spark, {settings.BROADCAST_BYTES: 600}):
+        large = PosTagger(small.model)
+        assert tags(spark, large, sentences) == expected
+    assert small.is_small and not large.is_small
