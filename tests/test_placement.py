@@ -45,6 +45,13 @@ def note_shares(monkeypatch, module):
     return shares
 
 
+def test_rare_words_do_not_draw_all_tokens_into_a_shuffle(texts):
+    annotated = Annotator.for_texts(texts).annotate(texts, ["id"])
+    assert not re.search(r"hashpartitioning\(id#.*ENSURE_REQUIREMENTS", plan_of(annotated))
+    expected = {n: ["a", "good", f"word{n}"] for n in range(NUM_TEXTS)}
+    assert dict(rows(annotated.select("id", "token.result"))) == expected
+
+
 def test_weights_from_seeds_are_learned_in_small_tasks(texts, monkeypatch):
     shares = note_shares(monkeypatch, sentiment_seeds)
     assert rows(sentiment_seeds.learn_polarity_from_seeds(texts, ["id"])) == [("good", 1000)]
