@@ -2,6 +2,7 @@
 
 import random
 
+from bindery.nlp import context_spelling
 from bindery.nlp.context_spelling import context_spell_correct
 from bindery.queries import language, language_sql
 from bindery.sources.tables import read_table
@@ -82,3 +83,18 @@ def test_every_token_keeps_its_row(spark, strained, odd_dir):
 
 def test_an_empty_corpus_has_no_tokens(spark, empty_dir):
     assert rows(language.context_spell_correct(spark, empty_dir)) == []
+
+
+def test_what_is_stored_grows_with_the_pairs_of_words_and_not_with_the_triples(spark, monkeypatch):
+    sizes, checkpoint = [], context_spelling.checkpoint
+
+    def counting(df):
+        stored = checkpoint(df)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(context_spelling, "checkpoint", counting)
+    sentences = ["left0 caz right0", *(f"left{a} cat right{b}" for a in range(30) for b in range(30))]
+    dictionary = table(spark, "spelling_words", [("cat", 1)])
+    assert changes(spark, sentences, dictionary) == {(0, 1): ("cat", "non_word")}
+    assert max(sizes) < 150
