@@ -52,6 +52,10 @@ def test_rare_words_do_not_draw_all_tokens_into_a_shuffle(texts):
     assert dict(rows(annotated.select("id", "token.result"))) == expected
 
 
+def test_more_text_is_annotated_in_more_tasks(texts):
+    assert largest_share(Annotator.for_texts(texts).annotate(texts, ["id"])) < 0.2
+
+
 def test_weights_from_seeds_are_learned_in_small_tasks(texts, monkeypatch):
     shares = note_shares(monkeypatch, sentiment_seeds)
     assert rows(sentiment_seeds.learn_polarity_from_seeds(texts, ["id"])) == [("good", 1000)]
