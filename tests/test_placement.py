@@ -56,6 +56,11 @@ def test_more_text_is_annotated_in_more_tasks(texts):
     assert largest_share(Annotator.for_texts(texts).annotate(texts, ["id"])) < 0.2
 
 
+def test_finished_layers_need_no_join_with_their_texts(texts):
+    finished = finish_annotations(Annotator.for_texts(texts).annotate(texts, ["id"]))
+    assert not re.search(r"Join \[id#", plan_of(finished))
+
+
 def test_weights_from_seeds_are_learned_in_small_tasks(texts, monkeypatch):
     shares = note_shares(monkeypatch, sentiment_seeds)
     assert rows(sentiment_seeds.learn_polarity_from_seeds(texts, ["id"])) == [("good", 1000)]
