@@ -9,10 +9,11 @@ from bindery.functions.aggregates import collect_in_order
 from bindery.functions.tokens import starts_with_letter
 from bindery.nlp.morphology import lemma_dictionary, lemmatize
 from bindery.nlp.tokenization import detect_sentences, tokenize, tokenize_in_context
-from bindery.operators.blocks import block_key, line_key, with_block
+from bindery.operators.blocks import block_key, line_key, place_blocks, with_block
 from bindery.operators.books import assign_book_ids
 from bindery.operators.joins import Lookup
 from bindery.operators.ordering import with_rank
+from bindery.operators.placement import count_tasks
 from bindery.sources.workspace import checkpoint
 
 
@@ -56,7 +57,8 @@ def concordance(lines: DataFrame, lemma_forms: DataFrame, words: Sequence[str],
     words = [word.lower() for word in words]
     place = [*line_key(lines), "sent_idx", "token_idx"]
     relevant = lemma_dictionary(lemma_forms).where(F.lower("lemma").isin(words) | F.col("form").isin(words))
-    tokens = lemmatize(tokenize(detect_sentences(assign_book_ids(with_block(lines)), "line")), relevant)
+    in_books = assign_book_ids(with_block(place_blocks(lines, count_tasks(lines, "line"))))
+    tokens = lemmatize(tokenize(detect_sentences(in_books, "line")), relevant)
     tokens = tokens.withColumn("word", F.when(F.lower("lemma").isin(words), F.lower("lemma")))
 
     # A context lies near its hit in the same block, or at the edges of other blocks. Only such tokens

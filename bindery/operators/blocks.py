@@ -37,8 +37,16 @@ def block_key(lines: DataFrame) -> list[str]:
 
 def with_block(lines: DataFrame) -> DataFrame:
     """Add each line's ``block`` number within its file."""
-    size = settings.lines_per_block(lines.sparkSession)
-    return lines.withColumn("block", F.expr(f"line_no div {size}"))
+    return lines.withColumn("block", _block_number(lines))
+
+
+def _block_number(lines: DataFrame) -> Column:
+    return F.expr(f"line_no div {settings.lines_per_block(lines.sparkSession)}")
+
+
+def place_blocks(lines: DataFrame, tasks: int) -> DataFrame:
+    """Shuffle the lines by block to so many tasks. Later steps by block leave them there."""
+    return lines.repartition(tasks, *file_key(lines), _block_number(lines))
 
 
 def block_so_far(lines: DataFrame) -> WindowSpec:

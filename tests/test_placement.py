@@ -65,3 +65,14 @@ def test_weights_from_seeds_are_learned_in_small_tasks(texts, monkeypatch):
     shares = note_shares(monkeypatch, sentiment_seeds)
     assert rows(sentiment_seeds.learn_polarity_from_seeds(texts, ["id"])) == [("good", 1000)]
     assert max(shares) < 0.2
+
+
+def as_lines(texts):
+    return texts.selectExpr("id div 300 AS file_id", "id AS line_no", "text AS line")
+
+
+def test_a_concordance_is_searched_in_small_tasks(spark, texts, monkeypatch):
+    shares = note_shares(monkeypatch, phrases)
+    uses = phrases.concordance(as_lines(texts), empty_table(spark, "lemma_forms"), ["word7"], 2)
+    assert rows(uses.select("left_context", "token", "right_context")) == [("a good", "word7", "a good")]
+    assert max(shares) < 0.2
