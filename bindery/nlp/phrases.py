@@ -24,11 +24,15 @@ def collocations(lines: DataFrame, stop_words: DataFrame, min_occurrences: int =
     it is than if first and second words were paired at random. Pairs with a stop word count towards that
     expectation, but are not listed.
     """
-    tokens = tokenize_in_context(detect_sentences(assign_book_ids(lines), "line"))
-    uses = tokens.selectExpr("book_id", "lower(token) AS first_word", "lower(following) AS second_word")
+    tasks, in_book = count_tasks(lines, "line"), ["book_id", "first_word", "second_word"]
+    in_books = assign_book_ids(with_block(place_blocks(lines, tasks)))
+    tokens = tokenize_in_context(detect_sentences(in_books, "line"))
+    uses = tokens.withColumns({"first_word": F.lower("token"), "second_word": F.lower("following")})
     uses = uses.where(starts_with_letter("first_word") & starts_with_letter("second_word"))
+    # Each block is counted where it lies. Few pairs repeat within a book, so the counts need as many tasks.
+    uses = uses.groupBy(*block_key(lines), *in_book).count().repartition(tasks, *in_book)
     pairs = uses.groupBy("first_word", "second_word").agg(
-        F.count("*").alias("occurrences"), F.count_distinct("book_id").alias("num_books")
+        F.sum("count").alias("occurrences"), F.count_distinct("book_id").alias("num_books")
     )
     pairs = checkpoint(pairs)
     total = pairs.agg(F.sum("occurrences")).first()[0] or 0

@@ -76,3 +76,10 @@ def test_a_concordance_is_searched_in_small_tasks(spark, texts, monkeypatch):
     uses = phrases.concordance(as_lines(texts), empty_table(spark, "lemma_forms"), ["word7"], 2)
     assert rows(uses.select("left_context", "token", "right_context")) == [("a good", "word7", "a good")]
     assert max(shares) < 0.2
+
+
+def test_collocations_are_counted_in_small_tasks(spark, texts, monkeypatch):
+    shares = note_shares(monkeypatch, phrases)
+    pairs = phrases.collocations(as_lines(texts), empty_table(spark, "stop_words"))
+    assert rows(pairs) == [("a", "good", NUM_TEXTS, 1, 2.0)]
+    assert max(shares) < 0.2
