@@ -118,3 +118,9 @@ def test_tags_and_their_ties_do_not_depend_on_the_broadcast_limit(spark):
         large = PosTagger(small.model)
         assert tags(spark, large, sentences) == expected
     assert small.is_small and not large.is_small
+
+
+def test_book_profiles_shuffle_only_their_counts(spark):
+    with configured(spark, {settings.BROADCAST_BYTES: 8000}):
+        plan = plan_of(book_pos_profile(many_words(spark), fit(spark, ["the/DT walk/NN"])))
+    assert plan.count("hashpartitioning(") == plan.count("hashpartitioning(book_id") == 2
