@@ -128,7 +128,7 @@ def annotate(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     """Store every book with its seven layers, and return the stored token layers side by side."""
     books = read_table(spark, data_dir, "book_texts")
     annotated = fit_annotator(spark, data_dir).annotate(books, ["book_id"])
-    stored = store(annotated, output_dir or scratch_folder(spark, "annotated"))
+    stored = store(annotated, output_dir or scratch_folder(spark, "annotated"), compression="zstd")
     return annotation.token_rows(stored, ["book_id"])
 
 

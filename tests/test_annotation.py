@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer
 
@@ -75,3 +76,10 @@ def test_a_saved_pipeline_gives_the_same_rows_on_any_table(spark, odd_dir, tmp_p
     assert [row.sentiment for row in (full, empty, missing)] == ["positive", "neutral", "neutral"]
     assert [empty[f"finished_{layer}"] for layer in LAYERS] == [[""]] + [[]] * 6
     assert [missing[f"finished_{layer}"] for layer in LAYERS] == [[]] * 7
+
+
+def test_the_layers_are_stored_with_strong_compression(spark, odd_dir, tmp_path):
+    language.annotate(spark, odd_dir, str(tmp_path / "layers"))
+    files = map(pq.read_metadata, (tmp_path / "layers").glob("*.parquet"))
+    groups = [group for file in files for group in file.to_dict()["row_groups"]]
+    assert {column["compression"] for group in groups for column in group["columns"]} == {"ZSTD"}
