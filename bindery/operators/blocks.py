@@ -89,11 +89,15 @@ def count_before_blocks(lines: DataFrame, condition: Column, per_file: bool = Fa
 
 
 def with_running_count(
-    lines: DataFrame, name: str, condition: Column, per_file: bool = False
+    lines: DataFrame, name: str, condition: Column, per_file: bool = False, tasks: int | None = None
 ) -> DataFrame:
-    """Add how many lines up to and including each one meet the condition."""
+    """Add how many lines up to and including each one meet the condition.
+
+    The lines are shuffled once. Give the number of ``tasks`` if heavy work on them follows.
+    """
     offsets = count_before_blocks(lines, condition, per_file)
-    counted = with_block(lines).withColumn(name, F.count_if(condition).over(block_so_far(lines)))
+    placed = place_blocks(lines, tasks) if tasks else lines
+    counted = with_block(placed).withColumn(name, F.count_if(condition).over(block_so_far(lines)))
     joined = join_block_table(counted, offsets)
     return joined.select(*lines.columns, (F.col("count_before") + F.col(name)).alias(name))
 

@@ -30,11 +30,11 @@ from bindery.operators.ordering import with_totals_before
 
 
 def assign_book_ids(
-    lines: DataFrame, marker: str = BOOK_MARKER, break_on_file: bool = False
+    lines: DataFrame, marker: str = BOOK_MARKER, break_on_file: bool = False, tasks: int | None = None
 ) -> DataFrame:
-    """Add ``is_book_start`` and ``book_id`` to every line."""
+    """Add ``is_book_start`` and ``book_id`` to every line, and leave the lines in so many ``tasks``."""
     flagged = lines.withColumn("is_book_start", is_book_start("line", marker))
-    return with_running_count(flagged, "book_id", F.col("is_book_start"), break_on_file)
+    return with_running_count(flagged, "book_id", F.col("is_book_start"), break_on_file, tasks)
 
 
 def _joined(value: str, order_by: list[str], separator: str) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from bindery.nlp import annotation, boundaries, context_spelling, morphology, spelling, tagging, tokenization
 from bindery.nlp.stages import AnnotationEstimator, FlatteningStage
 from bindery.operators.books import assign_book_ids
+from bindery.operators.placement import count_tasks
 from bindery.plans import evaluation
 from bindery.queries.inputs import annotation_tables, fit_annotator, read_lexicon
 from bindery.sources.tables import read_table
@@ -106,8 +107,9 @@ def pos_tag(spark: SparkSession, data_dir: str, output_dir: str | None = None) -
 
 def book_pos_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's style, as the shares of its parts of speech."""
-    lines = assign_book_ids(read_table(spark, data_dir, "corpus_lines"))
-    sentences = tokenization.detect_sentences(lines, "line")
+    lines = read_table(spark, data_dir, "corpus_lines")
+    in_books = assign_book_ids(lines, tasks=count_tasks(lines, "line"))
+    sentences = tokenization.detect_sentences(in_books, "line")
     return tagging.book_pos_profile(sentences, _fit_tagger(spark, data_dir))
 
 

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from bindery import settings
-from bindery.nlp import phrases, sentiment_seeds
+from bindery.nlp import phrases, sentiment_seeds, tokenization
 from bindery.nlp.annotation import Annotator, finish_annotations
-from bindery.sources.tables import empty_table
+from bindery.queries import language
+from bindery.sources.tables import empty_table, table_path
 from tests.helpers import configured, plan_of, rows
 
 SMALL_TASKS = {
@@ -83,3 +84,14 @@ def test_collocations_are_counted_in_small_tasks(spark, texts, monkeypatch):
     pairs = phrases.collocations(as_lines(texts), empty_table(spark, "stop_words"))
     assert rows(pairs) == [("a", "good", NUM_TEXTS, 1, 2.0)]
     assert max(shares) < 0.2
+
+
+def test_book_profiles_are_tagged_in_small_tasks_after_one_shuffle(spark, texts, monkeypatch, tmp_path):
+    data_dir = str(tmp_path)
+    as_lines(texts).write.parquet(table_path(data_dir, "corpus_lines"))
+    empty_table(spark, "tagged_sentences").write.parquet(table_path(data_dir, "tagged_sentences"))
+    shares = note_shares(monkeypatch, tokenization)
+    profile = language.book_pos_profile(spark, data_dir)
+    assert max(shares) < 0.2
+    assert len(re.findall(r"hashpartitioning\(file_id.*REPARTITION_BY_NUM", plan_of(profile))) == 1
+    assert rows(profile) == [(0, "NN", 3 * NUM_TEXTS, 3 * NUM_TEXTS, 1.0)]
