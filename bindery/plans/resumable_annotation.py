@@ -1,6 +1,7 @@
 """Annotating a corpus in instalments of whole files, in a job that can stop and start again."""
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,13 @@ _TOKENS_SCHEMA = (
 )
 
 
+class _Instalment(NamedTuple):
+    """Files that are annotated together, and their lines in a working copy."""
+
+    files: DataFrame
+    lines: DataFrame
+
+
 class ResumableAnnotation:
     """Every token with its correction, lemma and stem, and a record of the files that are finished.
 
@@ -39,28 +47,24 @@ class ResumableAnnotation:
     ) -> int:
         """Annotate the unfinished files in about equal instalments, and return how many were done.
 
-        The lines are read twice: to size the files, and to lay the pending ones out by instalment.
+        The lines are read once, to copy the pending ones. Several instalments take one more reading, to
+        size the files. Lines that belong to no file are left out.
         """
         if "path" in lines.columns:
             identity, unused = "path", "bigint(NULL) AS file_id"
         else:
             identity, unused = "file_id", "string(NULL) AS path"
-        files = lines.groupBy(identity).agg(F.count("*").alias("num_lines"))
-        pending = checkpoint(files.join(self.finished_files.read(), identity, "left_anti"))
-        plan = broadcast_if_small(_with_instalments(pending, identity, instalments))
-        numbers = sorted(number for (number,) in plan.select("instalment").distinct().collect())[:stop_after]
-        if not numbers:
-            return 0
-
-        due = lines.select(identity, "line_no", "line").join(plan.where(plan.instalment.isin(numbers)), identity)
-        due = working_copy(due, "instalments", partition_by="instalment")
-        for number in numbers:
-            is_due = F.col("instalment") == number
-            tokens = tokenize(detect_sentences(split_on_delimiter(due.where(is_due))))
+        lines, finished = lines.select(identity, "line_no", "line"), self.finished_files.read()
+        if instalments == 1:
+            due = _sole_instalment(lines, finished, identity)[:stop_after]
+        else:
+            due = _equal_instalments(lines, finished, identity, instalments, stop_after)
+        for instalment in due:
+            tokens = tokenize(detect_sentences(split_on_delimiter(instalment.lines)))
             name = uuid.uuid4().hex
             self._tokens.write(name, lexicon.annotate_tokens(tokens).selectExpr("*", unused))
-            self.finished_files.write(name, plan.where(is_due).selectExpr("*", unused))
-        return len(numbers)
+            self.finished_files.write(name, instalment.files.selectExpr("*", unused))
+        return len(due)
 
     def tokens(self) -> DataFrame:
         """The annotated tokens of the finished files."""
@@ -81,6 +85,32 @@ class ResumableAnnotation:
         )
 
 
+def _sole_instalment(lines: DataFrame, finished: DataFrame, identity: str) -> list[_Instalment]:
+    """All unfinished files as one instalment, for which their sizes do not matter; none if all are done."""
+    pending = lines.join(broadcast_if_small(finished.select(identity)), identity, "left_anti")
+    pending = working_copy(pending, "instalments")
+    if pending.isEmpty():
+        return []
+    return [_Instalment(pending.select(identity).distinct(), pending.where(F.col(identity).isNotNull()))]
+
+
+def _equal_instalments(
+    lines: DataFrame, finished: DataFrame, identity: str, count: int, stop_after: int | None
+) -> list[_Instalment]:
+    """The unfinished files in up to ``count`` instalments, of which the first ``stop_after`` are copied."""
+    files = lines.groupBy(identity).agg(F.count("*").alias("num_lines"))
+    pending = checkpoint(files.join(finished, identity, "left_anti"))
+    plan = broadcast_if_small(_with_instalments(pending, identity, count))
+    numbers = sorted(number for (number,) in plan.select("instalment").distinct().collect())[:stop_after]
+    if not numbers:
+        return []
+
+    due = lines.join(plan.where(plan.instalment.isin(numbers)), identity)
+    due = working_copy(due, "instalments", partition_by="instalment")
+    turns = (F.col("instalment") == number for number in numbers)
+    return [_Instalment(plan.where(is_due), due.where(is_due)) for is_due in turns]
+
+
 def _with_instalments(files: DataFrame, identity: str, count: int) -> DataFrame:
     """Each file's ``instalment``, below ``count``, such that all hold about equally many lines."""
     if count < 1:

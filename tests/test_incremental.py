@@ -1,6 +1,7 @@
 """Jobs that build a stored table over several runs, and may be repeated or interrupted."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from bindery.plans.deliveries import BookStore, VocabularyStore
 from bindery.plans.resumable_annotation import ResumableAnnotation
@@ -8,7 +9,7 @@ from bindery.queries import incremental, inputs
 from bindery.sources.tables import read_table
 from bindery.sources.text_files import read_lines
 from tests import brute_force
-from tests.helpers import lines_of, rows, stored_rows, unordered, write_files
+from tests.helpers import lines_of, rows, stored_rows, table, unordered, write_files
 
 
 def test_books_grow_over_any_number_of_deliveries(spark, tmp_path):
@@ -82,3 +83,30 @@ def test_a_text_file_added_before_the_others_is_stored_once(spark, odd_dir, tmp_
         assert job.run(read_lines(spark, folder), lexicon) == 1
     stored = job.tokens().selectExpr("substring_index(path, '/', -1)", "token")
     assert rows(stored) == [("a.txt", "a"), ("b.txt", "b")]
+
+
+def test_a_sole_instalment_reads_its_input_once(spark, odd_dir, tmp_path):
+    lines_read = spark.sparkContext.accumulator(0)
+
+    def note_line():
+        lines_read.add(1)
+        return True
+
+    lines = spark.range(12).selectExpr("id % 3 AS file_id", "id AS line_no", "'a line' AS line")
+    lines = lines.where(F.udf(note_line, "boolean").asNondeterministic()())
+    job = ResumableAnnotation(spark, str(tmp_path))
+    assert job.run(lines, inputs.read_lexicon(spark, odd_dir), instalments=1) == 1
+    assert job.tokens().count() == 24
+    assert lines_read.value == 12
+
+
+def test_a_sole_instalment_keeps_repeated_lines_and_records_files_without_tokens(spark, odd_dir, tmp_path):
+    odd_lines = [(1, 1, "a b"), (1, 1, "a b"), (1, None, "c"), (2, 1, None), (3, 1, ""), (None, 1, "d")]
+    lines, lexicon = table(spark, "corpus_lines", odd_lines), inputs.read_lexicon(spark, odd_dir)
+    job = ResumableAnnotation(spark, str(tmp_path))
+    assert job.run(lines_of(spark, []), lexicon, instalments=1) == 0
+    assert job.run(lines, lexicon, instalments=1, stop_after=0) == 0
+    assert job.run(lines, lexicon, instalments=1) == 1
+    assert job.run(lines.where("file_id IS NOT NULL"), lexicon, instalments=1) == 0
+    assert rows(job.finished_files.read().select("file_id")) == [(1,), (2,), (3,), (None,)]
+    assert rows(job.file_summary().drop("path")) == [(1, 3, 5, 0, 3, 3)]
