collocations: shuffle the text once, not twice

Symptom: The query shuffled about fifteen times the size of its input.
Evidence: The lines were dealt out before they got book ids, so counting the markers per block shuffled all text a second time and read that shuffle twice: 11 MB written and 22 MB read on 200,000 lines.
Fix: Let assign_book_ids deal the lines out itself, so that markers are counted in the scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1245 -> 802 s, shuffle 8.32 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.65 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 338 -> 268 MB; at 6 GB of input CPU 6198 -> 3977 s, shuffle 52.23 -> 26.55 GB, spill 0.00 -> 0.00 GB, read 9.88 -> 9.88 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 403 -> 436 MB; with hot keys, at 1 GB of input CPU 1290 -> 819 s, shuffle 8.32 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.65 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 338 -> 268 MB.

@@ -25,7 +25,7 @@ def collocations(lines: DataFrame, stop_words: DataFrame, min_occurrences: int =
     expectation, but are not listed.
     """
     tasks, in_book = count_tasks(lines, "line"), ["book_id", "first_word", "second_word"]
-    in_books = assign_book_ids(with_block(place_blocks(lines, tasks)))
+    in_books = assign_book_ids(with_block(lines), tasks=tasks)
     tokens = tokenize_in_context(detect_sentences(in_books, "line"))
     uses = tokens.withColumns({"first_word": F.lower("token"), "second_word": F.lower("following")})
     uses = uses.where(starts_with_letter("first_word") & starts_with_letter("second_word"))
