collocations: fold pairs with stop words before the shuffle

Symptom: Every pair of every book crossed two shuffles, though those with a stop word are never listed.
Evidence: On 2 million lines the two shuffles of pairs carried 13.2 and 7.2 million rows (352 and 218 MB).
Fix: Turn stop words to null before counting and sum such pairs over runs of books; they still add to all totals behind the lift.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1245 -> 802 s, shuffle 8.32 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.65 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 338 -> 268 MB; at 6 GB of input CPU 6198 -> 3977 s, shuffle 52.23 -> 26.55 GB, spill 0.00 -> 0.00 GB, read 9.88 -> 9.88 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 403 -> 436 MB; with hot keys, at 1 GB of input CPU 1290 -> 819 s, shuffle 8.32 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.65 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 338 -> 268 MB.

@@ -16,6 +16,11 @@ from bindery.operators.ordering import with_rank
 from bindery.operators.placement import count_tasks
 from bindery.sources.workspace import checkpoint
 
+# So many stop words travel with every task. Any further ones take effect after the pairs are counted.
+_EARLY_STOP_WORDS = 2000
+# Pairs with a stop word are summed over runs of so many books, so that no task gets all of a common one.
+_BOOKS_PER_SUM = 2**14
+
 
 def collocations(lines: DataFrame, stop_words: DataFrame, min_occurrences: int = 5) -> DataFrame:
     """Pairs of lower-cased words that follow each other in a sentence more often than by chance.
@@ -29,6 +34,7 @@ def collocations(lines: DataFrame, stop_words: DataFrame, min_occurrences: int =
     tokens = tokenize_in_context(detect_sentences(in_books, "line"))
     uses = tokens.withColumns({"first_word": F.lower("token"), "second_word": F.lower("following")})
     uses = uses.where(starts_with_letter("first_word") & starts_with_letter("second_word"))
+    uses = _blank_stop_words(uses, stop_words)
     # Each block is counted where it lies. Few pairs repeat within a book, so the counts need as many tasks.
     uses = uses.groupBy(*block_key(lines), *in_book).count().repartition(tasks, *in_book)
     pairs = uses.groupBy("first_word", "second_word").agg(
@@ -42,7 +48,8 @@ def collocations(lines: DataFrame, stop_words: DataFrame, min_occurrences: int =
     words = pairs.selectExpr(roles, "false AS stops").union(stopped).groupBy("word")
     words = words.agg(*map(F.expr, ["sum(firsts) firsts", "sum(seconds) seconds", "bool_or(stops) stops"]))
     keys = {"a_": F.col("first_word"), "b_": F.col("second_word")}
-    common = Lookup(words, "word").attach_each(pairs.where(F.col("occurrences") >= min_occurrences), keys)
+    common = pairs.dropna().where(F.col("occurrences") >= min_occurrences)
+    common = Lookup(words, "word").attach_each(common, keys)
 
     # As decimals the products neither overflow nor round, so a lift of exactly 1 is left out.
     seen, expected = f"CAST(occurrences AS DECIMAL(19)) * {total}", "CAST(a_firsts AS DECIMAL(19)) * b_seconds"
@@ -51,6 +58,20 @@ def collocations(lines: DataFrame, stop_words: DataFrame, min_occurrences: int =
     )
 
 
+def _blank_stop_words(uses: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Turn stop words to null, and give their pairs the number of a run of books as ``book_id``.
+
+    Most pairs hold a stop word. They are never listed and only add to the totals, for which neither the stop
+    word nor the book matters. Without those they fold into far fewer rows before they are shuffled.
+    """
+    listed = stop_words.select(F.lower("word")).dropna().limit(_EARLY_STOP_WORDS)
+    early = [word for (word,) in listed.collect()]
+    pair = ("first_word", "second_word")
+    blanked = uses.withColumns({name: F.when(~F.col(name).isin(early), F.col(name)) for name in pair})
+    book = f"if(first_word IS NULL OR second_word IS NULL, book_id div {_BOOKS_PER_SUM}, book_id)"
+    return blanked.withColumn("book_id", F.expr(book))
+
+
 def concordance(lines: DataFrame, lemma_forms: DataFrame, words: Sequence[str], width: int = 5) -> DataFrame:
     """Every token whose lower-cased lemma is one of the ``words``, with ``width`` tokens on either side.
 

@@ -2,11 +2,13 @@
 
 import re
 
+import pytest
+
 from bindery.nlp import phrases
 from bindery.operators import ordering
 from bindery.sources.tables import empty_table
 from bindery.sources.workspace import checkpoint
-from tests.helpers import lines_of, plan_of, rows
+from tests.helpers import lines_of, plan_of, rows, table
 
 
 def note_checkpoints(monkeypatch, modules, describe):
@@ -24,7 +26,35 @@ def note_checkpoints(monkeypatch, modules, describe):
 
 def test_the_text_is_shuffled_once(spark, monkeypatch):
     plans = note_checkpoints(monkeypatch, [ordering, phrases], plan_of)
-    found = phrases.collocations(lines_of(spark, ["red wine", "old oak"] * 5), empty_table(spark, "stop_words"))
+    lines = lines_of(spark, ["red wine", "old oak"] * 5)
+    found = phrases.collocations(lines, empty_table(spark, "stop_words"))
     assert rows(found) == [("old", "oak", 5, 1, 2.0), ("red", "wine", 5, 1, 2.0)]
     assert len(re.findall(r"hashpartitioning\(file_id.*REPARTITION_BY_NUM", "".join(plans))) == 1
     assert not re.search(r"hashpartitioning\(file_id.*first_word", "".join(plans))
+
+
+def test_pairs_with_stop_words_are_not_counted_one_by_one(spark, monkeypatch):
+    stops = ["a", "the", "this", "that"]
+    lines = lines_of(spark, [f"{first} {second} oak" for first in stops for second in stops])
+    sizes = note_checkpoints(monkeypatch, [phrases], lambda pairs: pairs.count())
+    assert rows(phrases.collocations(lines, table(spark, "stop_words", zip(stops)), 1)) == []
+    assert sizes == [2]
+
+
+@pytest.mark.parametrize("early_stop_words", [1, 100])
+def test_stop_words_change_no_value_on_odd_rows(spark, strained, monkeypatch, early_stop_words):
+    monkeypatch.setattr(phrases, "_EARLY_STOP_WORDS", early_stop_words)
+    odd_lines = [
+        (1, 1, "The red wine of the red"),
+        (1, 2, None),
+        (1, 3, ""),
+        (1, 7, "isbn"),
+        (1, 8, "red wine, red of, the wine"),
+        (1, 8, "red wine, red of, the wine"),
+        (2, 1, "RED wine"),
+        (2, None, "red wine"),
+        (None, 1, "red wine"),
+    ]
+    stop_words = table(spark, "stop_words", zip([None, "THE", "the", "", "of"]))
+    found = phrases.collocations(table(spark, "corpus_lines", odd_lines), stop_words, 1)
+    assert rows(found) == [("red", "wine", 4, 2, round(4 * 12 / (6 * 6), 9))]
