@@ -3,7 +3,7 @@
 import uuid
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bindery.nlp.morphology import Lexicon
@@ -88,8 +88,9 @@ class ResumableAnnotation:
 def _sole_instalment(lines: DataFrame, finished: DataFrame, identity: str) -> list[_Instalment]:
     """All unfinished files as one instalment, for which their sizes do not matter; none if all are done."""
     pending = lines.join(broadcast_if_small(finished.select(identity)), identity, "left_anti")
-    pending = working_copy(pending, "instalments")
-    if pending.isEmpty():
+    copied = Observation()
+    pending = working_copy(pending.observe(copied, F.count("*").alias("lines")), "instalments")
+    if not copied.get["lines"]:
         return []
     return [_Instalment(pending.select(identity).distinct(), pending.where(F.col(identity).isNotNull()))]
 

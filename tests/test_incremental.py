@@ -3,11 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from bindery.plans import resumable_annotation
 from bindery.plans.deliveries import BookStore, VocabularyStore
 from bindery.plans.resumable_annotation import ResumableAnnotation
 from bindery.queries import incremental, inputs
 from bindery.sources.tables import read_table
 from bindery.sources.text_files import read_lines
+from bindery.sources.workspace import working_copy
 from tests import brute_force
 from tests.helpers import lines_of, rows, stored_rows, table, unordered, write_files
 
@@ -110,3 +112,11 @@ def test_a_sole_instalment_keeps_repeated_lines_and_records_files_without_tokens
     assert job.run(lines.where("file_id IS NOT NULL"), lexicon, instalments=1) == 0
     assert rows(job.finished_files.read().select("file_id")) == [(1,), (2,), (3,), (None,)]
     assert rows(job.file_summary().drop("path")) == [(1, 3, 5, 0, 3, 3)]
+
+
+def test_a_copy_is_not_scanned_to_learn_that_nothing_is_pending(spark, empty_dir, monkeypatch):
+    def unreadable_copy(lines, label):
+        return spark.range(1).where("raise_error('scanned') IS NULL").to(working_copy(lines, label).schema)
+
+    monkeypatch.setattr(resumable_annotation, "working_copy", unreadable_copy)
+    assert rows(incremental.resume_annotation(spark, empty_dir)) == []
